@@ -120,17 +120,20 @@ def split_windows(
     series are few, so each series row meets only a handful of anchors; the
     anchor table is broadcast by AQE only when its measured size allows.
     """
-    a = anchors.select(*keys, F.col(anchor).alias("__anchor"))
+    a = anchors.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col(anchor).alias("__anchor"))
     lo = freq.add(F.col("__anchor"), -(context - 1))
     hi = freq.add(F.col("__anchor"), horizon)
-    cond = [series[k] == a[k] for k in keys] + [series[ts] >= lo, series[ts] <= hi]
+    cond = [F.col(k) == F.col(f"__a_{k}") for k in keys] + [F.col(ts) >= lo, F.col(ts) <= hi]
+    cond_all = cond[0]
+    for c in cond[1:]:
+        cond_all = cond_all & c
     # With no keys there is one series and a handful of anchors: broadcast them.
-    joined = series.join(a if keys else F.broadcast(a), on=cond, how="inner")
+    joined = series.join(a if keys else F.broadcast(a), on=cond_all, how="inner")
     return joined.select(
-        *[series[k] for k in keys],
+        *keys,
         F.col("__anchor").alias(anchor),
-        freq.diff(F.col("__anchor"), series[ts]).cast("int").alias("step"),
-        series[ts].alias(ts),
-        series[y].alias(y),
-        *[series[c] for c in extra],
+        freq.diff(F.col("__anchor"), F.col(ts)).cast("int").alias("step"),
+        F.col(ts),
+        F.col(y),
+        *extra,
     )
