@@ -37,10 +37,14 @@ def pack_series(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str]
         F.col("__s")[0]["__t"].alias("first_" + ts if ts != "date" else "first_date"),
         F.element_at("__s", -1)["__t"].alias("last_" + ts if ts != "date" else "last_date"),
         F.transform("__s", lambda e: e["__t"]).alias(ts + "s" if ts != "date" else "dates"),
-        *[F.transform("__s", lambda e, c=c: e[c]).alias(c) for c in cols],
+        *[F.transform("__s", _field(c)).alias(c) for c in cols],
     )
 
 
+def _field(name: str):
+    return lambda e: e[name]
+
+
 def kpi_table(df: DataFrame, keys: Sequence[str], metrics: Sequence[tuple[str, Column]]) -> DataFrame:
     """Aggregate named metrics per key and return ``(keys…, metric, value)`` rows as doubles."""
     agg = df.groupBy(*keys).agg(*[c.cast("double").alias(name) for name, c in metrics])

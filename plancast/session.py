@@ -67,3 +67,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
         )
     return posixpath.join(root, "plancast", *parts) if parts else posixpath.join(root, "plancast")
+
+
+def materialize(df):
+    """Cut the lineage of a table that several later steps reuse.
+
+    The rows are written to the shared checkpoint folder (a reliable
+    checkpoint), so a lost executor never forces a recomputation from the
+    raw tables.
+    """
+    return df.checkpoint(eager=True)
