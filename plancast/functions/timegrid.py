@@ -65,3 +65,13 @@ DAILY = Freq("day")
 HOURLY = Freq("hour")
 MINUTELY = Freq("minute")
 FIVE_MINUTES = Freq("minute", 5)
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A TIMESTAMP_NTZ wall-clock read as a UTC instant (TIMESTAMP), independent of the session zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

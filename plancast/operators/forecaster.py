@@ -26,26 +26,23 @@ DECILES = [f"q{k}0" for k in range(1, 10)]
 _LEVELS = [k / 10.0 for k in range(1, 10)]
 
 
-def quantile_forecast(
+def context_fit(
     windows: DataFrame,
     keys: Sequence[str],
-    horizon: int,
     season: int,
     y: str = "y",
     anchor: str = "anchor",
-    constrain: bool = True,
-) -> DataFrame:
-    """Point, mean and nine deciles for steps ``1..H`` of every (series, anchor).
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit the trend-and-season model to every context.
 
-    Only context rows (``step <= 0``) are read, so future values in
-    ``windows`` can never leak into a forecast.
+    Returns (context rows with ``__t``, ``__y``, ``fit`` and ``residual``;
+    per-phase means; per-context slope, length, season and residual deciles).
     """
     win = Window.partitionBy(*keys, anchor)
     ctx = windows.where((F.col("step") <= 0) & F.col(y).isNotNull()).select(
         *keys, anchor, F.col("step").cast("double").alias("__t"), F.col(y).cast("double").alias("__y")
     )
-    n = F.count(F.lit(1)).over(win)
-    ctx = ctx.withColumn("__n", n).withColumn(
+    ctx = ctx.withColumn("__n", F.count(F.lit(1)).over(win)).withColumn(
         "__m", F.when(F.col("__n") >= 2 * season, F.lit(season)).otherwise(F.lit(1))
     )
     ctx = ctx.withColumn("__phase", F.pmod(F.col("__t").cast("long"), F.col("__m")))
@@ -55,10 +52,8 @@ def quantile_forecast(
     ctx = ctx.withColumn("__sxy", F.sum(dt * (F.col("__y") - F.col("__ybar"))).over(win)).withColumn(
         "__sxx", F.sum(dt * dt).over(win)
     )
-    slope = F.when(F.col("__sxx") > 0, F.col("__sxy") / F.col("__sxx")).otherwise(F.lit(0.0))
-    ctx = ctx.withColumn("__b", slope)
-    ctx = ctx.withColumn("__res", F.col("__y") - (F.col("__ybar") + F.col("__b") * dt))
-
+    ctx = ctx.withColumn("__b", F.when(F.col("__sxx") > 0, F.col("__sxy") / F.col("__sxx")).otherwise(F.lit(0.0)))
+    ctx = ctx.withColumn("fit", F.col("__ybar") + F.col("__b") * dt).withColumn("residual", F.col("__y") - F.col("fit"))
     per_phase = ctx.groupBy(*keys, anchor, "__phase").agg(
         F.first("__tbar").alias("__tbar"), F.first("__ybar").alias("__ybar")
     )
@@ -66,9 +61,27 @@ def quantile_forecast(
         F.first("__n").alias("__n"),
         F.first("__m").alias("__m"),
         F.first("__b").alias("__b"),
-        F.percentile("__res", F.array(*[F.lit(q) for q in _LEVELS])).alias("__pct"),
+        F.percentile("residual", F.array(*[F.lit(q) for q in _LEVELS])).alias("__pct"),
         F.min("__y").alias("__ymin"),
     )
+    return ctx, per_phase, per_series
+
+
+def quantile_forecast(
+    windows: DataFrame,
+    keys: Sequence[str],
+    horizon: int,
+    season: int,
+    y: str = "y",
+    anchor: str = "anchor",
+    constrain: bool = True,
+) -> DataFrame:
+    """Point, mean and nine deciles for steps ``1..H`` of every (series, anchor).
+
+    Only context rows (``step <= 0``) are read, so future values in
+    ``windows`` can never leak into a forecast.
+    """
+    _, per_phase, per_series = context_fit(windows, keys, season, y, anchor)
     future = per_series.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     ).withColumn("__phase", F.pmod(F.col("step").cast("long"), F.col("__m")))
