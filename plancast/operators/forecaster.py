@@ -90,7 +90,7 @@ def quantile_forecast(
     widen = F.sqrt(F.lit(1.0) + F.col("step") / F.col("__n"))
     qs = [(fit + F.col("__pct")[i] * widen).alias(name) for i, name in enumerate(DECILES)]
     raw = joined.select(*keys, anchor, F.col("step").cast("int").alias("step"), fit.alias("mean"), *qs, "__ymin")
-    out = constrain_deciles(raw, non_negative=F.col("__ymin") >= 0) if constrain else raw
+    out = constrain_deciles(raw, non_negative=F.col("__ymin") >= 0) if constrain else raw.withColumn("point", F.col("q50"))
     return out.select(*keys, anchor, "step", "point", "mean", *DECILES)
 
 

@@ -7,6 +7,8 @@ all series windows share one partitioning.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -359,3 +361,145 @@ def retail_weighted_scores(spark: SparkSession, root: str, out_path: str | None
 
 def retail_forecast_summary(spark: SparkSession, summary: dict, path: str) -> None:
     write_json_summary(spark, summary, path)
+
+
+# ---------------------------------------------------------------- covariates and model scoring
+COVARIATES = ["promo", "wd_sin", "wd_cos", "weekend"]
+
+
+def covariate_windows(daily: DataFrame, pairs: DataFrame, anchor: DataFrame, context: int, horizon: int, plan: DataFrame | None) -> DataFrame:
+    """Windows with target and covariates for ``pairs`` at the one-row ``anchor``.
+
+    Context days run from ``max(first sale, anchor - C + 1)`` with absent
+    days 0; future days carry the actual sale where a row exists.  The
+    promotion covariate is the history flag up to the anchor and ``plan``
+    (``keys, date, onpromotion``) after it, the history flag when ``plan`` is
+    None.
+    """
+    first = daily.groupBy(*KEYS).agg(F.min("date").alias("__first")).join(pairs, on=KEYS, how="left_semi")
+    first = first.crossJoin(F.broadcast(anchor)).where(F.col("__first") <= F.col("anchor"))
+    lo = F.greatest(F.datediff("__first", "anchor"), F.lit(-context + 1))
+    frame = first.select(*KEYS, "anchor", F.explode(F.sequence(lo, F.lit(horizon))).alias("step")).withColumn(
+        "date", F.date_add("anchor", F.col("step"))
+    )
+    j = frame.join(daily.select(*KEYS, "date", "unit_sales", "onpromotion"), on=[*KEYS, "date"], how="left")
+    if plan is not None:
+        p = plan.select(*KEYS, "date", F.coalesce("onpromotion", F.lit(False)).alias("__plan")).groupBy(*KEYS, "date").agg(
+            F.bool_or("__plan").alias("__plan")
+        )
+        j = j.join(p, on=[*KEYS, "date"], how="left")
+        promo = F.when(F.col("step") <= 0, F.coalesce("onpromotion", F.lit(False))).otherwise(F.coalesce("__plan", F.lit(False)))
+    else:
+        promo = F.coalesce("onpromotion", F.lit(False))
+    y = F.when(F.col("step") <= 0, F.coalesce("unit_sales", F.lit(0.0))).otherwise(F.col("unit_sales"))
+    wd = weekday("date").cast("double")
+    return j.select(
+        *KEYS, "anchor", F.col("step").cast("int").alias("step"), "date", y.alias("y"),
+        promo.cast("double").alias("promo"),
+        F.sin(wd * F.lit(2 * 3.141592653589793 / 7)).alias("wd_sin"),
+        F.cos(wd * F.lit(2 * 3.141592653589793 / 7)).alias("wd_cos"),
+        (wd >= 5).cast("double").alias("weekend"),
+    )
+
+
+def _requested_windows(spark: SparkSession, root: str, context: int = 256, horizon: int = 16) -> DataFrame:
+    daily = _daily(spark, root)
+    req = read_table(spark, root, "sales_requests")
+    anchor = daily.agg(F.max("date").alias("anchor"))
+    return covariate_windows(daily, req.select(*KEYS).distinct(), anchor, context, horizon, req)
+
+
+def covariate_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
+    """Decile forecast of requested pairs adjusted by a per-series ridge on the
+    promotion plan and weekday covariates (residual-first)."""
+    from plancast.operators.covariates import forecast_with_covariates
+
+    w = _requested_windows(spark, root, horizon=horizon)
+    fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES)
+    return fc.withColumn("date", F.date_add("anchor", F.col("step")))
+
+
+def regression_first_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
+    """Regress sales on the covariates pooled per item family first, forecast the
+    remainder per series, then add the covariate effect back."""
+    from plancast.operators.covariates import forecast_with_covariates
+
+    w = _requested_windows(spark, root, horizon=horizon)
+    fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
+    w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
+    fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES, pool_by=["family", "anchor"], order="regression_first")
+    return fc.withColumn("date", F.date_add("anchor", F.col("step")))
+
+
+def covariate_lift(spark: SparkSession, root: str, horizon: int = 16, context: int = 256) -> DataFrame:
+    """Holdout MAE per series without and with covariates (the realised promotions as the plan)."""
+    from plancast.operators.covariates import forecast_with_covariates
+    from plancast.operators.forecaster import quantile_forecast
+
+    daily = _daily(spark, root)
+    anchor = daily.agg(F.date_sub(F.max("date"), horizon).alias("anchor"))
+    pairs = read_table(spark, root, "sales_requests").select(*KEYS).distinct()
+    w = materialize(covariate_windows(daily, pairs, anchor, context, horizon, None))
+    base = quantile_forecast(w, KEYS, horizon, SEASON).select(*KEYS, "anchor", "step", F.col("point").alias("p_base"))
+    cov = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES).select(*KEYS, "anchor", "step", F.col("point").alias("p_cov"))
+    act = w.where((F.col("step") >= 1) & F.col("y").isNotNull()).select(*KEYS, "anchor", "step", "y")
+    j = act.join(base, on=[*KEYS, "anchor", "step"]).join(cov, on=[*KEYS, "anchor", "step"])
+    out = j.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("p_base") - F.col("y"))).alias("mae_base"),
+        F.avg(F.abs(F.col("p_cov") - F.col("y"))).alias("mae_covariates"),
+    )
+    return out.withColumn("lift", F.col("mae_base") - F.col("mae_covariates"))
+
+
+def batch_model_scoring(spark: SparkSession, root: str, context: int = 256, horizon: int = 30) -> DataFrame:
+    """Score every series' last ``context`` days with a packaged model across the cluster.
+
+    Only contexts are packed (never whole histories); the model is loaded
+    once per task.  Returns point and 10-slot quantile arrays per series.
+    """
+    from plancast.operators.scoring import SeasonalProfileModel, score_with_model
+    from plancast.operators.windows import latest_context
+
+    ctx = latest_context(retail_daily_grid(spark, root), KEYS, "date", context)
+    packed = pack_series(ctx, KEYS, "date", ["y", "anchor"]).select(*KEYS, F.col("anchor")[0].alias("anchor"), "y")
+    return score_with_model(packed, KEYS, "anchor", "y", lambda: SeasonalProfileModel(SEASON, 4), horizon, normalize=True)
+
+
+def retail_forecast_run(spark: SparkSession, root: str, out_root: str | None = None, context: int = 256) -> DataFrame:
+    """Nightly retail job; writes every output table and returns ``(table_name, path, rows)``.
+
+    Stage refresh → daily grid → decile forecasts (30 days) → holdout scores
+    against baselines → inventory policy on the deciles → both allocations →
+    request answers.  The forecast is checkpointed once because four outputs
+    read it.
+    """
+    from plancast.operators.forecaster import quantile_forecast
+    from plancast.operators.windows import latest_context
+    from plancast.sources.files import write_tables
+    from plancast.studies.audit import run_key
+
+    base = out_root or shared_dir(spark, "runs", run_key(root), "retail")
+    stage = retail_stage_refresh(spark, root, stage_path=posixpath.join(base, "stage"))
+    grid = daily_grid(stage)
+    ext = extended_context(stage, context)
+    fc = materialize(quantile_forecast(ext, KEYS, FORECAST_DAYS, SEASON))
+    stats = trailing_stats(grid, KEYS, "date", "y")
+    pol = materialize(inventory_policy_from(fc, stats, read_table(spark, root, "item_master"), read_table(spark, root, "store_master")))
+    demand = materialize(store_demand(pol))
+    cap = capacity_of(demand).select("warehouse", "capacity")
+    answers = answer_requests(read_table(spark, root, "sales_requests"), fc)
+    holdout = holdout_baselines(stage)
+    items = read_table(spark, root, "item_master").select("item_nbr", "perishable")
+    scores = evaluation.weighted_log_scores(
+        holdout.join(items, on="item_nbr", how="left").withColumn("weight", F.when(F.col("perishable") == 1, 1.25).otherwise(1.0)),
+        (7, 14, 30),
+    )
+    return write_tables(spark, {
+        "forecast": fc.withColumn("date", F.date_add("anchor", F.col("step"))),
+        "baseline_scores": scores,
+        "inventory_policy": pol,
+        "allocation_priority": allocate(demand, cap, "priority"),
+        "allocation_min_cost": allocate(demand, cap, "min_cost"),
+        "request_answers": answers,
+    }, base)
