@@ -10,7 +10,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 _DDL = {
     "sales_history": "id BIGINT, date DATE, store_nbr BIGINT, item_nbr BIGINT, unit_sales DOUBLE, onpromotion STRING",
@@ -44,7 +43,8 @@ _DDL = {
     ),
 }
 
-RAW_SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+# Schemas as DDL strings, accepted by every reader and by createDataFrame.
+RAW_SCHEMAS: dict[str, str] = dict(_DDL)
 
 
 def table_path(root: str, name: str) -> str:

@@ -6,10 +6,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (names matching ``pattern``) as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
@@ -23,7 +22,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(out)
 
 
-def batches_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+def batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows of all earlier batches (empty when none were written yet)."""
     try:
         df = spark.read.schema(schema).parquet(path)

@@ -12,7 +12,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plancast.functions.cleaning import clip, usable
 from plancast.functions.timegrid import instant_to_ntz, ntz_to_instant
@@ -39,7 +38,7 @@ def rollup_table(spark: SparkSession, path: str) -> DataFrame:
 def run_cpu_rollup(
     spark: SparkSession,
     source_folder: str,
-    schema: StructType,
+    schema: str,
     state_root: str,
     pattern: str = "*.parquet",
     lateness: str = "36500 days",

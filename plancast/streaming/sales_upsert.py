@@ -13,16 +13,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plancast.functions.cleaning import clean_quantity, truthy
 from plancast.streaming.common import batches_before, file_stream, run_available, write_batch_partition
 
 KEYS = ["store_nbr", "item_nbr", "date"]
-LEDGER_SCHEMA = StructType.fromDDL("id BIGINT, batch BIGINT")
-DELTA_SCHEMA = StructType.fromDDL(
-    "store_nbr BIGINT, item_nbr BIGINT, date DATE, unit_sales DOUBLE, onpromotion BOOLEAN, batch BIGINT"
-)
+LEDGER_SCHEMA = "id BIGINT, batch BIGINT"
+DELTA_SCHEMA = "store_nbr BIGINT, item_nbr BIGINT, date DATE, unit_sales DOUBLE, onpromotion BOOLEAN, batch BIGINT"
 
 
 def apply_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> None:
@@ -48,7 +45,7 @@ def staged_table(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_upsert(
     spark: SparkSession,
     source_folder: str,
-    schema: StructType,
+    schema: str,
     state_root: str,
     pattern: str = "*.parquet",
     max_files: int | None = None,

@@ -13,7 +13,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plancast.streaming.common import file_stream, run_available, write_batch_partition
 
@@ -40,7 +39,7 @@ def current_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sensor_alerts(
-    spark: SparkSession, source_folder: str, schema: StructType, state_root: str, pattern: str = "*.parquet", max_files: int | None = None
+    spark: SparkSession, source_folder: str, schema: str, state_root: str, pattern: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
     stream = file_stream(spark, source_folder, schema, pattern, max_files)
     writer = stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(spark, df, state_root, bid))

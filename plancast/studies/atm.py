@@ -351,3 +351,50 @@ def fill_leakage_report(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("gap", F.col("mae_context") - F.col("mae_whole")).select(
         "atm_id", "anchor_date", "rows", "mae_whole", "mae_context", "gap"
     )
+
+
+# ---------------------------------------------------------------- reports and the end-to-end run
+def report_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the backtest summary, refill plan and policy comparison as CSV folders
+    plus a JSON run summary; return one row per table with the latest anchor used."""
+    from plancast.sources.files import write_reports
+    from plancast.studies.audit import run_key
+    from plancast.session import shared_dir
+
+    base = out_root or shared_dir(spark, "reports", run_key(root), "atm")
+    anchor = atm_latest_context(spark, root).agg(F.max("anchor_date")).first()[0]
+    summary = write_reports(
+        spark,
+        {
+            "baseline_summary": baseline_summary(spark, root),
+            "atm_refill_plan": atm_refill_plan(spark, root),
+            "refill_policy_comparison": refill_policy_comparison(spark, root),
+        },
+        base,
+        extra={"anchor_date": str(anchor) if anchor else None},
+    )
+    return summary.withColumn("anchor_date", F.lit(anchor).cast("date"))
+
+
+def atm_cash_run(spark: SparkSession, root: str, context: int = CONTEXT, plan_days: int = 7) -> DataFrame:
+    """Filled series → machines with enough history → 30-day decile forecasts →
+    weekly cash need, holiday days in the horizon and refill policies per machine."""
+    from plancast.session import materialize
+
+    fill = materialize(atm_min_history_filter(spark, root))
+    ctx = latest_context(fill, KEYS, "date", context, anchor="anchor_date").withColumnRenamed("withdrawals", "y")
+    fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, SEASON, anchor="anchor_date").withColumn(
+        "date", F.date_add("anchor_date", F.col("step"))
+    )
+    fc = materialize(fc)
+    week = fc.where(F.col("step") <= plan_days)
+    totals = week.groupBy("atm_id").agg(F.sum("point").alias("sum_point_7"), F.sum("q90").alias("sum_q90_7"))
+    cal = holidays_for(spark, read_table(spark, root, "atm_days"), "date").select("date")
+    hol = fc.join(F.broadcast(cal), on="date", how="left_semi").groupBy("atm_id").agg(
+        F.count(F.lit(1)).alias("holiday_days"), F.sum("q90").alias("holiday_q90")
+    )
+    plan = refill_plan(week.select("atm_id", "step", "point", "q90"), machine_cash_terms(fill), KEYS)
+    comp = compare_policies(plan, KEYS).where(F.col("atm_id") != "ALL")
+    return totals.join(hol, on="atm_id", how="left").join(comp, on="atm_id", how="left").fillna(
+        0, subset=["holiday_days"]
+    )

@@ -66,23 +66,25 @@ def web_autoscale_plan(spark: SparkSession, root: str, server_capacity: float =
     )
 
 
-WEB_KPIS = [
-    ("forecast_horizon_hours", F.count(F.lit(1))),
-    ("avg_p50_traffic_per_hour", F.avg("point")),
-    ("avg_q90_traffic_per_hour", F.avg("q90")),
-    ("max_q90_traffic_per_hour", F.max("q90")),
-    ("baseline_servers", F.max("baseline_servers")),
-    ("avg_servers_needed_q90", F.avg("servers")),
-    ("max_servers_needed_q90", F.max("servers")),
-    ("scale_up_hours", F.sum(F.when(F.col("action") == "scale_up", 1).otherwise(0))),
-    ("high_risk_hours", F.sum(F.when(F.col("risk") == "high", 1).otherwise(0))),
-    ("avg_estimated_p95_latency_ms", F.avg("latency_ms")),
-    ("max_estimated_p95_latency_ms", F.max("latency_ms")),
-]
+def web_kpis() -> list:
+    """(metric name, aggregate) pairs of the KPI table."""
+    return [
+        ("forecast_horizon_hours", F.count(F.lit(1))),
+        ("avg_p50_traffic_per_hour", F.avg("point")),
+        ("avg_q90_traffic_per_hour", F.avg("q90")),
+        ("max_q90_traffic_per_hour", F.max("q90")),
+        ("baseline_servers", F.max("baseline_servers")),
+        ("avg_servers_needed_q90", F.avg("servers")),
+        ("max_servers_needed_q90", F.max("servers")),
+        ("scale_up_hours", F.sum(F.when(F.col("action") == "scale_up", 1).otherwise(0))),
+        ("high_risk_hours", F.sum(F.when(F.col("risk") == "high", 1).otherwise(0))),
+        ("avg_estimated_p95_latency_ms", F.avg("latency_ms")),
+        ("max_estimated_p95_latency_ms", F.max("latency_ms")),
+    ]
 
 
 def web_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return kpi_table(web_autoscale_plan(spark, root), ["event_type"], WEB_KPIS)
+    return kpi_table(web_autoscale_plan(spark, root), ["event_type"], web_kpis())
 
 
 def web_autoscale_run(spark: SparkSession, root: str, server_capacity: float = 6000.0, context: int = 2 * WEEK) -> DataFrame:
@@ -141,19 +143,21 @@ def observed_covariate_asof(
     return j.select("anchor_hour", F.col("step").cast("int").alias("step"), "hour", F.coalesce("__rate", F.lit(0.0)).alias("rate_used"))
 
 
-PAYMENT_KPIS = [
-    ("forecast_horizon_hours", F.count(F.lit(1))),
-    ("avg_p50_transactions_per_hour", F.avg("point")),
-    ("avg_q90_transactions_per_hour", F.avg("q90")),
-    ("max_q90_transactions_per_hour", F.max("q90")),
-    ("avg_nodes_needed", F.avg("nodes")),
-    ("max_nodes_needed", F.max("nodes")),
-    ("avg_analysts_needed", F.avg("analysts")),
-    ("max_analysts_needed", F.max("analysts")),
-    ("high_risk_hours", F.sum(F.when(F.col("risk") == "high", 1).otherwise(0))),
-    ("avg_estimated_latency_ms", F.avg("latency_ms")),
-    ("max_estimated_latency_ms", F.max("latency_ms")),
-]
+def payment_kpis() -> list:
+    """(metric name, aggregate) pairs of the KPI table."""
+    return [
+        ("forecast_horizon_hours", F.count(F.lit(1))),
+        ("avg_p50_transactions_per_hour", F.avg("point")),
+        ("avg_q90_transactions_per_hour", F.avg("q90")),
+        ("max_q90_transactions_per_hour", F.max("q90")),
+        ("avg_nodes_needed", F.avg("nodes")),
+        ("max_nodes_needed", F.max("nodes")),
+        ("avg_analysts_needed", F.avg("analysts")),
+        ("max_analysts_needed", F.max("analysts")),
+        ("high_risk_hours", F.sum(F.when(F.col("risk") == "high", 1).otherwise(0))),
+        ("avg_estimated_latency_ms", F.avg("latency_ms")),
+        ("max_estimated_latency_ms", F.max("latency_ms")),
+    ]
 
 
 def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEEK) -> DataFrame:
@@ -163,7 +167,7 @@ def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEE
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY)
     mean = ctx.where(F.col("step") > -WEEK).agg(F.avg("y").alias("recent_mean"))
     plan = capacity.transaction_capacity(fc.crossJoin(F.broadcast(mean)), "recent_mean")
-    return kpi_table(plan.withColumn("__all", F.lit("payments")), ["__all"], PAYMENT_KPIS).drop("__all")
+    return kpi_table(plan.withColumn("__all", F.lit("payments")), ["__all"], payment_kpis()).drop("__all")
 
 
 # ---------------------------------------------------------------- electricity load

@@ -68,15 +68,17 @@ def fulfilment_plan(spark: SparkSession, root: str) -> DataFrame:
     return _plan_columns(capacity.fulfilment(fc))
 
 
-WAREHOUSE_KPIS = [
-    ("forecast_horizon_days", F.count(F.lit(1))),
-    ("avg_p50_orders_per_day", F.avg("point")),
-    ("avg_q90_orders_per_day", F.avg("q90")),
-    ("max_q90_orders_per_day", F.max("q90")),
-    ("avg_staff_needed", F.avg("staff")),
-    ("max_packing_stations", F.max("stations")),
-    ("high_delay_risk_days", F.sum(F.when(F.col("delay_risk") == "high", 1).otherwise(0))),
-]
+def warehouse_kpis() -> list:
+    """(metric name, aggregate) pairs of the KPI table."""
+    return [
+        ("forecast_horizon_days", F.count(F.lit(1))),
+        ("avg_p50_orders_per_day", F.avg("point")),
+        ("avg_q90_orders_per_day", F.avg("q90")),
+        ("max_q90_orders_per_day", F.max("q90")),
+        ("avg_staff_needed", F.avg("staff")),
+        ("max_packing_stations", F.max("stations")),
+        ("high_delay_risk_days", F.sum(F.when(F.col("delay_risk") == "high", 1).otherwise(0))),
+    ]
 
 
 def warehouse_operations_run(spark: SparkSession, root: str, context: int = 180) -> DataFrame:
@@ -85,4 +87,4 @@ def warehouse_operations_run(spark: SparkSession, root: str, context: int = 180)
     ctx = latest_context(s, [], "ts", context)
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, 7).withColumn("date", F.date_add("anchor", F.col("step")))
     plan = capacity.fulfilment(fc)
-    return kpi_table(plan.withColumn("__k", F.lit(1)), ["__k"], WAREHOUSE_KPIS).drop("__k")
+    return kpi_table(plan.withColumn("__k", F.lit(1)), ["__k"], warehouse_kpis()).drop("__k")
