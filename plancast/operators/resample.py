@@ -23,8 +23,11 @@ def resample(
     aggs: Sequence[Column],
     bucket: str = "ts",
 ) -> DataFrame:
-    """One row per (keys, left-closed, left-labelled bucket) with the given aggregates."""
-    return df.groupBy(*keys, freq.floor(ts).alias(bucket)).agg(*aggs)
+    """One row per (keys, left-closed, left-labelled bucket) with the given aggregates.
+
+    Rows without a timestamp belong to no bucket and are left out.
+    """
+    return df.where(F.col(ts).isNotNull()).groupBy(*keys, freq.floor(ts).alias(bucket)).agg(*aggs)
 
 
 def resample_filled(

@@ -26,7 +26,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
-            out[c] = out[c].astype("datetime64[us]").astype(str)
+            out[c] = out[c].map(lambda v: None if pd.isna(v) else pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f"))
         elif s.dtype == object:
             out[c] = s.map(lambda v: _scalar(v))
         elif pd.api.types.is_bool_dtype(s):
@@ -42,7 +42,7 @@ def _scalar(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_scalar(x) for x in v)
     if hasattr(v, "isoformat"):
-        return str(pd.Timestamp(v).date()) if type(v).__name__ == "date" else str(pd.Timestamp(v))
+        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, (np.floating, float)):
         return float(v)
     if isinstance(v, (np.integer, int)) and not isinstance(v, bool):
