@@ -35,7 +35,9 @@ def parse_bookings(bookings: DataFrame) -> DataFrame:
 def booking_date_parse(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Parsed bookings; unreadable rows are also written, with their raw text, to a quarantine table."""
     parsed = parse_bookings(read_table(spark, root, "bookings"))
-    path = quarantine_path or shared_dir(spark, "quarantine", "bookings")
+    from plancast.studies.audit import run_key
+
+    path = quarantine_path or shared_dir(spark, "quarantine", run_key(root), "bookings")
     parsed.where(~F.col("parsed")).select("book_ref", "book_date", "total_amount").write.mode("overwrite").parquet(path)
     return parsed.select("book_ref", "book_ts", "book_day", "parsed", "total_amount")
 

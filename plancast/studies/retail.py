@@ -23,6 +23,7 @@ from plancast.session import materialize, shared_dir
 from plancast.sources.files import write_json_summary
 from plancast.sources.stage import refresh_if_stale
 from plancast.sources.tables import read_table
+from plancast.studies.audit import run_key
 
 KEYS = ["store_nbr", "item_nbr"]
 SEASON = 7
@@ -54,7 +55,7 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_stage_refresh(spark: SparkSession, root: str, stage_path: str | None = None) -> DataFrame:
     """Staged daily table, rebuilt only when older than the source; the packed panel is written beside it."""
-    path = stage_path or shared_dir(spark, "stage", "retail_daily")
+    path = stage_path or shared_dir(spark, "stage", run_key(root), "retail_daily")
     raw = read_table(spark, root, "sales_history")
     stage, _ = refresh_if_stale(
         spark, raw, clean_daily_sales, path, "date",
@@ -89,7 +90,8 @@ def cap_series(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 def sales_requested_history(spark: SparkSession, root: str) -> DataFrame:
     """Raw history rows of requested (store, item) pairs, multiplicity kept."""
     wanted = read_table(spark, root, "sales_requests").select(*KEYS)
-    return read_table(spark, root, "sales_history").join(wanted, on=KEYS, how="left_semi")
+    raw = read_table(spark, root, "sales_history")
+    return raw.join(wanted, on=KEYS, how="left_semi").select(*raw.columns)
 
 
 def quality_profile(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -100,7 +102,7 @@ def quality_profile(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     per_day = raw.groupBy(*KEYS, "date").agg(
         F.count(F.lit(1)).alias("__rows"),
-        F.count(F.when(finite("unit_sales").isNull() & ~(F.abs("unit_sales") == F.lit(float("inf"))) | F.col("unit_sales").isNull(), 1)).alias("__null"),
+        F.count(F.when(F.col("unit_sales").isNull() | F.isnan("unit_sales"), 1)).alias("__null"),
         F.count(F.when(F.col("unit_sales") < 0, 1)).alias("__neg"),
     )
     per_series = per_day.groupBy(*KEYS).agg(
@@ -184,7 +186,7 @@ def seasonal_submission(daily: DataFrame, requests: DataFrame, season: int = SEA
 def retail_submission_baseline(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Seasonal-naive submission, also written as CSV with a header."""
     sub = seasonal_submission(_daily(spark, root), read_table(spark, root, "sales_requests"))
-    sub.write.mode("overwrite").option("header", True).csv(out_path or shared_dir(spark, "reports", "retail", "submission"))
+    sub.write.mode("overwrite").option("header", True).csv(out_path or shared_dir(spark, "reports", run_key(root), "retail", "submission"))
     return sub
 
 
@@ -272,7 +274,7 @@ def policy(spark: SparkSession, root: str) -> DataFrame:
 def inventory_policy(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Inventory policy per pair, also written as Parquet."""
     p = policy(spark, root)
-    path = out_path or shared_dir(spark, "reports", "retail", "inventory_policy")
+    path = out_path or shared_dir(spark, "reports", run_key(root), "retail", "inventory_policy")
     p.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -355,7 +357,7 @@ def retail_weighted_scores_of(spark: SparkSession, root: str) -> DataFrame:
 def retail_weighted_scores(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Pooled holdout NWRMSLE and WMAPE per model and horizon, also written as CSV."""
     s = retail_weighted_scores_of(spark, root)
-    s.write.mode("overwrite").option("header", True).csv(out_path or shared_dir(spark, "reports", "retail", "weighted_scores"))
+    s.write.mode("overwrite").option("header", True).csv(out_path or shared_dir(spark, "reports", run_key(root), "retail", "weighted_scores"))
     return s
 
 
@@ -477,7 +479,6 @@ def retail_forecast_run(spark: SparkSession, root: str, out_root: str | None = N
     from plancast.operators.forecaster import quantile_forecast
     from plancast.operators.windows import latest_context
     from plancast.sources.files import write_tables
-    from plancast.studies.audit import run_key
 
     base = out_root or shared_dir(spark, "runs", run_key(root), "retail")
     stage = retail_stage_refresh(spark, root, stage_path=posixpath.join(base, "stage"))

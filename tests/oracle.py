@@ -39,6 +39,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _scalar(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, np.datetime64):
+        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_scalar(x) for x in v)
     if hasattr(v, "isoformat"):
