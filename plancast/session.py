@@ -45,29 +45,43 @@ def build_session(
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint directory, set from ``spark.checkpoint.dir`` if needed."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if named:
         spark.sparkContext.setCheckpointDir(named)
         return spark.sparkContext.getCheckpointDir()
     return None
 
 
+def _durable_root(spark: SparkSession) -> str | None:
+    """The configured shared folder itself, stable across sessions.
+
+    The context's checkpoint directory is a fresh sub-folder per session, so
+    state that must survive a restart (staged tables, stream checkpoints)
+    lives beside it, under the folder the cluster named.
+    """
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        return named.rstrip("/")
+    current = _checkpoint_dir(spark)
+    return posixpath.dirname(current.rstrip("/")) if current else None
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the cluster's shared checkpoint folder.
+    """A path under the cluster's shared folder (``spark.checkpoint.dir``).
 
-    The folder is read from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint directory).  Staged tables, reports and streaming
-    checkpoints live there so that they survive the loss of any executor.
+    Staged tables, reports and streaming checkpoints live there so that they
+    survive the loss of any executor and a restart of the job.
     """
-    root = _checkpoint_dir(spark)
+    root = _durable_root(spark)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
         )
-    return posixpath.join(root, "plancast", *parts) if parts else posixpath.join(root, "plancast")
+    return posixpath.join(root, "plancast", *parts)
 
 
 def materialize(df):

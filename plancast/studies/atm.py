@@ -31,8 +31,12 @@ MIN_HISTORY = 180
 # ---------------------------------------------------------------- preparation
 def clean_machine_days(raw: DataFrame) -> DataFrame:
     """One row per (atm_id, date): exact repeats collapse; withdrawals summed over
-    usable values (NULL when none); flags maximised; cash level averaged."""
-    x = raw.repartition(*KEYS).dropDuplicates()
+    usable values (NULL when none); flags maximised; cash level averaged.
+
+    Repeats are dropped before any grouping by machine, so copies collapse
+    map-side and a machine's task only ever holds its distinct days.
+    """
+    x = raw.dropDuplicates()
     return x.groupBy("atm_id", "date").agg(
         F.sum(F.when(usable("total_withdrawals"), F.col("total_withdrawals"))).alias("withdrawals"),
         F.max("holiday_flag").cast("int").alias("holiday_flag"),
