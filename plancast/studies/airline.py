@@ -11,7 +11,7 @@ from plancast.operators.grid import regular_grid
 from plancast.operators.stats import to_wide
 from plancast.operators.windows import anchors_by_stride, latest_context, series_extent
 from plancast.plans import capacity
-from plancast.session import shared_dir
+from plancast.session import materialize, shared_dir
 from plancast.sources.tables import read_table
 
 KEYS = ["route"]
@@ -99,7 +99,8 @@ def route_demand_wide(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
-    return route_daily_grid_top30(spark, root).select("route", F.col("booking_day").alias("ts"), F.col("legs").cast("double").alias("y"))
+    """The top-route daily series, checkpointed: every route plan reads it more than once."""
+    return materialize(route_daily_grid_top30(spark, root)).select("route", F.col("booking_day").alias("ts"), F.col("legs").cast("double").alias("y"))
 
 
 def backtest_anchors_stride(spark: SparkSession, root: str, count: int = 6, stride: int = 7) -> DataFrame:

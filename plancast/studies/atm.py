@@ -17,6 +17,7 @@ from plancast.operators import baselines, evaluation, forecaster
 from plancast.operators.grid import fill_carry, regular_grid
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans.refill import compare_policies, refill_plan
+from plancast.session import materialize
 from plancast.sources.tables import read_table
 
 KEYS = ["atm_id"]
@@ -133,8 +134,9 @@ def atm_windows(fill: DataFrame, anchors: DataFrame, extra=()) -> DataFrame:
 
 
 def backtest_windows(spark: SparkSession, root: str) -> DataFrame:
-    fill = atm_weekday_median_fill(spark, root)
-    return atm_windows(fill, atm_anchors(fill))
+    """Windows of every valid anchor, checkpointed: forecasts and actuals both read them."""
+    fill = materialize(atm_weekday_median_fill(spark, root))
+    return materialize(atm_windows(fill, atm_anchors(fill)))
 
 
 def baseline_forecasts(windows: DataFrame, horizon: int = HORIZON, season: int = SEASON) -> DataFrame:
@@ -247,7 +249,7 @@ def machine_cash_terms(fill: DataFrame) -> DataFrame:
 
 
 def atm_refill_plan(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
-    fill = atm_weekday_median_fill(spark, root)
+    fill = materialize(atm_weekday_median_fill(spark, root))
     ctx = latest_context(fill, KEYS, "date", CONTEXT, anchor="anchor_date").withColumnRenamed("withdrawals", "y")
     fc = weekly_band(ctx, days)
     plan = refill_plan(fc, machine_cash_terms(fill), KEYS)
@@ -291,7 +293,7 @@ def context_length_sweep(
     Every candidate length is one more key through anchors, windows and
     scores, so all candidates run in one pass over the series.
     """
-    fill = atm_weekday_median_fill(spark, root)
+    fill = materialize(atm_weekday_median_fill(spark, root))
     pos = F.datediff("date", F.min("date").over(Window.partitionBy(*KEYS)))
     series = fill.select("atm_id", "date", F.col("withdrawals").alias("y")).withColumn("pos", pos)
     ext = fill.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
@@ -331,8 +333,8 @@ def context_length_sweep(
 def fill_leakage_report(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal-naive backtest error with gaps filled from the whole series versus
     from each context alone, scored on observed future days."""
-    clean = atm_daily_clean(spark, root)
-    fill = fill_weekday_median(clean)
+    clean = materialize(atm_daily_clean(spark, root))
+    fill = materialize(fill_weekday_median(clean))
     anchors = atm_anchors(fill).where("valid")
     windows = atm_windows(fill, anchors, extra=("filled",))
     observed = clean.where(F.col("withdrawals").isNotNull()).select("atm_id", "date", "withdrawals")
@@ -383,8 +385,6 @@ def report_export(spark: SparkSession, root: str, out_root: str | None = None) -
 def atm_cash_run(spark: SparkSession, root: str, context: int = CONTEXT, plan_days: int = 7) -> DataFrame:
     """Filled series → machines with enough history → 30-day decile forecasts →
     weekly cash need, holiday days in the horizon and refill policies per machine."""
-    from plancast.session import materialize
-
     fill = materialize(atm_min_history_filter(spark, root))
     ctx = latest_context(fill, KEYS, "date", context, anchor="anchor_date").withColumnRenamed("withdrawals", "y")
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, SEASON, anchor="anchor_date").withColumn(

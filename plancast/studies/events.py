@@ -17,6 +17,7 @@ from plancast.operators.resample import asof_values, event_rate, resample_filled
 from plancast.operators.stats import kpi_table
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans import capacity
+from plancast.session import materialize
 from plancast.sources.tables import read_table
 
 HORIZON = 168
@@ -41,7 +42,7 @@ def hourly_load(events: DataFrame) -> DataFrame:
 def weekly_profile_forecast(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """From each series' last week: seasonal-naive point (m = 24), q90 = max of the
     seven same-hour values, the week's peak and mean, and the target ``ts``."""
-    ctx = latest_context(series, keys, "ts", WEEK)
+    ctx = materialize(latest_context(series, keys, "ts", WEEK))
     band = baselines.seasonal_band(ctx, keys, horizon, DAY, 7)
     recent = ctx.groupBy(*keys).agg(F.max("y").alias("recent_peak"), F.avg("y").alias("recent_mean"), F.max("anchor").alias("anchor"))
     fc = band.join(recent, on=[*keys, "anchor"])
@@ -94,7 +95,7 @@ def web_autoscale_run(spark: SparkSession, root: str, server_capacity: float = 6
     baseline sizing.
     """
     counts = hourly_counts(read_table(spark, root, "events"), ["event_type"])
-    ctx = latest_context(counts, ["event_type"], "ts", context)
+    ctx = materialize(latest_context(counts, ["event_type"], "ts", context))
     fc = forecaster.quantile_forecast(ctx, ["event_type"], HORIZON, DAY)
     peak = ctx.where(F.col("step") > -WEEK).groupBy("event_type").agg(F.max("y").alias("recent_peak"))
     fc = fc.join(peak, on="event_type").withColumn("ts", HOURLY.add(F.col("anchor"), F.col("step")))
@@ -132,7 +133,7 @@ def observed_covariate_asof(
     anchor hour's rate forward (the latest earlier rate if the anchor hour is
     absent, else 0).
     """
-    rate = payments_rate(read_table(spark, root, "events")).withColumnRenamed("hour", "ts")
+    rate = materialize(payments_rate(read_table(spark, root, "events")).withColumnRenamed("hour", "ts"))
     ext = series_extent(rate, [], "ts")
     anchors = anchors_by_offset(ext, [], offsets, context, horizon, HOURLY).where(F.col("anchor").isNotNull())
     steps = F.explode(F.sequence(F.lit(-context + 1), F.lit(horizon))).alias("step")
@@ -163,7 +164,7 @@ def payment_kpis() -> list:
 def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEEK) -> DataFrame:
     """Hourly transactions → decile forecast → nodes and analysts → KPI rows."""
     rate = payments_rate(read_table(spark, root, "events")).select(F.col("hour").alias("ts"), F.col("transactions").cast("double").alias("y"))
-    ctx = latest_context(rate, [], "ts", context)
+    ctx = materialize(latest_context(rate, [], "ts", context))
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY)
     mean = ctx.where(F.col("step") > -WEEK).agg(F.avg("y").alias("recent_mean"))
     plan = capacity.transaction_capacity(fc.crossJoin(F.broadcast(mean)), "recent_mean")
@@ -173,9 +174,10 @@ def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEE
 # ---------------------------------------------------------------- electricity load
 def load_backtest(load: DataFrame, context: int = WEEK, horizon: int = HORIZON, offsets=(336, 168)) -> DataFrame:
     """Naive and seasonal-naive (m = 24) forecasts with actuals on each valid anchor."""
+    load = materialize(load)
     ext = series_extent(load, [], "ts")
     anchors = anchors_by_offset(ext, [], offsets, context, horizon, HOURLY).where("valid")
-    windows = split_windows(load, anchors, [], "ts", "y", context, horizon, HOURLY)
+    windows = materialize(split_windows(load, anchors, [], "ts", "y", context, horizon, HOURLY))
     nv = baselines.naive(windows, [], horizon).withColumn("model", F.lit("naive"))
     sn = baselines.seasonal_naive(windows, [], horizon, DAY).withColumn("model", F.lit("seasonal_naive"))
     return evaluation.attach_actuals(nv.unionByName(sn), windows, [])

@@ -50,7 +50,8 @@ def daily_grid(daily: DataFrame) -> DataFrame:
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return clean_daily_sales(read_table(spark, root, "sales_history"))
+    """The cleaned daily table, checkpointed: most jobs read it several times."""
+    return materialize(clean_daily_sales(read_table(spark, root, "sales_history")))
 
 
 def retail_stage_refresh(spark: SparkSession, root: str, stage_path: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def retail_stage_refresh(spark: SparkSession, root: str, stage_path: str | None
 
 
 def retail_daily_grid(spark: SparkSession, root: str) -> DataFrame:
-    return daily_grid(_daily(spark, root))
+    return daily_grid(clean_daily_sales(read_table(spark, root, "sales_history")))
 
 
 def retail_series_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -314,32 +315,32 @@ def allocate_min_cost(spark: SparkSession, root: str, factor: float = 1.10) -> D
 
 # ---------------------------------------------------------------- holdout scores
 def holdout_baselines(daily: DataFrame, horizon: int = FORECAST_DAYS, season: int = SEASON) -> DataFrame:
-    """Naive and seasonal-naive forecasts at ``last date - horizon`` joined to actual sale days.
+    """Naive and seasonal-naive forecasts at ``last date - horizon`` paired with actual sale days.
 
     The context is the zero-filled days ending at the anchor; series that
-    start after the anchor are skipped.  Only scored rows are generated: each
-    actual row looks up its two source days.
+    start after the anchor are skipped.  Within each (store, item) partition
+    the anchor-day value and the last ``season`` days' values are window
+    aggregates, so every actual row finds its forecast without a join.
     """
     anchor = daily.agg(F.date_sub(F.max("date"), horizon).alias("anchor"))
-    d = daily.crossJoin(F.broadcast(anchor))
-    started = d.groupBy(*KEYS).agg(F.min("date").alias("__first"), F.first("anchor").alias("anchor")).where(
-        F.col("__first") <= F.col("anchor")
-    ).select(*KEYS)
-    actual = d.where((F.col("date") > F.col("anchor")) & (F.col("date") <= F.date_add("anchor", horizon))).join(
-        started, on=KEYS, how="left_semi"
-    ).select(*KEYS, "anchor", F.datediff("date", "anchor").alias("step"), F.col("unit_sales").alias("actual"))
-    src_day = F.date_add(F.date_sub("anchor", season - 1), F.pmod(F.col("step") - 1, F.lit(season)))
-    recent = d.where((F.col("date") <= F.col("anchor")) & (F.col("date") > F.date_sub("anchor", season))).select(
-        *KEYS, F.col("date").alias("__day"), F.col("unit_sales").alias("__v")
-    )
-    a = actual.withColumn("__sn_day", src_day)
-    naive = a.join(recent.withColumnRenamed("__day", "anchor").withColumnRenamed("__v", "__naive"), on=[*KEYS, "anchor"], how="left")
-    both = naive.join(recent.withColumnRenamed("__day", "__sn_day").withColumnRenamed("__v", "__sn"), on=[*KEYS, "__sn_day"], how="left")
-    rows = both.select(
+    w = Window.partitionBy(*KEYS)
+    d = daily.crossJoin(F.broadcast(anchor)).repartition(*KEYS)
+    d = d.withColumn("__first", F.min("date").over(w))
+    d = d.withColumn("__naive", F.coalesce(F.max(F.when(F.col("date") == F.col("anchor"), F.col("unit_sales"))).over(w), F.lit(0.0)))
+    week = [
+        F.coalesce(F.max(F.when(F.col("date") == F.date_add(F.date_sub("anchor", season - 1), k), F.col("unit_sales"))).over(w), F.lit(0.0))
+        for k in range(season)
+    ]
+    d = d.withColumn("__week", F.array(*week))
+    step = F.datediff("date", "anchor")
+    actual = d.where((F.col("__first") <= F.col("anchor")) & (step >= 1) & (step <= horizon))
+    actual = actual.select(*KEYS, step.alias("step"), F.col("unit_sales").alias("actual"), "__naive", "__week")
+    seasonal = F.element_at("__week", (F.pmod(F.col("step") - 1, F.lit(season)) + 1).cast("int"))
+    rows = actual.select(
         *KEYS, "step", "actual",
         F.explode(F.array(
-            F.struct(F.lit("naive").alias("model"), F.coalesce("__naive", F.lit(0.0)).alias("point")),
-            F.struct(F.lit("seasonal_naive").alias("model"), F.coalesce("__sn", F.lit(0.0)).alias("point")),
+            F.struct(F.lit("naive").alias("model"), F.col("__naive").alias("point")),
+            F.struct(F.lit("seasonal_naive").alias("model"), seasonal.alias("point")),
         )).alias("__m"),
     )
     return rows.select(*KEYS, "step", "actual", "__m.model", "__m.point")

@@ -12,6 +12,7 @@ from plancast.operators.grid import fill_linear
 from plancast.operators.resample import resample_filled
 from plancast.operators.windows import latest_context
 from plancast.plans.alerts import maintenance_windows, persistent_alerts, risk_score
+from plancast.session import materialize
 from plancast.sources.tables import read_table
 
 KEYS = ["machine_id"]
@@ -97,7 +98,7 @@ def _thresholds(fill: DataFrame) -> DataFrame:
 
 
 def alerts_for(spark: SparkSession, root: str) -> DataFrame:
-    fill = sensor_minute_fill(spark, root)
+    fill = materialize(sensor_minute_fill(spark, root))
     return persistent_alerts(day_ago_forecast(fill), _thresholds(fill), KEYS)
 
 
@@ -120,7 +121,7 @@ def sensor_maintenance_run(spark: SparkSession, root: str, context: int = 1024)
     """Minute series → decile forecast of oil temperature (C = 1024, H = 360, hourly
     season) → persistent alerts → maintenance windows per machine."""
     readings = read_table(spark, root, "sensor_readings")
-    fill = minute_fill(minute_means(readings))
+    fill = materialize(minute_fill(minute_means(readings)))
     ctx = latest_context(fill.select(*KEYS, F.col("minute").alias("ts"), F.col("oil_temperature").alias("y")), KEYS, "ts", context)
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, 60).withColumn("ts", MINUTELY.add(F.col("anchor"), F.col("step")))
     alerts = persistent_alerts(fc, _thresholds(fill), KEYS)

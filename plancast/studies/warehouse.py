@@ -12,6 +12,7 @@ from plancast.operators.resample import distinct_per_bucket
 from plancast.operators.stats import kpi_table
 from plancast.operators.windows import latest_context
 from plancast.plans import capacity
+from plancast.session import materialize
 from plancast.sources.tables import read_table
 
 HORIZON = 30
@@ -45,7 +46,7 @@ def warehouse_censoring_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trimmed_orders(spark: SparkSession, root: str) -> DataFrame:
-    d = warehouse_daily_orders(spark, root)
+    d = materialize(warehouse_daily_orders(spark, root))
     return trim_censored(d, censoring_cutoff(d, [], "day", "orders"), [], "day")
 
 
