@@ -412,12 +412,22 @@ def _requested_windows(spark: SparkSession, root: str, context: int = 256, horiz
     return covariate_windows(daily, req.select(*KEYS).distinct(), anchor, context, horizon, req)
 
 
+def _checkpointed_windows(spark: SparkSession, root: str, horizon: int, family: bool = False) -> DataFrame:
+    """Requested windows (with the item family when asked), checkpointed once:
+    the covariate forecast reads them in five branches."""
+    w = _requested_windows(spark, root, horizon=horizon)
+    if family:
+        fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
+        w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
+    return materialize(w)
+
+
 def covariate_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
     """Decile forecast of requested pairs adjusted by a per-series ridge on the
     promotion plan and weekday covariates (residual-first)."""
     from plancast.operators.covariates import forecast_with_covariates
 
-    w = _requested_windows(spark, root, horizon=horizon)
+    w = _checkpointed_windows(spark, root, horizon)
     fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES)
     return fc.withColumn("date", F.date_add("anchor", F.col("step")))
 
@@ -427,9 +437,7 @@ def regression_first_forecast(spark: SparkSession, root: str, horizon: int = 16)
     remainder per series, then add the covariate effect back."""
     from plancast.operators.covariates import forecast_with_covariates
 
-    w = _requested_windows(spark, root, horizon=horizon)
-    fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
-    w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
+    w = _checkpointed_windows(spark, root, horizon, family=True)
     fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES, pool_by=["family", "anchor"], order="regression_first")
     return fc.withColumn("date", F.date_add("anchor", F.col("step")))
 
