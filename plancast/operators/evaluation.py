@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import join_on_keys
+
 WMAPE_EPS = 1e-8
 
 
@@ -15,7 +17,7 @@ def attach_actuals(
 ) -> DataFrame:
     """Inner-join forecasts to the future rows of their windows on (keys, anchor, step)."""
     fut = windows.where(F.col("step") >= 1).select(*keys, anchor, "step", F.col(y).alias("actual"))
-    return fc.join(fut, on=[*keys, anchor, "step"], how="inner")
+    return join_on_keys(fc, fut, [*keys, anchor, "step"])
 
 
 def cumulative_scores(

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import join_on_keys
+
 DECILES = [f"q{k}0" for k in range(1, 10)]
 _LEVELS = [k / 10.0 for k in range(1, 10)]
 
@@ -85,7 +87,7 @@ def quantile_forecast(
     future = per_series.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     ).withColumn("__phase", F.pmod(F.col("step").cast("long"), F.col("__m")))
-    joined = future.join(per_phase, on=[*keys, anchor, "__phase"], how="left")
+    joined = join_on_keys(future, per_phase, [*keys, anchor, "__phase"], how="left")
     fit = F.col("__ybar") + F.col("__b") * (F.col("step") - F.col("__tbar"))
     widen = F.sqrt(F.lit(1.0) + F.col("step") / F.col("__n"))
     qs = [(fit + F.col("__pct")[i] * widen).alias(name) for i, name in enumerate(DECILES)]

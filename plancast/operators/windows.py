@@ -123,7 +123,7 @@ def split_windows(
     a = anchors.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col(anchor).alias("__anchor"))
     lo = freq.add(F.col("__anchor"), -(context - 1))
     hi = freq.add(F.col("__anchor"), horizon)
-    cond = [F.col(k) == F.col(f"__a_{k}") for k in keys] + [F.col(ts) >= lo, F.col(ts) <= hi]
+    cond = [F.col(k).eqNullSafe(F.col(f"__a_{k}")) for k in keys] + [F.col(ts) >= lo, F.col(ts) <= hi]
     cond_all = cond[0]
     for c in cond[1:]:
         cond_all = cond_all & c

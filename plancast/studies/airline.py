@@ -89,7 +89,10 @@ def top_route_grid(demand: DataFrame, k: int = 30) -> DataFrame:
 
 
 def route_daily_grid_top30(spark: SparkSession, root: str, k: int = 30) -> DataFrame:
-    return top_route_grid(route_daily_demand(spark, root), k)
+    """The daily demand (one row per day and route) is checkpointed, since the
+    top-k, the semi join and the grid bounds all read it; the four booking
+    tables are then joined once."""
+    return top_route_grid(materialize(route_daily_demand(spark, root)), k)
 
 
 def route_demand_wide(spark: SparkSession, root: str, k: int = 30) -> DataFrame:

@@ -14,6 +14,7 @@ from plancast.operators import baselines, evaluation, forecaster
 from plancast.operators.resample import distinct_per_bucket
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans import capacity
+from plancast.session import materialize
 from plancast.sources.tables import read_table
 
 KEYS = ["priority"]
@@ -27,41 +28,47 @@ def census(orders: DataFrame) -> DataFrame:
     return d.withColumn("y", F.col("y").cast("double"))
 
 
-def staffing_views(spark: SparkSession, fc: DataFrame, orders: DataFrame, next_days: int = 14) -> DataFrame:
-    """'next_14_days' rows for steps 1..14 and 'holiday' rows for forecast days that are holidays."""
+def daily_census(spark: SparkSession, root: str) -> DataFrame:
+    """The census, checkpointed: forecasts, extents and the holiday calendar's
+    year span all read it, and the orders table is scanned once."""
+    return materialize(census(read_table(spark, root, "orders")))
+
+
+def staffing_views(spark: SparkSession, fc: DataFrame, series: DataFrame, next_days: int = 14) -> DataFrame:
+    """'next_14_days' rows for steps 1..14 and 'holiday' rows for forecast days that are
+    holidays of the calendar over the census years plus the next year."""
     plan = capacity.staffing(fc)
-    cal = holidays_for(spark, orders.select(F.to_date("o_orderdate").alias("d")), "d").select("date")
+    cal = holidays_for(spark, series, "ts").select("date")
     nxt = plan.where(F.col("step") <= next_days).withColumn("view", F.lit("next_14_days"))
     hol = plan.join(F.broadcast(cal), on="date", how="left_semi").withColumn("view", F.lit("holiday"))
     return nxt.unionByName(hol).select("priority", "view", "date", "point", "q90", "doctors", "nurses", "beds")
 
 
 def hospital_staffing_plan(spark: SparkSession, root: str) -> DataFrame:
-    orders = read_table(spark, root, "orders")
-    ctx = latest_context(census(orders), KEYS, "ts", 28)
+    s = daily_census(spark, root)
+    ctx = latest_context(s, KEYS, "ts", 28)
     band = baselines.seasonal_band(ctx, KEYS, HORIZON, 7, 4)
     fc = band.select("priority", "step", F.date_add("anchor", F.col("step")).alias("date"), "point", F.col("high").alias("q90"))
-    return staffing_views(spark, fc, orders)
+    return staffing_views(spark, fc, s)
 
 
 def hospital_staffing_run(spark: SparkSession, root: str, context: int = 365) -> DataFrame:
     """Census → decile forecast (C = 365, H = 90) → staffing views; holiday backtest error
     of the seasonal baseline is reported by ``holiday_backtest``."""
-    orders = read_table(spark, root, "orders")
-    ctx = latest_context(census(orders), KEYS, "ts", context)
+    s = daily_census(spark, root)
+    ctx = latest_context(s, KEYS, "ts", context)
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, 7).withColumn("date", F.date_add("anchor", F.col("step")))
-    return staffing_views(spark, fc, orders)
+    return staffing_views(spark, fc, s)
 
 
 def holiday_backtest(spark: SparkSession, root: str, offsets=(300, 240, 180, 120, 90), context: int = 365) -> DataFrame:
     """Seasonal-naive error on holiday dates per priority and anchor."""
-    orders = read_table(spark, root, "orders")
-    s = census(orders)
+    s = daily_census(spark, root)
     anchors = anchors_by_offset(series_extent(s, KEYS, "ts"), KEYS, offsets, context, HORIZON, DAILY).where("valid")
     windows = split_windows(s, anchors, KEYS, "ts", "y", context, HORIZON, DAILY)
     fc = baselines.seasonal_naive(windows, KEYS, HORIZON, 7)
     scored = evaluation.attach_actuals(fc, windows, KEYS).withColumn("date", F.date_add("anchor", F.col("step")))
-    cal = holidays_for(spark, orders.select(F.to_date("o_orderdate").alias("d")), "d").select("date")
+    cal = holidays_for(spark, s, "ts").select("date")
     hol = scored.join(F.broadcast(cal), on="date", how="left_semi")
     ae = F.abs(F.col("point") - F.col("actual"))
     return hol.groupBy(*KEYS, "anchor").agg(

@@ -126,3 +126,20 @@ def test_five_minute_floor_and_grid(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, 7, 30),)], "ts TIMESTAMP_NTZ")
     r = df.select(FIVE_MINUTES.floor("ts").alias("b"), FIVE_MINUTES.on_grid(F.lit(dt.datetime(2024, 1, 1, 10, 2, 30)).cast("timestamp_ntz"), "ts").alias("g")).first()
     assert r.b == dt.datetime(2024, 1, 1, 10, 5) and r.g is True
+
+
+def test_null_key_is_one_more_series_through_windows_forecast_and_scores(spark):
+    from plancast.operators.evaluation import attach_actuals
+    from plancast.operators.forecaster import quantile_forecast
+    from plancast.operators.windows import anchors_by_offset, series_extent, split_windows
+
+    rows = [(k, D(2024, 1, 1) + dt.timedelta(days=i), float(i % 7 + (10 if k else 0))) for k in ("a", None) for i in range(40)]
+    s = spark.createDataFrame(rows, "k STRING, ts DATE, y DOUBLE")
+    anchors = anchors_by_offset(series_extent(s, ["k"], "ts"), ["k"], (7,), 21, 7, DAILY).where("valid")
+    w = split_windows(s, anchors, ["k"], "ts", "y", 21, 7, DAILY)
+    assert {(r.k, r.n) for r in w.groupBy("k").agg(F.count("*").alias("n")).collect()} == {("a", 28), (None, 28)}
+    fc = quantile_forecast(w, ["k"], 7, 7).withColumn("model", F.lit("m"))
+    scored = attach_actuals(fc, w, ["k"]).collect()
+    assert len(scored) == 14 and all(r.point is not None for r in scored)
+    # A weekly pattern is forecast exactly, for the NULL-keyed series as well.
+    assert all(r.point == pytest.approx(r.actual, abs=1e-9) for r in scored)
