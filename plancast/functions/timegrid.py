@@ -20,9 +20,11 @@ def _col(c: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Freq:
-    """A fixed step: ``n`` units of ``unit`` (day, hour, minute or second).
+    """A step of ``n`` units of ``unit`` (month, day, hour, minute or second).
 
-    A daily step works on DATE columns; shorter steps on TIMESTAMP_NTZ.
+    Daily and monthly steps work on DATE columns; shorter steps on
+    TIMESTAMP_NTZ.  Months are not a fixed interval, so monthly steps move
+    with ``add_months`` and count whole calendar months.
     """
 
     unit: str
@@ -32,16 +34,25 @@ class Freq:
     def is_daily(self) -> bool:
         return self.unit.lower() == "day"
 
+    @property
+    def is_monthly(self) -> bool:
+        return self.unit.lower() == "month"
+
     def add(self, ts: Column | str, steps: Column | int) -> Column:
         """``ts`` moved by ``steps`` whole steps (negative moves back)."""
         steps = F.lit(steps) if isinstance(steps, int) else steps
+        if self.is_monthly:
+            return F.add_months(_col(ts), steps.cast("int") * self.n)
         if self.is_daily:
             return F.date_add(_col(ts), steps.cast("int") * self.n)
         return F.timestamp_add(self.unit.upper(), steps.cast("long") * self.n, _col(ts))
 
     def diff(self, start: Column | str, end: Column | str) -> Column:
         """Whole steps from ``start`` to ``end`` (floored)."""
-        if self.is_daily:
+        if self.is_monthly:
+            d = (F.year(_col(end)) - F.year(_col(start))) * 12 + F.month(_col(end)) - F.month(_col(start))
+            d = d - F.when(F.dayofmonth(_col(end)) < F.dayofmonth(_col(start)), 1).otherwise(0)
+        elif self.is_daily:
             d = F.datediff(_col(end), _col(start))
         else:
             d = F.timestamp_diff(self.unit.upper(), _col(start), _col(end))
@@ -51,6 +62,8 @@ class Freq:
 
     def floor(self, ts: Column | str) -> Column:
         """Clock-aligned, left-labelled bucket start of ``ts``."""
+        if self.is_monthly:
+            return F.trunc(F.to_date(_col(ts)), "month")
         if self.is_daily:
             return F.to_date(_col(ts))
         epoch = F.expr(_EPOCH_NTZ)
@@ -61,6 +74,7 @@ class Freq:
         return self.add(origin, self.diff(origin, ts)) == _col(ts)
 
 
+MONTHLY = Freq("month")
 DAILY = Freq("day")
 HOURLY = Freq("hour")
 MINUTELY = Freq("minute")
