@@ -7,11 +7,15 @@ import posixpath
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written for.  AQE re-plans joins and
-# partition counts at run time, and splits skewed join partitions.
+# partition counts at run time, and splits skewed join partitions.  Streaming
+# state (such as the line ids a stream has applied) lives in RocksDB on the
+# executors' disks rather than in their heaps, with changelog checkpoints.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

@@ -1,10 +1,13 @@
 """Upsert of streamed sales lines into the staged daily table, idempotent by line id.
 
-Each micro-batch keeps only line ids never applied by an earlier batch,
-then writes (a) those ids to a ledger and (b) their per-key cleaned
-quantities and flags as a delta partition.  The staged table is the sum of
-all deltas per (store, item, date) - a merge on read - so batching, stops
-and restarts never change it.
+Repeated line ids are dropped by the stream itself (``dropDuplicates`` on
+``id``): the ids seen so far live in the streaming state store, hashed over
+the executors and versioned with the query's checkpoint, so a micro-batch
+looks up only its own ids and a replayed batch sees exactly the state it
+saw the first time.  Each micro-batch writes its per-key cleaned
+quantities and flags as a delta partition (replaced on replay); the staged
+table is the sum of all deltas per (store, item, date) - a merge on read -
+so batching, stops and restarts never change it.
 """
 
 from __future__ import annotations
@@ -15,25 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.cleaning import clean_quantity, truthy
-from plancast.streaming.common import batches_before, file_stream, run_available, write_batch_partition
+from plancast.streaming.common import file_stream, run_available, write_batch_partition
 
 KEYS = ["store_nbr", "item_nbr", "date"]
-LEDGER_SCHEMA = "id BIGINT, batch BIGINT"
 DELTA_SCHEMA = "store_nbr BIGINT, item_nbr BIGINT, date DATE, unit_sales DOUBLE, onpromotion BOOLEAN, batch BIGINT"
 
 
-def apply_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> None:
-    ledger_path = posixpath.join(root, "applied_ids")
-    delta_path = posixpath.join(root, "deltas")
-    seen = batches_before(spark, ledger_path, batch_id, LEDGER_SCHEMA)
-    new = lines.dropDuplicates(["id"]).join(seen, on="id", how="left_anti")
-    new = new.persist()
-    write_batch_partition(new.select("id"), ledger_path, batch_id)
-    delta = new.groupBy(*KEYS).agg(
+def apply_batch(lines: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch of new lines as its delta partition."""
+    delta = lines.groupBy(*KEYS).agg(
         F.sum(clean_quantity("unit_sales")).alias("unit_sales"), F.bool_or(truthy("onpromotion")).alias("onpromotion")
     )
-    write_batch_partition(delta, delta_path, batch_id)
-    new.unpersist()
+    write_batch_partition(delta, posixpath.join(root, "deltas"), batch_id)
 
 
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +48,7 @@ def run_sales_upsert(
 ) -> DataFrame:
     """Process every available file of ``source_folder`` and return the staged table."""
     stream = file_stream(spark, source_folder, schema, pattern, max_files)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, state_root, bid))
+    fresh = stream.dropDuplicates(["id"])
+    writer = fresh.writeStream.foreachBatch(lambda df, bid: apply_batch(df, state_root, bid))
     run_available(writer, posixpath.join(state_root, "_checkpoint"))
     return staged_table(spark, state_root)
