@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plancast.sources.tables import RAW_SCHEMAS
 from plancast.streaming.cpu_rollup import run_cpu_rollup
 from plancast.streaming.sales_upsert import run_sales_upsert
+from plancast.streaming.sensor_alerts import run_sensor_alerts
 from plancast.studies import atm, audit, retail, sensor, warehouse
 from plancast.studies.airline import booking_date_parse
 from plancast.studies.streams import stream_server_cpu_rollup
@@ -149,3 +150,18 @@ def test_cpu_rollup_equals_batch_aggregation(spark, small_root):
     assert bad.count() == 0
     again = run_cpu_rollup(spark, small_root, RAW_SCHEMAS["server_cpu"], state, pattern="server_cpu.parquet")
     assert again.count() == got.count()
+
+
+def test_sensor_alert_stream_ends_at_the_batch_schedule(spark, small_root):
+    # Readings arrive in three files, one per micro-batch; once all are in, each
+    # machine's latest schedule must equal the schedule computed in one batch.
+    src = tempfile.mkdtemp(prefix="sensor-src-")
+    state = tempfile.mkdtemp(prefix="sensor-state-")
+    _split(os.path.join(small_root, "sensor_readings.parquet"), src, 3)
+    got = run_sensor_alerts(spark, src, RAW_SCHEMAS["sensor_readings"], state, max_files=1)
+    want = sensor.sensor_maintenance_schedule(spark, small_root)
+    assert sorted(got.columns) == sorted(want.columns)
+    got = got.select(*want.columns)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
