@@ -15,7 +15,7 @@ from plancast.streaming.cpu_rollup import run_cpu_rollup
 from plancast.streaming.sales_upsert import run_sales_upsert
 from plancast.streaming.sensor_alerts import run_sensor_alerts
 from plancast.studies import atm, audit, retail, sensor, warehouse
-from plancast.studies.airline import booking_date_parse
+from plancast.studies.airline import booking_date_parse, route_daily_grid_top30, route_demand_wide
 from plancast.studies.streams import stream_server_cpu_rollup
 from tests.conftest import data_dir
 
@@ -165,3 +165,12 @@ def test_sensor_alert_stream_ends_at_the_batch_schedule(spark, small_root):
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
+
+def test_route_demand_wide_unpivots_to_the_route_grid(spark, odd_root):
+    long = route_daily_grid_top30(spark, odd_root).select("booking_day", "route", "legs")
+    wide = route_demand_wide(spark, odd_root)
+    routes = [c for c in wide.columns if c != "booking_day"]
+    assert set(routes) == {r.route for r in long.select("route").distinct().collect()}
+    back = wide.unpivot(["booking_day"], routes, "route", "legs").where(F.col("legs").isNotNull())
+    assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
+
