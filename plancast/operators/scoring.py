@@ -39,12 +39,16 @@ class SeasonalProfileModel:
             x = np.asarray(x, dtype=float)
             m = self.season if len(x) >= self.season else 1
             tail = x[-m * self.seasons:] if len(x) >= m else x
-            for h in range(horizon):
-                same = tail[(len(tail) - m + (h % m)) % m::m] if len(tail) >= m else tail
+            # Step h repeats phase h mod m; each phase is summarised once and tiled.
+            phase = np.zeros((m, 10))
+            for p in range(m):
+                same = tail[(len(tail) - m + p) % m::m] if len(tail) >= m else tail
                 same = same if len(same) else x[-1:]
-                points[i, h] = same.mean()
-                quants[i, h, 0] = same.mean()
-                quants[i, h, 1:] = np.quantile(same, levels)
+                phase[p, 0] = same.mean()
+                phase[p, 1:] = np.quantile(same, levels)
+            tiled = phase[np.arange(horizon) % m]
+            points[i] = tiled[:, 0]
+            quants[i] = tiled
         return points, quants
 
 
