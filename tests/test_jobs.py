@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
@@ -152,14 +153,17 @@ def test_cpu_rollup_equals_batch_aggregation(spark, small_root):
     assert again.count() == got.count()
 
 
-def test_sensor_alert_stream_ends_at_the_batch_schedule(spark, small_root):
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_sensor_alert_stream_ends_at_the_batch_schedule(spark, dataset):
     # Readings arrive in three files, one per micro-batch; once all are in, each
-    # machine's latest schedule must equal the schedule computed in one batch.
+    # machine's latest schedule must equal the schedule computed in one batch,
+    # although the stream keeps only each machine's recent minutes.
+    root = data_dir(dataset)
     src = tempfile.mkdtemp(prefix="sensor-src-")
     state = tempfile.mkdtemp(prefix="sensor-state-")
-    _split(os.path.join(small_root, "sensor_readings.parquet"), src, 3)
+    _split(os.path.join(root, "sensor_readings.parquet"), src, 3)
     got = run_sensor_alerts(spark, src, RAW_SCHEMAS["sensor_readings"], state, max_files=1)
-    want = sensor.sensor_maintenance_schedule(spark, small_root)
+    want = sensor.sensor_maintenance_schedule(spark, root)
     assert sorted(got.columns) == sorted(want.columns)
     got = got.select(*want.columns)
     assert want.count() > 0
@@ -174,3 +178,27 @@ def test_route_demand_wide_unpivots_to_the_route_grid(spark, odd_root):
     back = wide.unpivot(["booking_day"], routes, "route", "legs").where(F.col("legs").isNotNull())
     assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
 
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_retained_minutes_fill_like_the_whole_history(spark, dataset):
+    from pyspark.sql import Window
+
+    from plancast.functions.cleaning import not_nan
+    from plancast.functions.timegrid import MINUTELY
+    from plancast.sources.tables import read_table
+    from plancast.streaming.sensor_alerts import RETAINED_MINUTES, retained, window_fill
+
+    keys, sensors = list(sensor.KEYS), list(sensor.SENSORS)
+    raw = read_table(spark, data_dir(dataset), "sensor_readings").where(F.col("ts").isNotNull())
+    raw = raw.withColumn("first_minute", F.min(MINUTELY.floor("ts")).over(Window.partitionBy(*keys)))
+    got = window_fill(retained(raw, sensors, keys), sensors, keys, [F.avg(not_nan(c)).alias(c) for c in sensors])
+    whole = sensor.minute_fill(sensor.minute_means(raw))
+    start = MINUTELY.add(F.max("minute").over(Window.partitionBy(*keys)), -(RETAINED_MINUTES - 1))
+    want = whole.withColumn("__start", start).where(F.col("minute") >= F.col("__start")).drop("__start")
+    assert got.count() == want.count() == RETAINED_MINUTES
+    j = got.alias("g").join(want.alias("w"), on=[*keys, "minute"], how="full_outer")
+    bad = j.where(reduce(lambda a, b: a | b, [
+        (F.col(f"g.{c}").isNull() != F.col(f"w.{c}").isNull()) | (F.abs(F.col(f"g.{c}") - F.col(f"w.{c}")) > 1e-9) for c in sensors
+    ]))
+    assert bad.count() == 0
+
