@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 # partition counts at run time, and splits skewed join partitions.  Streaming
 # state (such as the line ids a stream has applied) lives in RocksDB on the
 # executors' disks rather than in their heaps, with changelog checkpoints.
+# Checkpoint files of intermediate tables are removed by Spark's cleaner once
+# nothing refers to them, so repeated runs do not fill the shared folder.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
