@@ -23,7 +23,7 @@ from __future__ import annotations
 import posixpath
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.cleaning import usable
@@ -57,16 +57,32 @@ def latest_batch_id(spark: SparkSession, path: str) -> int | None:
 
 
 def retained(rows: DataFrame, sensors: list[str], keys: list[str], minutes: int = RETAINED_MINUTES) -> DataFrame:
-    """Readings kept per machine: its last ``minutes`` minutes plus each sensor's last valued minute before them."""
-    w = Window.partitionBy(*keys)
+    """Readings kept per machine: its last ``minutes`` minutes plus each sensor's last valued minute before them.
+
+    The bounds are found on per-minute flags (aggregated map-side), so a
+    machine with many readings per minute never sends its raw rows through a
+    window; the raw rows are then kept by a semi join on (machine, minute).
+    """
     x = rows.withColumn("__minute", MINUTELY.floor("ts"))
-    x = x.withColumn("__start", MINUTELY.add(F.max("__minute").over(w), -(minutes - 1)))
+    has = [f"__has_{i}" for i in range(len(sensors))]
+    per_minute = x.groupBy(*keys, "__minute").agg(*[F.max(usable(c).cast("int")).alias(h) for h, c in zip(has, sensors)])
+    w = Window.partitionBy(*keys)
+    per_minute = per_minute.withColumn("__start", MINUTELY.add(F.max("__minute").over(w), -(minutes - 1)))
     before = F.col("__minute") < F.col("__start")
     anchors = [f"__anchor_{i}" for i in range(len(sensors))]
-    for name, c in zip(anchors, sensors):
-        x = x.withColumn(name, F.max(F.when(before & usable(c), F.col("__minute"))).over(w))
-    keep = (F.col("__minute") >= F.col("__start")) | reduce(lambda a, b: a | b, [F.col("__minute") == F.col(a) for a in anchors])
-    return x.where(F.coalesce(keep, F.lit(False))).drop("__minute", "__start", *anchors)
+    for a, h in zip(anchors, has):
+        per_minute = per_minute.withColumn(a, F.max(F.when(before & (F.col(h) == 1), F.col("__minute"))).over(w))
+    keep = (F.col("__minute") >= F.col("__start")) | reduce(lambda p, q: p | q, [F.col("__minute") == F.col(a) for a in anchors])
+    kept_minutes = per_minute.where(F.coalesce(keep, F.lit(False))).select(*keys, "__minute")
+    return x.join(kept_minutes, on=[*keys, "__minute"], how="left_semi").drop("__minute")
+
+
+def _with_first_minute(rows: DataFrame, keys: list[str], column: Column) -> DataFrame:
+    """``first_minute`` = the smallest ``column`` per machine, by an aggregate joined back (no window over raw rows)."""
+    first = rows.groupBy(*keys).agg(F.min(column).alias("__first_minute"))
+    return rows.join(first, on=keys).drop(*[c for c in ("first_minute",) if c in rows.columns]).withColumnRenamed(
+        "__first_minute", "first_minute"
+    )
 
 
 def window_fill(kept: DataFrame, sensors: list[str], keys: list[str], means, minutes: int = RETAINED_MINUTES) -> DataFrame:
@@ -100,14 +116,14 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     state_path, schedule_path = posixpath.join(root, "state"), posixpath.join(root, "schedule")
     raw_cols = [*keys, "ts", *sensors]
     incoming = batch.where(F.col("ts").isNotNull()).select(*raw_cols)
-    incoming = incoming.withColumn("first_minute", F.min(MINUTELY.floor("ts")).over(Window.partitionBy(*keys)))
+    incoming = _with_first_minute(incoming, keys, MINUTELY.floor("ts"))
     touched = incoming.select(*keys).distinct()
 
     prev_state = _read_batch(spark, state_path, batch_id - 1)
     prev_schedule = _read_batch(spark, schedule_path, batch_id - 1)
     rows = incoming if prev_state is None else incoming.unionByName(prev_state.select(*raw_cols, "first_minute"))
     mine = rows.join(touched, on=keys, how="left_semi")
-    mine = mine.withColumn("first_minute", F.min("first_minute").over(Window.partitionBy(*keys)))
+    mine = _with_first_minute(mine, keys, F.col("first_minute"))
     kept = retained(mine, sensors, keys).persist()
 
     state = kept if prev_state is None else kept.unionByName(
