@@ -150,10 +150,16 @@ def recent_mean_forecast(raw: DataFrame, days: int = 14, horizon: int = 16) -> D
     for steps 1..H after the overall last history date."""
     lines = raw.dropDuplicates(["id"])
     anchor = lines.agg(F.max("date").alias("anchor"))
-    rank = F.dense_rank().over(Window.partitionBy(*KEYS).orderBy(F.col("date").desc()))
-    recent = lines.withColumn("__r", rank).where(F.col("__r") <= days)
     ok = finite("unit_sales")
-    mean = recent.groupBy(*KEYS).agg(F.avg(F.when(ok >= 0, ok)).alias("point"))
+    good = F.when(ok >= 0, ok)
+    # Sums and counts per date first (aggregated map-side), so the ranking
+    # window sees one row per series and date, never the raw lines.
+    per_day = lines.groupBy(*KEYS, "date").agg(F.sum(good).alias("__s"), F.count(good).alias("__n"))
+    rank = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col("date").desc()))
+    recent = per_day.withColumn("__r", rank).where(F.col("__r") <= days)
+    mean = recent.groupBy(*KEYS).agg(
+        F.when(F.sum("__n") > 0, F.sum("__s") / F.sum("__n")).alias("point")
+    )
     return mean.crossJoin(F.broadcast(anchor)).select(
         *KEYS, "anchor", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "point"
     )
