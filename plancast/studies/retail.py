@@ -418,34 +418,50 @@ def _requested_windows(spark: SparkSession, root: str, context: int = 256, horiz
     return covariate_windows(daily, req.select(*KEYS).distinct(), anchor, context, horizon, req)
 
 
-def _checkpointed_windows(spark: SparkSession, root: str, horizon: int, family: bool = False) -> DataFrame:
-    """Requested windows (with the item family when asked), checkpointed once:
-    the covariate forecast reads them in five branches."""
+def _checkpointed_windows(spark: SparkSession, root: str, horizon: int) -> DataFrame:
+    """Requested windows with the static covariates item family and store cluster,
+    checkpointed once: the covariate forecast reads them in five branches.
+
+    The store table is a fixed-size dimension (one row per store), so it is
+    broadcast; the item table grows with the data and is joined normally.
+    """
     w = _requested_windows(spark, root, horizon=horizon)
-    if family:
-        fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
-        w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
+    fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
+    stores = read_table(spark, root, "store_master").select("store_nbr", "cluster")
+    w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
+    w = w.join(F.broadcast(stores), on="store_nbr", how="left")
     return materialize(w)
 
 
-def covariate_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
-    """Decile forecast of requested pairs adjusted by a per-series ridge on the
-    promotion plan and weekday covariates (residual-first)."""
+def cluster_levels(spark: SparkSession, root: str) -> list[int]:
+    """Store cluster levels in ascending order, read from the fixed-size store table."""
+    rows = read_table(spark, root, "store_master").where(F.col("cluster").isNotNull()).select("cluster").distinct()
+    return sorted(r.cluster for r in rows.collect())
+
+
+def _pooled_covariate_forecast(spark: SparkSession, root: str, horizon: int, order: str) -> DataFrame:
     from plancast.operators.covariates import forecast_with_covariates
 
     w = _checkpointed_windows(spark, root, horizon)
-    fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES)
+    fc = forecast_with_covariates(
+        w, KEYS, horizon, SEASON, COVARIATES, pool_by=["family", "anchor"], order=order,
+        categorical={"cluster": cluster_levels(spark, root)},
+    )
     return fc.withColumn("date", F.date_add("anchor", F.col("step")))
 
 
-def regression_first_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
-    """Regress sales on the covariates pooled per item family first, forecast the
-    remainder per series, then add the covariate effect back."""
-    from plancast.operators.covariates import forecast_with_covariates
+def covariate_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
+    """Decile forecast of requested pairs plus a ridge regression of its in-context
+    residuals on the promotion plan, weekday covariates and the store cluster,
+    pooled over the series of each item family (residual-first)."""
+    return _pooled_covariate_forecast(spark, root, horizon, "residual_first")
 
-    w = _checkpointed_windows(spark, root, horizon, family=True)
-    fc = forecast_with_covariates(w, KEYS, horizon, SEASON, COVARIATES, pool_by=["family", "anchor"], order="regression_first")
-    return fc.withColumn("date", F.date_add("anchor", F.col("step")))
+
+def regression_first_forecast(spark: SparkSession, root: str, horizon: int = 16) -> DataFrame:
+    """Regress sales on the promotion plan, weekday covariates and the store cluster,
+    pooled per item family, forecast the remainder per series, then add the
+    covariate effect back."""
+    return _pooled_covariate_forecast(spark, root, horizon, "regression_first")
 
 
 def covariate_lift(spark: SparkSession, root: str, horizon: int = 16, context: int = 256) -> DataFrame:
