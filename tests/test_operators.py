@@ -143,3 +143,21 @@ def test_null_key_is_one_more_series_through_windows_forecast_and_scores(spark):
     assert len(scored) == 14 and all(r.point is not None for r in scored)
     # A weekly pattern is forecast exactly, for the NULL-keyed series as well.
     assert all(r.point == pytest.approx(r.actual, abs=1e-9) for r in scored)
+
+
+def test_grid_then_carry_fills_null_and_absent_days(spark):
+    # A small daily sales series with two null days (01-14, 02-09) and two
+    # absent days (01-31, 03-01); each gap takes the last observed value.
+    observed = {
+        D(2026, 1, 12): 130.0, D(2026, 1, 13): 131.0, D(2026, 1, 14): None, D(2026, 1, 15): 132.0,
+        D(2026, 1, 29): 146.0, D(2026, 1, 30): 145.0, D(2026, 2, 1): 147.0,
+        D(2026, 2, 8): 153.0, D(2026, 2, 9): None, D(2026, 2, 10): 154.0,
+        D(2026, 2, 27): 168.0, D(2026, 2, 28): 170.0, D(2026, 3, 2): 171.0,
+    }
+    df = spark.createDataFrame([("s", d, v) for d, v in observed.items()], "k STRING, ds DATE, y DOUBLE")
+    grid = regular_grid(df, ["k"], "ds", DAILY)
+    filled = {r.ds: r.y for r in fill_carry(grid, ["k"], "ds", "y").collect()}
+    gaps = {D(2026, 1, 14): 131.0, D(2026, 1, 31): 145.0, D(2026, 2, 9): 153.0, D(2026, 3, 1): 170.0}
+    assert {d: filled[d] for d in gaps} == gaps
+    assert all(filled[d] == v for d, v in observed.items() if v is not None)
+    assert len(filled) == (D(2026, 3, 2) - D(2026, 1, 12)).days + 1
