@@ -80,9 +80,7 @@ def retained(rows: DataFrame, sensors: list[str], keys: list[str], minutes: int
 def _with_first_minute(rows: DataFrame, keys: list[str], column: Column) -> DataFrame:
     """``first_minute`` = the smallest ``column`` per machine, by an aggregate joined back (no window over raw rows)."""
     first = rows.groupBy(*keys).agg(F.min(column).alias("__first_minute"))
-    return rows.join(first, on=keys).drop(*[c for c in ("first_minute",) if c in rows.columns]).withColumnRenamed(
-        "__first_minute", "first_minute"
-    )
+    return rows.join(first, on=keys).drop("first_minute").withColumnRenamed("__first_minute", "first_minute")
 
 
 def window_fill(kept: DataFrame, sensors: list[str], keys: list[str], means, minutes: int = RETAINED_MINUTES) -> DataFrame:
@@ -108,8 +106,8 @@ def window_fill(kept: DataFrame, sensors: list[str], keys: list[str], means, min
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    from plancast.plans.alerts import maintenance_windows, persistent_alerts
     from plancast.functions.cleaning import not_nan
+    from plancast.plans.alerts import maintenance_windows, persistent_alerts
     from plancast.studies import sensor
 
     keys, sensors = list(sensor.KEYS), list(sensor.SENSORS)
