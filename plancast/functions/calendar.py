@@ -72,17 +72,22 @@ FEDERAL_HOLIDAYS = [
     ("Christmas", 12, 25, None, None, None),
 ]
 
-_RULE_SCHEMA = "holiday STRING, month INT, dom INT, dow STRING, nth INT, since INT"
-
 
 def holiday_calendar(spark: SparkSession, years: DataFrame) -> DataFrame:
     """Observed federal holidays for every year in ``years`` (column ``year``).
 
     A fixed date falling on Saturday is observed the Friday before, on Sunday
     the Monday after; an observed date may fall in the prior year.  Returns
-    ``(date, holiday)``.  The rule table has eleven rows, so it is broadcast.
+    ``(date, holiday)``.  The eleven rules are a literal array exploded for
+    each year, so no join is planned.
     """
-    rules = spark.createDataFrame(FEDERAL_HOLIDAYS, _RULE_SCHEMA)
+    rules = F.array(*[
+        F.struct(
+            F.lit(name).alias("holiday"), F.lit(month).cast("int").alias("month"), F.lit(dom).cast("int").alias("dom"),
+            F.lit(dow).cast("string").alias("dow"), F.lit(nth).cast("int").alias("nth"), F.lit(since).cast("int").alias("since"),
+        )
+        for name, month, dom, dow, nth, since in FEDERAL_HOLIDAYS
+    ])
     y = F.col("year")
     first = F.make_date(y, F.col("month"), F.lit(1))
     fixed = F.make_date(y, F.col("month"), F.col("dom"))
@@ -98,7 +103,8 @@ def holiday_calendar(spark: SparkSession, years: DataFrame) -> DataFrame:
     return (
         years.select(y.cast("int").alias("year"))
         .distinct()
-        .crossJoin(F.broadcast(rules))
+        .select("year", F.explode(rules).alias("__rule"))
+        .select("year", "__rule.*")
         .where(F.col("since").isNull() | (y >= F.col("since")))
         .select(
             F.when(F.col("dom").isNotNull(), observed_fixed).otherwise(floating).alias("date"),

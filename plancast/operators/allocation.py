@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 UNFILLED = "UNFILLED"
 
 
@@ -37,7 +39,7 @@ def interval_overlap(left: DataFrame, right: DataFrame, lkey: str, rkey: str) ->
     w = F.greatest(F.col("__w"), F.lit(1e-9))
 
     def bucketed(df: DataFrame, lo: str, hi: str) -> DataFrame:
-        x = df.crossJoin(F.broadcast(stats))
+        x = with_constants(df, stats)
         first = F.floor(F.col(lo) / w)
         last = F.greatest(first, F.ceil(F.col(hi) / w) - 1)
         return x.withColumn("__bucket", F.explode(F.sequence(first, last)))
@@ -63,7 +65,7 @@ def allocate(demand: DataFrame, capacity: DataFrame, method: str = "min_cost", e
         raise ValueError(f"unknown method {method!r}")
     d = demand.where(F.col("demand") > 0)
     total = capacity.agg(F.coalesce(F.sum("capacity"), F.lit(0.0)).alias("__total"))
-    d = d.crossJoin(F.broadcast(total)).join(
+    d = with_constants(d, total).join(
         F.broadcast(capacity.select(F.col("warehouse").alias("home"), F.col("capacity").alias("__home_cap"))), on="home", how="left"
     )
     order = [F.col("demand").desc(), F.col("store_nbr")]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 
 def censoring_cutoff(
     daily: DataFrame,
@@ -50,7 +52,8 @@ def censoring_cutoff(
 
 def trim_censored(daily: DataFrame, cutoffs: DataFrame, keys: Sequence[str], ts: str, min_rows: int = 365) -> DataFrame:
     """Drop rows after the cutoff unless fewer than ``min_rows`` would remain."""
-    j = daily.join(F.broadcast(cutoffs.select(*keys, "cutoff")) if not keys else cutoffs.select(*keys, "cutoff"), on=list(keys), how="left") if keys else daily.crossJoin(F.broadcast(cutoffs.select("cutoff")))
+    c = cutoffs.select(*keys, "cutoff")
+    j = daily.join(c, on=list(keys), how="left") if keys else with_constants(daily, c)
     kept = F.sum(F.when(F.col(ts) <= F.col("cutoff"), 1).otherwise(0)).over(Window.partitionBy(*keys))
     j = j.withColumn("__kept", kept)
     trim = F.col("cutoff").isNotNull() & (F.col("__kept") >= min_rows)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plancast.operators.joins import join_on_keys
+from plancast.operators.joins import join_on_keys, with_constants
 
 WMAPE_EPS = 1e-8
 
@@ -120,8 +120,8 @@ def imbalance_cost(scored: DataFrame, over_price: float = 35.0, under_price: flo
         F.sum(F.greatest(F.col("point") - F.col("actual"), F.lit(0.0))).alias("over"),
         F.sum(F.greatest(F.col("actual") - F.col("point"), F.lit(0.0))).alias("under"),
     ).withColumn("cost", F.lit(over_price) * F.col("over") + F.lit(under_price) * F.col("under"))
-    base = per.where(F.col(model) == baseline).select(F.col("cost").alias("__base"))
-    return per.crossJoin(F.broadcast(base)).select(
+    base = per.where(F.col(model) == baseline).agg(F.max("cost").alias("__base"))
+    return with_constants(per, base).select(
         model,
         "over",
         "under",

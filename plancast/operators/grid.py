@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 from plancast.functions.timegrid import Freq
 
 
@@ -43,7 +45,7 @@ def regular_grid(
     work = df
     if span == "shared":
         bounds = df.agg(F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
-        work = df.crossJoin(F.broadcast(bounds))
+        work = with_constants(df, bounds)
         lo = F.when(prv.isNull(), -freq.diff(F.col("__lo"), F.col(ts))).otherwise(F.lit(0))
         hi = F.when(nxt.isNull(), freq.diff(F.col(ts), F.col("__hi"))).otherwise(gap_after)
     elif span != "own":

@@ -20,3 +20,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in on], *[c for c in right.columns if c not in on])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in on])
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in on])
+
+
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Every column of a one-row table (such as a global aggregate) added to each row of ``df``.
+
+    The row is an uncorrelated scalar subquery, computed once and inlined, so
+    no join or broadcast is planned.  ``one_row`` must hold exactly one row,
+    as a global aggregate always does.
+    """
+    row = one_row.select(F.struct(*one_row.columns).alias("__row")).scalar()
+    return df.select("*", *[row[c].alias(c) for c in one_row.columns])

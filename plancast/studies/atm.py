@@ -298,12 +298,14 @@ def context_length_sweep(
     series = fill.select("atm_id", "date", F.col("withdrawals").alias("y")).withColumn("pos", pos)
     ext = fill.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     offs = [(int(o), True) for o in validation_offsets] + [(int(test_offset), False)]
-    grid = spark.createDataFrame(
-        [(int(c), o, v) for c in candidates for (o, v) in offs], "context INT, offset INT, is_val BOOLEAN"
-    )
+    grid = F.array(*[
+        F.struct(F.lit(int(c)).alias("context"), F.lit(o).alias("offset"), F.lit(v).alias("is_val"))
+        for c in candidates for (o, v) in offs
+    ])
     e = F.col("n") - 1 - F.col("offset")
     anchors = (
-        ext.crossJoin(F.broadcast(grid))
+        ext.select(*KEYS, "n", F.explode(grid).alias("__g"))
+        .select(*KEYS, "n", "__g.*")
         .withColumn("e", e)
         .where((F.col("e") - F.col("context") + 1 >= 0) & (F.col("e") + horizon < F.col("n")))
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 from plancast.functions.calendar import intraday_calendar_columns
 from plancast.functions.cleaning import clip, usable
 from plancast.functions.timegrid import FIVE_MINUTES
@@ -77,7 +79,7 @@ def cluster_plan(fc: DataFrame, target: float = 0.60) -> DataFrame:
     fc = materialize(fc)
     n = fc.agg(F.count_distinct("server_id").alias("servers"), F.min(FIVE_MINUTES.add(F.col("anchor"), 1)).alias("__t0"))
     per = fc.groupBy("step").agg(F.avg("point").alias("mean_point"), F.avg("q90").alias("mean_q90"))
-    j = per.crossJoin(F.broadcast(n))
+    j = with_constants(per, n)
     inst = cluster_instances(F.col("servers"), F.col("mean_q90"), target)
     return j.select(
         F.col("step").cast("int").alias("step"),
@@ -122,4 +124,4 @@ def cloud_capacity_run(spark: SparkSession, root: str, context: int = 576) -> Da
     fc = fc.select("server_id", "anchor", "step", F.least("point", F.lit(100.0)).alias("point"), F.least("q90", F.lit(100.0)).alias("q90"))
     plan = cluster_plan(fc)
     s = savings(plan)
-    return plan.crossJoin(F.broadcast(s.select("static_cost", "scaled_cost", "savings")))
+    return with_constants(plan, s.select("static_cost", "scaled_cost", "savings"))

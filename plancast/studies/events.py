@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 from plancast.functions.timegrid import HOURLY
 from plancast.operators import baselines, evaluation, forecaster
 from plancast.operators.resample import asof_values, event_rate, resample_filled
@@ -167,7 +169,7 @@ def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEE
     ctx = materialize(latest_context(rate, [], "ts", context))
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY)
     mean = ctx.where(F.col("step") > -WEEK).agg(F.avg("y").alias("recent_mean"))
-    plan = capacity.transaction_capacity(fc.crossJoin(F.broadcast(mean)), "recent_mean")
+    plan = capacity.transaction_capacity(with_constants(fc, mean), "recent_mean")
     return kpi_table(plan.withColumn("__all", F.lit("payments")), ["__all"], payment_kpis()).drop("__all")
 
 

@@ -12,6 +12,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plancast.operators.joins import with_constants
+
 from plancast.functions.calendar import weekday
 from plancast.functions.cleaning import clean_quantity, finite, truthy
 from plancast.functions.timegrid import DAILY
@@ -160,7 +162,7 @@ def recent_mean_forecast(raw: DataFrame, days: int = 14, horizon: int = 16) -> D
     mean = recent.groupBy(*KEYS).agg(
         F.when(F.sum("__n") > 0, F.sum("__s") / F.sum("__n")).alias("point")
     )
-    return mean.crossJoin(F.broadcast(anchor)).select(
+    return with_constants(mean, anchor).select(
         *KEYS, "anchor", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "point"
     )
 
@@ -178,10 +180,10 @@ def seasonal_submission(daily: DataFrame, requests: DataFrame, season: int = SEA
     """
     anchor = daily.agg(F.max("date").alias("anchor"))
     first = daily.groupBy(*KEYS).agg(F.min("date").alias("__first"))
-    r = requests.select("id", *KEYS, "date").crossJoin(F.broadcast(anchor))
+    r = with_constants(requests.select("id", *KEYS, "date"), anchor)
     src = F.date_add(F.date_sub("anchor", season - 1), F.pmod(F.datediff("date", "anchor") - 1, F.lit(season)))
     r = r.withColumn("__src", src)
-    last_week = daily.crossJoin(F.broadcast(anchor)).where(F.col("date") > F.date_sub("anchor", season)).select(
+    last_week = with_constants(daily, anchor).where(F.col("date") > F.date_sub("anchor", season)).select(
         *KEYS, F.col("date").alias("__src"), F.col("unit_sales").alias("__v")
     )
     j = r.join(first, on=KEYS, how="left").join(last_week, on=[*KEYS, "__src"], how="left")
@@ -203,13 +205,13 @@ def retail_covariate_windows(spark: SparkSession, root: str, context: int = 256,
     req = read_table(spark, root, "sales_requests")
     anchor = daily.agg(F.max("date").alias("anchor"))
     pairs = daily.select(*KEYS).distinct().join(req.select(*KEYS).distinct(), on=KEYS, how="left_semi")
-    frame = pairs.crossJoin(F.broadcast(anchor)).select(
+    frame = with_constants(pairs, anchor).select(
         *KEYS, "anchor", F.explode(F.sequence(F.lit(-context + 1), F.lit(horizon))).alias("step")
     ).withColumn("date", F.date_add("anchor", F.col("step")))
-    hist = daily.where("onpromotion").crossJoin(F.broadcast(anchor)).where(
+    hist = with_constants(daily.where("onpromotion"), anchor).where(
         (F.col("date") <= F.col("anchor")) & (F.col("date") > F.date_sub("anchor", context))
     ).select(*KEYS, "date")
-    plan = req.where(F.coalesce("onpromotion", F.lit(False))).crossJoin(F.broadcast(anchor)).where(
+    plan = with_constants(req.where(F.coalesce("onpromotion", F.lit(False))), anchor).where(
         F.col("date") > F.col("anchor")
     ).select(*KEYS, "date")
     on = hist.unionByName(plan).distinct().withColumn("__on", F.lit(1.0))
@@ -225,7 +227,7 @@ def extended_context(daily: DataFrame, days: int) -> DataFrame:
     """The last ``days`` days up to the overall last date for each pair, zero where absent;
     days before a pair's first sale are not part of its context."""
     anchor = daily.agg(F.max("date").alias("anchor"))
-    first = daily.groupBy(*KEYS).agg(F.min("date").alias("__first")).crossJoin(F.broadcast(anchor))
+    first = with_constants(daily.groupBy(*KEYS).agg(F.min("date").alias("__first")), anchor)
     start = F.greatest(F.col("__first"), F.date_sub("anchor", days - 1))
     frame = first.select(*KEYS, "anchor", F.explode(F.sequence(start, F.col("anchor"))).alias("date"))
     j = frame.join(daily.select(*KEYS, "date", "unit_sales"), on=[*KEYS, "date"], how="left")
@@ -330,7 +332,7 @@ def holdout_baselines(daily: DataFrame, horizon: int = FORECAST_DAYS, season: in
     """
     anchor = daily.agg(F.date_sub(F.max("date"), horizon).alias("anchor"))
     w = Window.partitionBy(*KEYS)
-    d = daily.crossJoin(F.broadcast(anchor)).repartition(*KEYS)
+    d = with_constants(daily, anchor).repartition(*KEYS)
     d = d.withColumn("__first", F.min("date").over(w))
     d = d.withColumn("__naive", F.coalesce(F.max(F.when(F.col("date") == F.col("anchor"), F.col("unit_sales"))).over(w), F.lit(0.0)))
     week = [
@@ -386,7 +388,7 @@ def covariate_windows(daily: DataFrame, pairs: DataFrame, anchor: DataFrame, con
     None.
     """
     first = daily.groupBy(*KEYS).agg(F.min("date").alias("__first")).join(pairs, on=KEYS, how="left_semi")
-    first = first.crossJoin(F.broadcast(anchor)).where(F.col("__first") <= F.col("anchor"))
+    first = with_constants(first, anchor).where(F.col("__first") <= F.col("anchor"))
     lo = F.greatest(F.datediff("__first", "anchor"), F.lit(-context + 1))
     frame = first.select(*KEYS, "anchor", F.explode(F.sequence(lo, F.lit(horizon))).alias("step")).withColumn(
         "date", F.date_add("anchor", F.col("step"))
