@@ -139,7 +139,9 @@ def test_sales_upsert_restart_does_not_double_count(spark, odd_root):
     assert diff.count() == 0
 
 
-def test_cpu_rollup_equals_batch_aggregation(spark, small_root):
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_cpu_rollup_equals_batch_aggregation(spark, dataset):
+    small_root = data_dir(dataset)
     state = tempfile.mkdtemp(prefix="cpu-state-")
     got = stream_server_cpu_rollup(spark, small_root, state_root=state)
     raw = spark.read.schema(RAW_SCHEMAS["server_cpu"]).parquet(os.path.join(small_root, "server_cpu.parquet"))
