@@ -78,11 +78,16 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, rel: float = 1e-6, abs_tol
             elif isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), f"column {c} row {i}: {x!r} vs {y!r}"
             elif isinstance(x, tuple) and isinstance(y, tuple):
-                assert len(x) == len(y), f"column {c} row {i}: lengths differ"
-                for u, v in zip(x, y):
-                    if isinstance(u, float) and isinstance(v, float):
-                        assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol), f"column {c} row {i}: {u!r} vs {v!r}"
-                    else:
-                        assert u == v, f"column {c} row {i}: {u!r} vs {v!r}"
+                assert _close(x, y, rel, abs_tol), f"column {c} row {i}: {x!r} vs {y!r}"
             else:
                 assert x == y, f"column {c} row {i}: {x!r} vs {y!r}"
+
+
+def _close(u, v, rel: float, abs_tol: float) -> bool:
+    """Equal values, floats within tolerance, lists and nested lists element by element."""
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(a, b, rel, abs_tol) for a, b in zip(u, v))
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol)
+    return u == v
+
