@@ -32,6 +32,8 @@ from plancast.operators.grid import fill_linear, regular_grid
 from plancast.operators.resample import resample
 from plancast.streaming.common import file_stream, run_available, write_batch_partition
 
+# Minutes kept per machine: the threshold window (seven days of minutes) plus one day, which
+# also covers the day-ago forecast's last 1441 minutes.
 RETAINED_MINUTES = 10080 + 1440
 
 
