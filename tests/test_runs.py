@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from plancast.functions.calendar import holidays_for
 from plancast.sources.tables import read_table
 from plancast.studies import airline, atm, batch, cloud, events, hospital, retail, sensor, warehouse
+from tests.conftest import data_dir
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def small_root(request):
+    """The smallest generated tables and their dirty copy (nulls, repeated rows and keys)."""
+    return data_dir(request.param)
 
 
 def _ordered(r) -> bool:
