@@ -204,3 +204,34 @@ def test_retained_minutes_fill_like_the_whole_history(spark, dataset):
     ]))
     assert bad.count() == 0
 
+
+
+def test_sensor_stream_keeps_machines_a_batch_did_not_touch(spark):
+    # Made-up readings: two machines, one a minute for nine days; the second file
+    # holds only machine A's last two days, so machine B is untouched by batch 1.
+    import datetime as dt
+
+    from plancast.plans.alerts import maintenance_windows, persistent_alerts
+
+    start = dt.datetime(2024, 6, 1)
+    rows = []
+    for m, base in (("A", 60.0), ("B", 70.0)):
+        for i in range(9 * 1440):
+            temp = base + 5.0 * ((i // 60) % 24 >= 20) + (8.0 if m == "A" and i > 8 * 1440 + 1200 else 0.0)
+            rows.append((m, start + dt.timedelta(minutes=i, seconds=7), temp, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0))
+    cols = RAW_SCHEMAS["sensor_readings"]
+    df = spark.createDataFrame(rows, cols)
+    src = tempfile.mkdtemp(prefix="sensor-two-")
+    cut = start + dt.timedelta(days=7)
+    df.where((F.col("ts") < cut) | (F.col("machine_id") == "B")).coalesce(1).write.parquet(os.path.join(src, "a"))
+    df.where((F.col("ts") >= cut) & (F.col("machine_id") == "A")).coalesce(1).write.parquet(os.path.join(src, "b"))
+    for i, part in enumerate(("a", "b")):
+        for f in glob.glob(os.path.join(src, part, "*.parquet")):
+            os.rename(f, os.path.join(src, f"part-{i}.parquet"))
+    got = run_sensor_alerts(spark, src, cols, tempfile.mkdtemp(prefix="sensor-two-state-"), max_files=1)
+    fill = sensor.minute_fill(sensor.minute_means(df))
+    th = sensor.alert_thresholds(fill).withColumnRenamed("warning", "warning_level").withColumnRenamed("critical", "critical_level")
+    want = maintenance_windows(persistent_alerts(sensor.day_ago_forecast(fill), th, sensor.KEYS), df, sensor.KEYS)
+    got = got.select(*want.columns)
+    assert {r.machine_id for r in got.collect()} == {"A", "B"}
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
