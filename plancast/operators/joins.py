@@ -1,8 +1,12 @@
-"""Joins on series keys that treat a NULL key value as one more series.
+"""Joining rows to series keys and to one-row constants.
 
-Grouping and window partitioning already keep rows whose key is NULL
-together; a plain equi-join would silently drop them.  The null-safe
-equality (``<=>``) is still planned as a hash or sort-merge equi-join.
+``join_on_keys`` treats a NULL key value as one more series: grouping and
+window partitioning already keep rows whose key is NULL together, and a
+plain equi-join would silently drop them.  The null-safe equality (``<=>``)
+is still planned as a hash or sort-merge equi-join.
+
+``with_constants`` attaches a one-row table (an anchor date, a total) to
+every row as a scalar subquery, so no cross join is ever planned.
 """
 
 from __future__ import annotations
