@@ -30,7 +30,7 @@ from plancast.session import shared_dir
 #: Words in the lexicon, the most frequent ones; the others are merged when met.
 LEXICON_WORDS = 200_000
 #: Words whose tokens a task remembers before it starts anew.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 500_000
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python splits at these controls, the vocabulary's pattern does not.

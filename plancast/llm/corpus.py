@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,36 @@ def held_out(doc_id: Column, folds: int, fold: int = 2) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
+#: What is no part of a word at its beginning or end.
+EDGES = re.compile(r"^\W+|\W+$")
+#: Written words that a task remembers before it starts anew.
+MEMORY_WORDS = 400_000
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words without the signs around them."""
+    return [w for w in (EDGES.sub("", w) for w in (text or "").lower().split()) if w]
+
+
+class Terms:
+    """Numbers the words of a small vocabulary from 1 and translates whole texts; other words are 0."""
+
+    def __init__(self, vocabulary: set[str]):
+        self.number = {w: n for n, w in enumerate(sorted(vocabulary), 1)}
+        self.met: dict[str, int] = {}  # by the word as written; -1 without a letter or digit
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = (text or "").split()
+        new = {w for w in words if w not in self.met}
+        if len(self.met) + len(new) > MEMORY_WORDS:
+            self.met, new = {}, set(words)
+        for word in new:
+            plain = words_of(word)
+            self.met[word] = self.number.get(plain[0], 0) if plain else -1
+        found = np.fromiter(map(self.met.__getitem__, words), np.int64, len(words))
+        return found[found >= 0]
+
+
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
     """UTF-8 bytes of all texts, by which jobs choose how many parts they work in."""
     return docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0

@@ -2,15 +2,15 @@
 
 Test items are the documents of a BM25 inverted index, and every passage of the corpus is a query against
 it.  Scores are divided by the score that an item gets for its own words, so 1.0 means that the passage
-has them all.  Block-max WAND returns every item above the threshold and skips the rest by upper bounds.
-What it returns is then verified by the overlap of word sequences, for question and answer alike.
+has them all.  Block-max WAND returns every item above the threshold: blocks of items whose upper bounds
+for the passage's words do not add up to the threshold are skipped, the items of the others are scored.
+Bounds are summed for many passages at once.  Items found are then verified by the overlap of word
+sequences, for question and answer alike.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
-from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -18,38 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm.corpus import read_documents
+from plancast.llm.corpus import Terms, read_documents, words_of
 
-WORDS = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 #: Share of an item's own score from which a passage is looked at.
 MIN_SCORE = 0.5
 #: Words in a sequence, and the share of an item's sequences that a leak contains.
 SHINGLE_WORDS, MIN_OVERLAP = 5, 0.8
 #: Neighbouring items that share one upper bound.
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
 #: Items in one index, which every executor holds; more items are searched index by index.
 INDEX_ITEMS = 20_000
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
-
-
-def _sequences(words: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
-
-
-def overlap(part: list[str], passage: list[str]) -> float:
+def overlap(part: list, passage: list) -> float:
     """Share of the part's word sequences that the passage has; 1 for a part without words.
 
     A part with fewer words than a sequence has to occur in the passage as a whole.
     """
-    if not part:
-        return 1.0
     size = min(SHINGLE_WORDS, len(part))
-    own = _sequences(part)
-    return len(own & {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)}) / len(own)
+    own, other = ({tuple(words[i : i + size]) for i in range(len(words) - size + 1)} for words in (part, passage))
+    return len(own & other) / len(own) if part else 1.0
 
 
 class ItemIndex:
@@ -63,66 +52,37 @@ class ItemIndex:
         self.longest = int(sizes.max()) if len(sizes) else 0
         spread = Counter(w for c in counts for w in c)
         weight = {w: np.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
-        self.terms = {w: t for t, w in enumerate(sorted(spread), 1)}  # 0: a word of no item
-        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in range(len(self.terms) + 1)]
+        self.terms = Terms(set(spread))
+        number_of = self.terms.number
+        self.items = [(i, *([number_of[w] for w in part] for part in qa)) for i, *qa in self.items]
+        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in range(len(number_of) + 1)]
         for number, own in enumerate(counts):
             damp = K1 * (1 - B + B * sizes[number] / sizes.mean())
             impact = {w: weight[w] * n * (K1 + 1) / (n + damp) for w, n in own.items()}
             total = sum(impact.values())
             for word, value in impact.items():
-                at = self.postings[self.terms[word]]
+                at = self.postings[number_of[word]]
                 at[0].append(number)
                 at[1].append(value / total)
-        self.highest = [max(p[1], default=0.0) for p in self.postings]
-        self.block_highest: list[dict[int, float]] = []
-        for numbers, values in self.postings:
-            own: dict[int, float] = {}
-            for number, value in zip(numbers, values):
-                own[number // BLOCK_ITEMS] = max(value, own.get(number // BLOCK_ITEMS, 0.0))
-            self.block_highest.append(own)
         self.blocks = -(-len(counts) // BLOCK_ITEMS)
-        self.offsets = np.cumsum([0, *map(len, self.block_highest)])
-        self.block_of = np.array([b for own in self.block_highest for b in own], np.int64)
-        self.bound_of = np.array([v for own in self.block_highest for v in own.values()], float)
-
-    def search(self, terms: set[int], least: float) -> list[tuple[int, float]]:
-        """Numbers and scores of all items that reach ``least`` for a passage with these terms."""
-        # One cursor per term: [current item, place in the list, term].
-        cursors = [[self.postings[t][0][0], 0, t] for t in terms if self.postings[t][0]]
-        found = []
-
-        def move(cursor: list, item: int) -> None:
-            numbers = self.postings[cursor[2]][0]
-            cursor[1] = bisect_left(numbers, item, cursor[1])
-            cursor[0] = numbers[cursor[1]] if cursor[1] < len(numbers) else len(self.items)
-
-        while True:
-            cursors = sorted(c for c in cursors if c[0] < len(self.items))
-            bound, pivot = 0.0, None
-            for at, cursor in enumerate(cursors):
-                bound += self.highest[cursor[2]]
-                if bound >= least:
-                    pivot = at
-                    break
-            if pivot is None:
-                return found
-            item = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
-                pivot += 1
-            front, block = cursors[: pivot + 1], item // BLOCK_ITEMS
-            if sum(self.block_highest[c[2]].get(block, 0.0) for c in front) < least:
-                # No item of this block can do it with these terms alone; the next term may join before it ends.
-                following = cursors[pivot + 1][0] if pivot + 1 < len(cursors) else len(self.items)
-                target = max(item + 1, min((block + 1) * BLOCK_ITEMS, following))
-            else:
-                for cursor in front:
-                    move(cursor, item)
-                score = sum(self.postings[c[2]][1][c[1]] for c in front if c[0] == item)
-                if score >= least:
-                    found.append((item, score))
-                target = item + 1
-            for cursor in front:
-                move(cursor, target)
+        self.in_block: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(self.blocks)]
+        for term, (numbers, values) in enumerate(self.postings):
+            for number, value in zip(numbers, values):
+                self.in_block[number // BLOCK_ITEMS].setdefault(term, []).append((number, value))
+        # Upper bounds by term: blocks and greatest impacts from offsets[term] to offsets[term + 1].
+        bounds = sorted((term, block, max(v for _, v in own)) for block, terms in enumerate(self.in_block) for term, own in terms.items())
+        self.offsets = np.searchsorted([b[0] for b in bounds], np.arange(len(self.postings) + 1))
+        self.block_of, self.bound_of = np.array([b[1] for b in bounds], np.int64), np.array([b[2] for b in bounds], float)
+
+    def search(self, terms: set[int], blocks: list[int], least: float) -> list[tuple[int, float]]:
+        """Numbers and scores of the items in these blocks that reach ``least`` for a passage with these terms."""
+        scores: Counter[int] = Counter()
+        for block in blocks:
+            own = self.in_block[block]
+            for term in own.keys() & terms:
+                for number, value in own[term]:
+                    scores[number] += value
+        return [(n, s) for n, s in scores.items() if s >= least]
 
     def leaks(self, texts: list[str | None], least: float, min_overlap: float) -> list[tuple[int, int, float, float, float]]:
         """Per leak: number of the text, item id, score, overlap of the question and of the answer."""
@@ -130,27 +90,25 @@ class ItemIndex:
             return []
         # Passages are twice as long as the longest item and begin every half, so that each leak lies whole in one.
         half = self.longest
-        words = [words_of(t) for t in texts]
+        words = [self.terms.of(t) for t in texts]
         halves = np.array([max(1, -(-len(w) // half)) for w in words])
         starts = np.cumsum(halves) - halves
-        known = self.terms.get
-        term = np.array([known(w, 0) for own in words for w in own], np.int64)
         place = np.concatenate([np.arange(len(w)) // half + s for w, s in zip(words, starts)])
-        place, term = place[term > 0], term[term > 0]
+        term = np.concatenate(words)
+        size = len(self.postings)
+        place, term = np.divmod(np.unique((place * size + term)[term > 0]), size)
         # Upper bounds of all blocks for all halves at once: where none reaches the threshold, no search begins.
         copies = self.offsets[term + 1] - self.offsets[term]
         row = np.repeat(np.arange(len(term)), copies)
-        entry = self.offsets[term][row] + np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+        entry = np.arange(len(row)) + np.repeat(self.offsets[term] - np.cumsum(copies) + copies, copies)
         bounds = np.bincount(place[row] * self.blocks + self.block_of[entry], self.bound_of[entry], halves.sum() * self.blocks).reshape(-1, self.blocks)
-        following = np.vstack([bounds[1:], np.zeros((1, self.blocks))])
-        following[starts + halves - 1] = 0
-        hopeful = np.flatnonzero((bounds + following).max(axis=1) >= least)
+        bounds[:-1] += np.where(np.isin(np.arange(1, len(bounds)), starts)[:, None], 0, bounds[1:])
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for spot in hopeful.tolist():
+        for spot in np.flatnonzero(bounds.max(axis=1) >= least).tolist():
             text = int(np.searchsorted(starts, spot, "right")) - 1
             at = (spot - int(starts[text])) * half
-            passage = words[text][at : at + 2 * half]
-            for number, score in self.search({known(w, 0) for w in passage} - {0}, least):
+            passage = words[text][at : at + 2 * half].tolist()
+            for number, score in self.search(set(passage), np.flatnonzero(bounds[spot] >= least).tolist(), least):
                 item, question, answer = self.items[number]
                 shared = overlap(question, passage), overlap(answer, passage)
                 if min(shared) >= min_overlap:

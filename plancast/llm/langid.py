@@ -19,14 +19,14 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 BYTE_DIMS = 8
 #: Labelled texts that the network learns from, at most.
-SAMPLE_DOCS = 6_000
-EPOCHS = 12
+SAMPLE_DOCS = 4_000
+EPOCHS = 5
 UNKNOWN = "und"
 
 
 def _unfold(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Neighbouring byte vectors side by side: (windows, positions, width * dims)."""
-    spots = vectors.shape[1] - width + 1
+    """Neighbouring byte vectors side by side, where the widest filter fits: (windows, spots, width * dims)."""
+    spots = vectors.shape[1] - max(WIDTHS) + 1
     return np.concatenate([vectors[:, i : i + spots] for i in range(width)], axis=2)
 
 
@@ -82,12 +82,20 @@ class ByteConvNet:
                     p[k] -= 0.01 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
-        """Probabilities per window and language."""
-        p, out = self.params, []
+        """Probabilities per window and language.
+
+        A filter's response is a sum over the bytes it covers, so the summands are looked up by byte.
+        Filters are ordered by width: the j-th byte concerns only those wider than j.
+        """
+        p, spots, out = self.params, WINDOW - max(WIDTHS) + 1, []
+        wide = [[k for k in WIDTHS if k > j] for j in range(max(WIDTHS))]
+        tables = [np.concatenate([p["bytes"] @ p[f"w{k}"][j * BYTE_DIMS : (j + 1) * BYTE_DIMS] for k in ks], axis=1) for j, ks in enumerate(wide)]
         for at in range(0, len(windows), 64):
-            vectors = p["bytes"][windows[at : at + 64]]
-            pooled = np.concatenate([(_unfold(vectors, k) @ p[f"w{k}"]).max(axis=1) for k in WIDTHS], axis=1) + p["bias"]
-            out.append(_softmax(np.maximum(pooled, 0) @ p["out"] + p["base"]))
+            text = windows[at : at + 64]
+            sums = tables[0].take(text[:, :spots], axis=0)
+            for j, table in enumerate(tables[1:], 1):
+                sums[:, :, -table.shape[1] :] += table.take(text[:, j : j + spots], axis=0)
+            out.append(_softmax(np.maximum(sums.max(axis=1) + p["bias"], 0) @ p["out"] + p["base"]))
         return np.concatenate(out)
 
 
