@@ -192,7 +192,9 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     """Byte spans covered by strings that also begin earlier; rows have ``doc_id``, ``text_key`` and ``text``, spans may overlap."""
     spark = rows.sparkSession
     repeated = spark.sparkContext.broadcast(bloom.build(rows.mapInArrow(_count_grams, bloom.PACKED), least=2))
-    stretches = materialize(rows.mapInArrow(_stretches(repeated), STRETCH))
+    # Found twice, once to keep the places and once for the contents: cheaper than storing the contents of all copies.
+    keyed = rows.mapInArrow(_stretches(repeated), STRETCH).withColumn("content_key", F.xxhash64("content"))
+    places = materialize(keyed.drop("content", "gram"))
     place = F.struct("doc_id", "text_key", "start")
 
     def firsts(of: DataFrame) -> DataFrame:
@@ -203,7 +205,6 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         again = of.join(first.select("content_key", "first"), "content_key").where(place > F.col("first"))
         return again.select("doc_id", "text_key", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
 
-    keyed = stretches.withColumn("content_key", F.xxhash64("content"))
     first = materialize(firsts(keyed))
     hot = materialize(first.groupBy("gram").count().where(F.col("count") > HOT_STRETCHES).select("gram"))
     at = F.explode(F.sequence(F.lit(0).cast("long"), F.col("strings") - 1))
@@ -214,24 +215,31 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("gram"), F.lit(total // PART_BYTES + 1))
     merged = first.join(hot, "gram", "left_anti").select("first.*", "strings", "gram", "content")
     merged = merged.groupBy(part.alias("part")).applyInArrow(_merge_part, SPAN)
-    return merged.unionByName(later(keyed, first)).unionByName(later(single, firsts(single)))
+    return merged.unionByName(later(places, first)).unionByName(later(single, firsts(single)))
+
+
+def _joined_spans(batches):
+    """Overlapping and touching spans of a text made one."""
+    for batch in batches:
+        out = []
+        for spans in batch.column("spans").to_pylist():
+            removed: list[dict] = []
+            for span in spans:
+                if removed and span["begin"] <= removed[-1]["stop"]:
+                    removed[-1]["stop"] = max(removed[-1]["stop"], span["stop"])
+                else:
+                    removed.append(span)
+            out.append(removed)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, batch.schema.field("spans").type)], ["doc_id", "text_key", "spans"])
 
 
 def _cut(batches):
     for part, texts in _texts(batches):
         out = []
         for text, spans in zip(texts, part.column("spans").to_pylist()):
-            kept, at, removed = [], 0, []
-            for span in spans or ():
-                if removed and span["begin"] <= removed[-1][1]:
-                    removed[-1][1] = max(removed[-1][1], span["stop"])
-                else:
-                    removed.append([span["begin"], span["stop"]])
-            for begin, stop in removed:
-                kept.append(text[at:begin])
-                at = stop
-            kept.append(text[at:])
-            out.append((len(text), sum(b - a for a, b in removed), len(removed), b"".join(kept)))
+            edges = [0, *(x for s in spans or () for x in (s["begin"], s["stop"])), len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((len(text), len(text) - len(kept), len(spans or ()), kept))
         columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -253,7 +261,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = repeated_spans(rows.join(sent_if_small(copies), ["doc_id", "text_key"], "left_anti"))
     whole = copies.where(F.col("stop") >= LENGTH).select("doc_id", "text_key", F.lit(0).cast("long").alias("begin"), "stop")
     by_text = spans.unionByName(whole).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("spans"))
-    return rows.join(by_text, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    by_text = materialize(by_text.mapInArrow(_joined_spans, "doc_id long, text_key long, spans array<struct<begin:long,stop:long>>"))
+    return rows.join(sent_if_small(by_text), ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
