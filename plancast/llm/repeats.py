@@ -20,7 +20,7 @@ from plancast.session import materialize
 
 LENGTH, GRAM, BLOCK = 100, 24, 20
 #: Bytes of one shard whose suffixes are sorted together, and of the shards that one task merges.
-SHARD_BYTES, PART_BYTES = 1 << 20, 4 << 20
+SHARD_BYTES, PART_BYTES = 1 << 19, 1 << 21
 #: Different stretches with one least gram above which they are dealt out string by string.
 HOT_STRETCHES = 20_000
 
