@@ -17,7 +17,7 @@ BITS_PER_ENTRY = 10
 #: Count ratio between two levels.
 BASE = 1.5
 #: Greatest size of a filter.  With more entries it gets fuller and errs more often, but leaves out none.
-MAX_BYTES = 256 << 20
+MAX_BYTES = 160 << 20
 PACKED = "segment int, keys binary, counts binary"
 
 
@@ -39,33 +39,42 @@ def packed(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["segment", "keys", "counts"])
 
 
-def _places(low: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
-    """Bit of each key for one level and probe, in segments of so many ``bits``."""
+def _hashes(low: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two 32-bit hashes of each key for a level, from which all its probes follow."""
     x = (low.astype(np.uint64) + np.uint64(level << 32)) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(32)
-    return ((x & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * (x >> np.uint64(32) | np.uint64(1))) % bits
+    return x & np.uint64(0xFFFFFFFF), x >> np.uint64(32) | np.uint64(1)
+
+
+def _place(first: np.ndarray, step: np.ndarray, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """Bit of a probe in segments of so many ``bits``, by scaling a 32-bit hash."""
+    return ((first + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * bits) >> np.uint64(32)
 
 
 class CountFilter:
     """Bits of all segments in one array."""
 
-    def __init__(self, segments: dict[int, bytes]):
-        sizes = np.array([len(segments.get(s, b"\0")) for s in range(SEGMENTS)])
-        self.begin = (np.cumsum(sizes) - sizes).astype(np.uint64) * np.uint64(8)
-        self.bits = sizes.astype(np.uint64) * np.uint64(8)
-        self.content = np.frombuffer(b"".join(segments.get(s, b"\0") for s in range(SEGMENTS)), np.uint8)
+    def __init__(self, segments):
+        """``segments`` yields numbers and contents; segments that it lacks stay empty."""
+        content = bytearray(1)
+        self.begin, self.bits = np.zeros(SEGMENTS, np.uint64), np.full(SEGMENTS, 8, np.uint64)
+        for segment, bits in segments:
+            self.begin[segment], self.bits[segment] = len(content) * 8, len(bits) * 8
+            content += bits
+        self.content = np.frombuffer(content, np.uint8)
 
     def levels(self, keys: np.ndarray, most: int = 79) -> np.ndarray:
         """Level of each 64-bit key, 0 for keys that were not entered; rarely too high, never too low."""
         out = np.zeros(len(keys), np.int64)
         segment, low = (keys >> np.uint64(56)).astype(np.int64), (keys >> np.uint64(24)).astype(np.uint32)
-        alive = np.arange(len(keys))
+        alive, begin, bits = np.arange(len(keys)), self.begin[segment], self.bits[segment]
         for level in range(1, most + 1):
+            first, step = _hashes(low, level)
             for probe in range(PROBES):
-                own = segment[alive]
-                at = self.begin[own] + _places(low[alive], level, probe, self.bits[own])
-                alive = alive[self.content[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0]
+                at = begin + _place(first, step, probe, bits)
+                hit = self.content[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+                alive, begin, bits, low, first, step = (x[hit] for x in (alive, begin, bits, low, first, step))
             if not len(alive):
                 break
             out[alive] = level
@@ -84,10 +93,10 @@ def build(rows: DataFrame, least: int = 1, max_bytes: int = MAX_BYTES) -> CountF
         size = min(max_bytes // SEGMENTS, int(level.sum()) * BITS_PER_ENTRY // 8 + 1)
         flags = np.zeros(size * 8, bool)
         for j in range(1, int(level.max(initial=0)) + 1):
-            own = keys[level >= j]
+            first, step = _hashes(keys[level >= j], j)
             for probe in range(PROBES):
-                flags[_places(own, j, probe, np.full(1, size * 8, np.uint64))] = True
+                flags[_place(first, step, probe, np.uint64(size * 8))] = True
         return pa.table({"segment": pa.array([group.column("segment")[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
     found = rows.groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    return CountFilter({r.segment: bytes(r.bits) for r in found.toLocalIterator()})
+    return CountFilter((r.segment, r.bits) for r in found.toLocalIterator())

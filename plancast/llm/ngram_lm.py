@@ -2,8 +2,9 @@
 
 Counts of words and word pairs are summed over the training documents and entered into a filter that every
 executor gets.  A token's probability is smoothed from the counts that repeated membership probes give back:
-the pair's share among its first word's followers, backed by the word's own share.  Beside it stands a
-baseline from exact word counts: the common words' are sent along, those of the rare ones are joined.
+the pair's share among its first word's followers, backed by the word's own share; the counts of the commonest
+words are sent along exactly.  Beside it stands a
+baseline from exact word counts, where those of the rarer words are joined.
 """
 
 from __future__ import annotations
@@ -124,17 +125,18 @@ def score_texts(
     def run(batches):
         words = Words()
         seen, word, times = sent.value
-        for batch in _slices(batches, 500):
+        for batch in _slices(batches, 1_000):
             tokens, starts = _tokens(words, batch.column(2).to_pylist())
             unique, place = np.unique(tokens, return_inverse=True)
-            count = bloom.MEAN_COUNT[seen.levels(unique)]
+            at = np.minimum(np.searchsorted(word, unique.view(np.int64)), max(len(word) - 1, 0))
+            exact = np.where(word[at] == unique.view(np.int64), times[at], 0) if len(word) else np.zeros(len(unique), np.int64)
+            count = exact.astype(float)
+            count[exact == 0] = bloom.MEAN_COUNT[seen.levels(unique[exact == 0])]
             own = (count[place] + 1) / space
             before = np.roll(count[place], 1)
             before[starts] = bloom.MEAN_COUNT[seen.levels(np.full(1, START))][0]
             pair = np.minimum(bloom.MEAN_COUNT[seen.levels(_pairs(tokens, starts))], before)
             score = np.log10((pair + smoothing * own) / (before + smoothing))
-            at = np.minimum(np.searchsorted(word, unique.view(np.int64)), max(len(word) - 1, 0))
-            exact = np.where(word[at] == unique.view(np.int64), times[at], 0) if len(word) else np.zeros(len(unique), np.int64)
             exact = exact[place]
             ends = np.append(starts[1:], len(tokens))
             rare = np.flatnonzero(exact == 0)
