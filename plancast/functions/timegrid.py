@@ -18,6 +18,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_MICROS = {"hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
+
+
+def _wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a wall-clock time, every day having 24 hours."""
+    ts = _col(ts)
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long") + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 @dataclass(frozen=True)
 class Freq:
     """A step of ``n`` units of ``unit`` (month, day, hour, minute or second).
@@ -55,7 +65,8 @@ class Freq:
         elif self.is_daily:
             d = F.datediff(_col(end), _col(start))
         else:
-            d = F.timestamp_diff(self.unit.upper(), _col(start), _col(end))
+            # From the clock's own fields: the built-in difference would pass through the session time zone.
+            d = F.floor((_wall_micros(end) - _wall_micros(start)) / F.lit(_MICROS[self.unit.lower()]))
         if self.n == 1:
             return d.cast("long")
         return F.floor(d / F.lit(self.n)).cast("long")
@@ -83,7 +94,7 @@ FIVE_MINUTES = Freq("minute", 5)
 
 def ntz_to_instant(ts: Column | str) -> Column:
     """A TIMESTAMP_NTZ wall-clock read as a UTC instant (TIMESTAMP), independent of the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+    return F.timestamp_micros(_wall_micros(ts))
 
 
 def instant_to_ntz(ts: Column | str) -> Column:

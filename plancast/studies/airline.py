@@ -25,7 +25,7 @@ def parse_bookings(bookings: DataFrame) -> DataFrame:
     times NULL for empty, malformed or impossible text."""
     text = F.col("book_date")
     ok_shape = F.coalesce(text.rlike(BOOK_DATE_SHAPE), F.lit(False))
-    ts = F.when(ok_shape, F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    ts = F.when(ok_shape, F.substring(text, 1, 19).try_cast("timestamp_ntz"))
     return bookings.select("book_ref", "book_date", ts.alias("book_ts"), "total_amount").select(
         "book_ref", "book_date", "book_ts", F.to_date("book_ts").alias("book_day"),
         F.col("book_ts").isNotNull().alias("parsed"), "total_amount",
@@ -150,10 +150,14 @@ def route_growth_priority(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_route_run(spark: SparkSession, root: str, context: int = 56) -> DataFrame:
-    """Top-route series → decile forecast (weekly season) → fares, fleet and crew per route and day."""
+    """Top-route series → decile forecast (weekly season) → fares, fleet and crew per route and day, with the route's growth."""
     s = _series(spark, root)
     ctx = latest_context(s, KEYS, "ts", context)
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, 7).withColumn("date", F.date_add("anchor", F.col("step")))
     mean7 = ctx.where(F.col("step") > -7).groupBy(*KEYS).agg(F.avg("y").alias("mean7"))
     plan = capacity.fleet_and_crew(capacity.fare_signal(fc.join(mean7, on=KEYS), "mean7"))
-    return plan.select("route", "date", "point", "q10", "q90", "demand_index", "action", "fare_multiplier", "aircraft", "crew_pairs", "crew_members")
+    plan = plan.join(growth_priority(s, fc).select("route", "growth", "priority"), on=KEYS)
+    return plan.select(
+        "route", "date", "point", "q10", "q90", "demand_index", "action", "fare_multiplier", "aircraft", "crew_pairs", "crew_members",
+        "growth", "priority",
+    )

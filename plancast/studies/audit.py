@@ -41,11 +41,19 @@ def run_and_audit(
     floors: dict[str, int] | None = None,
     out_root: str | None = None,
 ) -> DataFrame:
-    """Run each job in turn, write its output table, then audit every output."""
-    base = out_root or shared_dir(spark, "runs", run_key(root))
+    """Run each job in turn, write its output table, then audit every output.
+
+    A job that writes its own tables returns their ``table_name`` and ``path``; these
+    are audited where they lie, with floors named ``<job>.<table_name>``.
+    """
+    base = out_root or shared_dir(spark, "batches", run_key(root))
     exp = []
     for name, fn in runs.items():
-        path = posixpath.join(base, name)
-        fn(spark, root).write.mode("overwrite").parquet(path)
-        exp.append((name, path, (floors or {}).get(name, 1)))
+        out = fn(spark, root)
+        if {"table_name", "path"} <= set(out.columns):
+            written = [(f"{name}.{r.table_name}", r.path) for r in out.select("table_name", "path").collect()]
+        else:
+            written = [(name, posixpath.join(base, name))]
+            out.write.mode("overwrite").parquet(written[0][1])
+        exp += [(table, path, (floors or {}).get(table, 1)) for table, path in written]
     return audit_tables(spark, exp)

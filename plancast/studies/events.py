@@ -17,6 +17,7 @@ from plancast.functions.timegrid import HOURLY
 from plancast.operators import baselines, evaluation, forecaster
 from plancast.operators.resample import asof_values, event_rate, resample_filled
 from plancast.operators.stats import kpi_table
+from plancast.operators.joins import join_on_keys
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans import capacity
 from plancast.session import materialize
@@ -47,7 +48,7 @@ def weekly_profile_forecast(series: DataFrame, keys: Sequence[str], horizon: int
     ctx = materialize(latest_context(series, keys, "ts", WEEK))
     band = baselines.seasonal_band(ctx, keys, horizon, DAY, 7)
     recent = ctx.groupBy(*keys).agg(F.max("y").alias("recent_peak"), F.avg("y").alias("recent_mean"), F.max("anchor").alias("anchor"))
-    fc = band.join(recent, on=[*keys, "anchor"])
+    fc = join_on_keys(band, recent, [*keys, "anchor"])
     return fc.select(
         *keys,
         HOURLY.add(F.col("anchor"), F.col("step")).alias("ts"),
@@ -100,7 +101,7 @@ def web_autoscale_run(spark: SparkSession, root: str, server_capacity: float = 6
     ctx = materialize(latest_context(counts, ["event_type"], "ts", context))
     fc = forecaster.quantile_forecast(ctx, ["event_type"], HORIZON, DAY)
     peak = ctx.where(F.col("step") > -WEEK).groupBy("event_type").agg(F.max("y").alias("recent_peak"))
-    fc = fc.join(peak, on="event_type").withColumn("ts", HOURLY.add(F.col("anchor"), F.col("step")))
+    fc = join_on_keys(fc, peak, ["event_type"]).withColumn("ts", HOURLY.add(F.col("anchor"), F.col("step")))
     plan = capacity.web_autoscale(fc, "recent_peak", capacity=server_capacity)
     return plan.select(
         "event_type", "ts", "step", "point", "q10", "q90", "servers", "baseline_servers", "action", "utilization", "latency_ms", "risk"

@@ -38,8 +38,7 @@ SERVICE_Z = [(0.90, 1.28), (0.95, 1.64), (0.975, 1.96), (0.99, 2.33)]
 def clean_daily_sales(raw: DataFrame) -> DataFrame:
     """One row per (store, item, date) present: summed cleaned quantity over distinct
     line ids (NULL, NaN and negatives as 0) and OR of the strict promotion flag."""
-    lines = raw.dropDuplicates(["id"]).repartition(*KEYS)
-    return lines.groupBy(*KEYS, "date").agg(
+    return raw.dropDuplicates(["id"]).groupBy(*KEYS, "date").agg(
         F.sum(clean_quantity("unit_sales")).alias("unit_sales"),
         F.bool_or(truthy("onpromotion")).alias("onpromotion"),
     )

@@ -119,10 +119,11 @@ def sensor_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_maintenance_run(spark: SparkSession, root: str, context: int = 1024) -> DataFrame:
     """Minute series → decile forecast of oil temperature (C = 1024, H = 360, hourly
-    season) → persistent alerts → maintenance windows per machine."""
+    season) → persistent alerts → maintenance windows and risk score per machine."""
     readings = read_table(spark, root, "sensor_readings")
     fill = materialize(minute_fill(minute_means(readings)))
     ctx = latest_context(fill.select(*KEYS, F.col("minute").alias("ts"), F.col("oil_temperature").alias("y")), KEYS, "ts", context)
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, 60).withColumn("ts", MINUTELY.add(F.col("anchor"), F.col("step")))
-    alerts = persistent_alerts(fc, _thresholds(fill), KEYS)
-    return maintenance_windows(alerts, readings, KEYS)
+    alerts = materialize(persistent_alerts(fc, _thresholds(fill), KEYS))
+    risk = risk_score(alerts, KEYS).select(*KEYS, "risk", "critical_minutes")
+    return maintenance_windows(alerts, readings, KEYS).join(risk, on=KEYS, how="left")

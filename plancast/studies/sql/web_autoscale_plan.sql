@@ -18,7 +18,7 @@ s AS (
   SELECT fc.event_type, fc.anchor + fc.step * INTERVAL 1 HOUR AS ts, fc.point, fc.q90,
          CAST(greatest(ceil(fc.q90 / (6000 * 0.65)), 1) AS INTEGER) AS servers,
          CAST(greatest(ceil(p.peak / (6000 * 0.65)), 1) AS INTEGER) AS baseline_servers
-  FROM fc JOIN peak p ON fc.event_type = p.event_type
+  FROM fc JOIN peak p ON fc.event_type IS NOT DISTINCT FROM p.event_type
 )
 SELECT event_type, ts, point, q90, servers, baseline_servers,
        CASE WHEN servers > baseline_servers THEN 'scale_up' WHEN servers < baseline_servers THEN 'scale_down' ELSE 'hold' END AS action,
