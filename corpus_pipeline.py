@@ -12,7 +12,7 @@ from plancast.llm.corpus import held_out, read_documents, without_ids
 from plancast.session import shared_dir
 
 #: Least mean probability of a document's language.
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
