@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.llm.corpus import SPACES, read_documents
+from plancast.llm.corpus import SPACES, read_documents, sent_if_small
 from plancast.session import materialize
 
 WINDOW_WORDS = 5
@@ -106,11 +106,11 @@ def outlier_distances(rows: DataFrame, steps: int = STEPS, min_group: int = MIN_
     middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5, 1000).alias(f"m{i}") for i, n in enumerate(names)))
     # The first core lies around the medians; each later one around the means of the core before it.
     start = [F.lit(1.0 if i == j else 0.0).alias(f"l{i}{j}") for i in range(len(names)) for j in range(i + 1)]
-    spread = materialize(middle.where(F.col("n") >= min_group).select("group", *(f"m{i}" for i in range(len(names))), *start))
+    spread = sent_if_small(materialize(middle.where(F.col("n") >= min_group).select("group", *(f"m{i}" for i in range(len(names))), *start)))
     for _ in range(steps):
         near = _distance(rows, spread).where("d2 IS NOT NULL")
-        edge = near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))
-        spread = materialize(_spread(near.join(F.broadcast(edge), "group").where("d2 <= edge")))
+        edge = sent_if_small(materialize(near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))))
+        spread = sent_if_small(materialize(_spread(near.join(edge, "group").where("d2 <= edge"))))
     return _distance(rows, spread)
 
 
