@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.session import materialize
+from plancast.session import materialize, shared_dir
 
 #: White space that separates words: space and the ASCII controls from tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -54,6 +55,13 @@ class Terms:
         return found[found >= 0]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Writes rows to the shared folder and reads them back: for texts and long tables, which a checkpoint keeps uncompressed."""
+    path = shared_dir(rows.sparkSession, "rows", uuid.uuid4().hex)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
     """UTF-8 bytes of all texts, by which jobs choose how many parts they work in."""
     return docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.llm import bloom
-from plancast.llm.corpus import read_documents, sent_if_small
+from plancast.llm.corpus import read_documents, sent_if_small, stored
 from plancast.session import materialize
 
 LENGTH, GRAM, BLOCK = 100, 24, 20
@@ -194,7 +194,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     repeated = spark.sparkContext.broadcast(bloom.build(rows.mapInArrow(_count_grams, bloom.PACKED), least=2))
     # Found twice, once to keep the places and once for the contents: cheaper than storing the contents of all copies.
     keyed = rows.mapInArrow(_stretches(repeated), STRETCH).withColumn("content_key", F.xxhash64("content"))
-    places = materialize(keyed.drop("content", "gram"))
+    places = stored(keyed.drop("content", "gram"))
     place = F.struct("doc_id", "text_key", "start")
 
     def firsts(of: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         again = of.join(first.select("content_key", "first"), "content_key").where(place > F.col("first"))
         return again.select("doc_id", "text_key", F.col("start").alias("begin"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
 
-    first = materialize(firsts(keyed))
+    first = stored(firsts(keyed))
     hot = materialize(first.groupBy("gram").count().where(F.col("count") > HOT_STRETCHES).select("gram"))
     at = F.explode(F.sequence(F.lit(0).cast("long"), F.col("strings") - 1))
     single = first.join(hot, "gram", "left_semi").select("first.*", "content", at.alias("at"))
