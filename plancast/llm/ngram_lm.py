@@ -9,8 +9,6 @@ baseline from exact word counts, where those of the rarer words are joined.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -86,14 +84,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """Exact counts ``n`` by hash of the ``word``, ends included."""
 
     def run(batches):
-        words, sums = Words(), Counter()
-        for batch in _slices(batches):
+        words = Words()
+        for batch in _slices(batches, 5_000):
             unique, counts = np.unique(_tokens(words, batch.column(0).to_pylist())[0], return_counts=True)
-            sums.update(dict(zip(unique.view(np.int64).tolist(), counts.tolist())))
-            if len(sums) > MEMORY_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array(sums.values(), pa.int64())], ["word", "n"])
-                sums = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array(sums.values(), pa.int64())], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(unique.view(np.int64)), pa.array(counts, pa.int64())], ["word", "n"])
 
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -135,7 +129,8 @@ def score_texts(
             own = (count[place] + 1) / space
             before = np.roll(count[place], 1)
             before[starts] = bloom.MEAN_COUNT[seen.levels(np.full(1, START))][0]
-            pair = np.minimum(bloom.MEAN_COUNT[seen.levels(_pairs(tokens, starts))], before)
+            pairs, met = np.unique(_pairs(tokens, starts), return_inverse=True)  # common pairs need most probes
+            pair = np.minimum(bloom.MEAN_COUNT[seen.levels(pairs)][met], before)
             score = np.log10((pair + smoothing * own) / (before + smoothing))
             exact = exact[place]
             ends = np.append(starts[1:], len(tokens))
