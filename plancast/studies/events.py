@@ -175,19 +175,25 @@ def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEE
 
 
 # ---------------------------------------------------------------- electricity load
-def load_backtest(load: DataFrame, context: int = WEEK, horizon: int = HORIZON, offsets=(336, 168)) -> DataFrame:
-    """Naive and seasonal-naive (m = 24) forecasts with actuals on each valid anchor."""
-    load = materialize(load)
+def load_backtest(load: DataFrame, context: int = WEEK, horizon: int = HORIZON, offsets=(336, 168), deciles: bool = False) -> DataFrame:
+    """Naive and seasonal-naive (m = 24) forecasts with actuals on each valid anchor.
+
+    ``deciles`` adds the decile forecaster's point forecasts as the model ``forecaster``.
+    """
     ext = series_extent(load, [], "ts")
     anchors = anchors_by_offset(ext, [], offsets, context, horizon, HOURLY).where("valid")
     windows = materialize(split_windows(load, anchors, [], "ts", "y", context, horizon, HOURLY))
     nv = baselines.naive(windows, [], horizon).withColumn("model", F.lit("naive"))
     sn = baselines.seasonal_naive(windows, [], horizon, DAY).withColumn("model", F.lit("seasonal_naive"))
-    return evaluation.attach_actuals(nv.unionByName(sn), windows, [])
+    models = nv.unionByName(sn)
+    if deciles:
+        own = forecaster.quantile_forecast(windows, [], horizon, DAY).withColumn("model", F.lit("forecaster"))
+        models = models.unionByName(own.select(models.columns))
+    return evaluation.attach_actuals(models, windows, [])
 
 
 def imbalance_cost(spark: SparkSession, root: str) -> DataFrame:
-    scored = load_backtest(hourly_load(read_table(spark, root, "events")))
+    scored = load_backtest(materialize(hourly_load(read_table(spark, root, "events"))))
     return evaluation.imbalance_cost(scored).select("model", "over", "under", "cost", "saving")
 
 
@@ -197,9 +203,17 @@ def reserve_schedule(spark: SparkSession, root: str, floor: float = 250.0) -> Da
 
 
 def electricity_reserve_run(spark: SparkSession, root: str, context: int = 2 * WEEK) -> DataFrame:
-    """Load → decile forecast → reserve schedule, plus backtest imbalance cost of
-    the forecaster against both baselines (attached as columns per model)."""
-    load = hourly_load(read_table(spark, root, "events"))
-    ctx = latest_context(load, [], "ts", context)
+    """Load → decile forecast → reserve schedule, with backtested imbalance costs.
+
+    Every hour carries the cost of the forecaster and of both baselines over the same past
+    weeks (``forecaster_cost``, ``naive_cost``, ``seasonal_naive_cost``); they are null where
+    the history is too short for a backtest.
+    """
+    load = materialize(hourly_load(read_table(spark, root, "events")))
+    ctx = materialize(latest_context(load, [], "ts", context))
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY).withColumn("ts", HOURLY.add(F.col("anchor"), F.col("step")))
-    return capacity.reserve_schedule(fc).select("ts", "step", "point", "q10", "q90", "reserve", "commitment")
+    plan = capacity.reserve_schedule(fc).select("ts", "step", "point", "q10", "q90", "reserve", "commitment")
+    cost = evaluation.imbalance_cost(load_backtest(load, context, deciles=True))
+    models = ("forecaster", "naive", "seasonal_naive")
+    per_model = cost.agg(*[F.max(F.when(F.col("model") == m, F.col("cost"))).alias(f"{m}_cost") for m in models])
+    return with_constants(plan, materialize(per_model))

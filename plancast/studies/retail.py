@@ -86,7 +86,7 @@ def cap_series(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Every grid row of the first ``n`` series in key order (a top-n, then a broadcast semi join of n keys)."""
     grid = retail_daily_grid(spark, root)
     keep = grid.select(*KEYS).distinct().orderBy(*KEYS).limit(n)
-    return grid.join(F.broadcast(keep), on=KEYS, how="left_semi")
+    return grid.join(keep, on=KEYS, how="left_semi")
 
 
 def sales_requested_history(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +259,7 @@ def inventory_policy_from(fc: DataFrame, stats: DataFrame, items: DataFrame, sto
         "order_qty", F.greatest(F.col("reorder_point") - F.col("on_hand"), F.lit(0.0))
     )
     s = s.join(items.select("item_nbr", "family", "perishable"), on="item_nbr", how="left")
-    s = s.join(F.broadcast(stores.select("store_nbr", "cluster")), on="store_nbr", how="left")
+    s = s.join(stores.select("store_nbr", "cluster"), on="store_nbr", how="left")
     cluster = F.coalesce(F.col("cluster"), F.lit(-1))
     return s.select(
         *KEYS,
@@ -430,7 +430,7 @@ def _checkpointed_windows(spark: SparkSession, root: str, horizon: int) -> DataF
     fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
     stores = read_table(spark, root, "store_master").select("store_nbr", "cluster")
     w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
-    w = w.join(F.broadcast(stores), on="store_nbr", how="left")
+    w = w.join(stores, on="store_nbr", how="left")
     return materialize(w)
 
 

@@ -42,6 +42,22 @@ def test_reserve_run_applies_the_floor(spark, small_root):
         assert r.commitment == pytest.approx(r.point + r.reserve)
 
 
+def test_reserve_run_tells_what_wrong_forecasts_would_have_cost(spark, small_root):
+    rows = events.electricity_reserve_run(spark, small_root).collect()
+    load = [r.y for r in events.hourly_load(events.read_table(spark, small_root, "events")).orderBy("ts").collect()]
+    naive = seasonal = 0.0
+    for offset in (336, 168):
+        anchor = len(load) - 1 - offset
+        for step in range(1, 169):
+            actual = load[anchor + step]
+            for_naive, for_seasonal = load[anchor] - actual, load[anchor - 23 + (step - 1) % 24] - actual
+            naive += 35 * for_naive if for_naive > 0 else -180 * for_naive
+            seasonal += 35 * for_seasonal if for_seasonal > 0 else -180 * for_seasonal
+    for r in rows:
+        assert (r.naive_cost, r.seasonal_naive_cost) == (pytest.approx(naive), pytest.approx(seasonal))
+        assert r.forecaster_cost > 0
+
+
 @pytest.mark.parametrize("job", [events.payments_capacity_run, warehouse.warehouse_operations_run])
 def test_kpi_runs_give_one_finite_value_per_metric(spark, small_root, job):
     rows = job(spark, small_root).collect()
