@@ -12,9 +12,12 @@ import heapq
 import json
 import os
 import re
+import sys
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -98,7 +101,8 @@ def pieces_of(text: str) -> list[bytes]:
     """Normalised pieces of a text or word, within which tokens are merged."""
     if not text.isascii():
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final form of sigma
-    return [p.encode() for p in PIECES.findall(text.lower())]
+    text = text.lower()
+    return [text.encode()] if text.isalpha() else [p.encode() for p in PIECES.findall(text)]
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
@@ -181,6 +185,14 @@ class Lexicon:
         return out
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    cells = array("I", ids)
+    if sys.byteorder == "big":
+        cells.byteswap()
+    return cells.tobytes()
+
+
 class Encoder:
     """Encodes texts word by word and remembers the words it has met."""
 
@@ -195,8 +207,8 @@ class Encoder:
         ids = {p: found or self.vocabulary.merge(p) for p, found in zip(every, self.lexicon.find(every))}
         name = self.vocabulary.tokens
         for word, own in zip(words, pieces):
-            tokens = [i for p in own for i in ids[p]]
-            self.memory[word] = np.array(tokens, "<u4").tobytes(), " ".join([name[i] for i in tokens])
+            tokens = ids[own[0]] if len(own) == 1 else [i for p in own for i in ids[p]]
+            self.memory[word] = packed(tokens), " ".join([name[i] for i in tokens])
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Per text: its token ids as little-endian unsigned 32-bit integers, and the decoded text."""
@@ -217,8 +229,8 @@ class Encoder:
         if len(self.memory) > MEMORY_WORDS:
             self.memory = {}
         special = self.vocabulary.special
-        self.memory |= {t: (np.array([i], "<u4").tobytes(), t) for t, i in special.items()}
-        self._learn([w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.memory])
+        self.memory |= {t: (packed([i]), t) for t, i in special.items()}
+        self._learn(list(set(chain.from_iterable(split)).difference(self.memory)))
         out = []
         for words in split:
             found = [self.memory[w] for w in words]
@@ -226,6 +238,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _open_encoder(lexicon_name: str, vocabulary_text: str) -> Encoder:
+    """One encoder per Python process, so that later tasks know the words of earlier ones."""
+    return Encoder(Vocabulary(vocabulary_text), Lexicon(np.memmap(SparkFiles.get(lexicon_name), np.int64, "r")))
+
+
 def _frequent_pieces(texts: DataFrame, size: int) -> list[bytes]:
     def run(batches):
         for batch in batches:
@@ -281,7 +299,7 @@ def encode_decode(
     shared = spark.sparkContext.broadcast(told)
 
     def run(batches):
-        encoder = Encoder(Vocabulary(shared.value), Lexicon(np.memmap(SparkFiles.get(name), np.int64, "r")))
+        encoder = _open_encoder(name, shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # a few texts at a time bound the memory
                 part = batch.slice(at, 500)
