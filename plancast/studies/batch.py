@@ -21,7 +21,7 @@ STUDY_RUNS = {
 }
 
 # Minimum output rows per study: one per step of the planning horizon where it is fixed.
-ROW_FLOORS = {"cloud": 288, "electricity": 168, "web": 168, "payments": 11, "warehouse": 7}
+ROW_FLOORS = {"cloud": 288, "electricity": 168, "web": 168, "payments.plan": 168, "warehouse.plan": 30}
 
 
 def study_batch_run(spark: SparkSession, root: str) -> DataFrame:

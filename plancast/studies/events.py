@@ -11,17 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plancast.operators.joins import with_constants
-
 from plancast.functions.timegrid import HOURLY
 from plancast.operators import baselines, evaluation, forecaster
+from plancast.operators.joins import join_on_keys, with_constants
 from plancast.operators.resample import asof_values, event_rate, resample_filled
 from plancast.operators.stats import kpi_table
-from plancast.operators.joins import join_on_keys
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans import capacity
-from plancast.session import materialize
+from plancast.session import materialize, shared_dir
+from plancast.sources.files import write_tables
 from plancast.sources.tables import read_table
+from plancast.studies.audit import run_key
 
 HORIZON = 168
 DAY = 24
@@ -165,13 +165,20 @@ def payment_kpis() -> list:
 
 
 def payments_capacity_run(spark: SparkSession, root: str, context: int = 2 * WEEK) -> DataFrame:
-    """Hourly transactions → decile forecast → nodes and analysts → KPI rows."""
-    rate = payments_rate(read_table(spark, root, "events")).select(F.col("hour").alias("ts"), F.col("transactions").cast("double").alias("y"))
-    ctx = materialize(latest_context(rate, [], "ts", context))
-    fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY)
+    """Hourly transactions and flagged rate → decile forecast → node and analyst plan → KPI table.
+
+    Writes the tables ``rate`` (a row per past hour), ``plan`` (a row per hour of next week) and
+    ``kpis``; returns ``(table_name, path, rows)``.
+    """
+    rate = materialize(payments_rate(read_table(spark, root, "events")).select("hour", "transactions", "flagged", "rate"))
+    volume = rate.select(F.col("hour").alias("ts"), F.col("transactions").cast("double").alias("y"))
+    ctx = materialize(latest_context(volume, [], "ts", context))
+    fc = forecaster.quantile_forecast(ctx, [], HORIZON, DAY).withColumn("ts", HOURLY.add(F.col("anchor"), F.col("step")))
     mean = ctx.where(F.col("step") > -WEEK).agg(F.avg("y").alias("recent_mean"))
     plan = capacity.transaction_capacity(with_constants(fc, mean), "recent_mean")
-    return kpi_table(plan.withColumn("__all", F.lit("payments")), ["__all"], payment_kpis()).drop("__all")
+    plan = materialize(plan.select("ts", "point", "q90", "nodes", "analysts", "utilization", "latency_ms", "risk", "action"))
+    kpis = kpi_table(plan.withColumn("__all", F.lit("payments")), ["__all"], payment_kpis()).drop("__all")
+    return write_tables(spark, {"rate": rate, "plan": plan, "kpis": kpis}, shared_dir(spark, "runs", run_key(root), "payments"))
 
 
 # ---------------------------------------------------------------- electricity load

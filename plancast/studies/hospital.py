@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plancast.functions.calendar import holidays_for
 from plancast.functions.timegrid import DAILY
 from plancast.operators import baselines, evaluation, forecaster
+from plancast.operators.joins import join_on_keys
 from plancast.operators.resample import distinct_per_bucket
 from plancast.operators.windows import anchors_by_offset, latest_context, series_extent, split_windows
 from plancast.plans import capacity
@@ -53,17 +54,24 @@ def hospital_staffing_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hospital_staffing_run(spark: SparkSession, root: str, context: int = 365) -> DataFrame:
-    """Census → decile forecast (C = 365, H = 90) → staffing views; holiday backtest error
-    of the seasonal baseline is reported by ``holiday_backtest``."""
+    """Census → decile forecast (C = 365, H = 90) → staffing views, with the past error on holidays.
+
+    ``holiday_mae`` is the mean absolute error of the seasonal baseline over the holidays of all
+    backtest windows of a priority; null where the history is too short for a backtest.
+    """
     s = daily_census(spark, root)
     ctx = latest_context(s, KEYS, "ts", context)
     fc = forecaster.quantile_forecast(ctx, KEYS, HORIZON, 7).withColumn("date", F.date_add("anchor", F.col("step")))
-    return staffing_views(spark, fc, s)
+    past = holiday_errors(spark, s).groupBy(*KEYS).agg((F.sum(F.col("mae") * F.col("n")) / F.sum("n")).alias("holiday_mae"))
+    return join_on_keys(staffing_views(spark, fc, s), past, KEYS, "left")
 
 
-def holiday_backtest(spark: SparkSession, root: str, offsets=(300, 240, 180, 120, 90), context: int = 365) -> DataFrame:
+def holiday_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal-naive error on holiday dates per priority and anchor."""
-    s = daily_census(spark, root)
+    return holiday_errors(spark, daily_census(spark, root))
+
+
+def holiday_errors(spark: SparkSession, s: DataFrame, offsets=(300, 240, 180, 120, 90), context: int = 365) -> DataFrame:
     anchors = anchors_by_offset(series_extent(s, KEYS, "ts"), KEYS, offsets, context, HORIZON, DAILY).where("valid")
     windows = split_windows(s, anchors, KEYS, "ts", "y", context, HORIZON, DAILY)
     fc = baselines.seasonal_naive(windows, KEYS, HORIZON, 7)

@@ -12,8 +12,10 @@ from plancast.operators.resample import distinct_per_bucket
 from plancast.operators.stats import kpi_table
 from plancast.operators.windows import latest_context
 from plancast.plans import capacity
-from plancast.session import materialize
+from plancast.session import materialize, shared_dir
+from plancast.sources.files import write_tables
 from plancast.sources.tables import read_table
+from plancast.studies.audit import run_key
 
 HORIZON = 30
 
@@ -83,9 +85,13 @@ def warehouse_kpis() -> list:
 
 
 def warehouse_operations_run(spark: SparkSession, root: str, context: int = 180) -> DataFrame:
-    """Orders → daily distinct counts → trimmed tail → decile forecast → labour plan → KPI rows."""
+    """Orders → daily distinct counts → trimmed tail → decile forecast → labour and station plan → KPI table.
+
+    Writes the tables ``plan`` (a row per day) and ``kpis``; returns ``(table_name, path, rows)``.
+    """
     s = trimmed_orders(spark, root).select(F.col("day").alias("ts"), F.col("orders").cast("double").alias("y"))
     ctx = latest_context(s, [], "ts", context)
     fc = forecaster.quantile_forecast(ctx, [], HORIZON, 7).withColumn("date", F.date_add("anchor", F.col("step")))
-    plan = capacity.fulfilment(fc)
-    return kpi_table(plan.withColumn("__k", F.lit(1)), ["__k"], warehouse_kpis()).drop("__k")
+    plan = materialize(_plan_columns(capacity.fulfilment(fc)))
+    kpis = kpi_table(plan.withColumn("__k", F.lit(1)), ["__k"], warehouse_kpis()).drop("__k")
+    return write_tables(spark, {"plan": plan, "kpis": kpis}, shared_dir(spark, "runs", run_key(root), "warehouse"))

@@ -58,11 +58,36 @@ def test_reserve_run_tells_what_wrong_forecasts_would_have_cost(spark, small_roo
         assert r.forecaster_cost > 0
 
 
-@pytest.mark.parametrize("job", [events.payments_capacity_run, warehouse.warehouse_operations_run])
-def test_kpi_runs_give_one_finite_value_per_metric(spark, small_root, job):
-    rows = job(spark, small_root).collect()
-    assert rows and len({r.metric for r in rows}) == len(rows)
-    assert all(r.value is not None and math.isfinite(r.value) for r in rows)
+@pytest.mark.parametrize(
+    ("job", "tables", "plan_rows"),
+    [(events.payments_capacity_run, {"rate", "plan", "kpis"}, 168), (warehouse.warehouse_operations_run, {"plan", "kpis"}, 30)],
+)
+def test_capacity_runs_write_plan_and_kpis(spark, small_root, job, tables, plan_rows):
+    written = {r.table_name: r for r in job(spark, small_root).collect()}
+    assert set(written) == tables and written["plan"].rows == plan_rows
+    kpis = {r.metric: r.value for r in spark.read.parquet(written["kpis"].path).collect()}
+    assert len(kpis) == written["kpis"].rows and all(v is not None and math.isfinite(v) for v in kpis.values())
+    plan = spark.read.parquet(written["plan"].path).collect()
+    peak = next(v for k, v in kpis.items() if k.startswith("max_q90"))
+    assert peak == pytest.approx(max(r.q90 for r in plan))
+
+
+def test_payments_run_counts_flagged_events(spark, small_root):
+    written = {r.table_name: r.path for r in events.payments_capacity_run(spark, small_root).collect()}
+    rate = spark.read.parquet(written["rate"]).agg(F.sum("transactions"), F.sum("flagged")).first()
+    raw = read_table(spark, small_root, "events").where("ts IS NOT NULL")
+    assert tuple(rate) == (raw.count(), raw.where("event_type = 'error'").count())
+
+
+def test_hospital_run_tells_the_past_error_on_holidays(spark, small_root):
+    told = {r.priority: r.holiday_mae for r in hospital.hospital_staffing_run(spark, small_root).collect()}
+    past: dict = {}
+    for r in hospital.holiday_backtest(spark, small_root).collect():
+        past.setdefault(r.priority, []).append((r.n, r.mae))
+    assert past and set(past) <= set(told)
+    for priority, mae in told.items():
+        errors = past.get(priority)
+        assert mae == (pytest.approx(sum(n * m for n, m in errors) / sum(n for n, _ in errors)) if errors else None)
 
 
 def test_hospital_run_sizes_staff_on_the_upper_quantile(spark, small_root):
