@@ -1,23 +1,29 @@
-"""A Bloom filter of counts, built over a cluster and small enough to send to every executor.
+"""A Bloom filter of counts, built over a cluster and as large as its entries need.
 
 A key seen ``c`` times is entered at level 1, 2, ... up to the logarithm of ``c``; a count is read back by
 probing the levels in turn until one is missing.  Keys are dealt to segments by their first byte, and all
-probes of a key stay in its segment, so segments are counted and filled independently.
+probes of a key stay in its segment, so segments are counted and filled independently.  A small filter can be
+sent whole to every executor; keys are taken to the segments of a large one.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plancast.session import materialize
 
 SEGMENTS = 256
 PROBES = 7
 BITS_PER_ENTRY = 10
 #: Count ratio between two levels.
 BASE = 1.5
-#: Greatest size of a filter.  With more entries it gets fuller and errs more often, but leaves out none.
-MAX_BYTES = 160 << 20
+#: Greatest filter that is sent whole to every executor.
+SENT_BYTES = 160 << 20
 PACKED = "segment int, keys binary, counts binary"
 
 
@@ -81,8 +87,11 @@ class CountFilter:
         return out
 
 
-def build(rows: DataFrame, least: int = 1, max_bytes: int = MAX_BYTES) -> CountFilter:
-    """Sums the counts in ``rows`` of ``packed`` keys and enters the keys seen ``least`` times or more."""
+def build(rows: DataFrame, least: int = 1) -> DataFrame:
+    """Sums the counts in ``rows`` of ``packed`` keys and enters the keys seen ``least`` times or more.
+
+    Returns the ``bits`` of each ``segment``, in proportion to its entries.
+    """
 
     def fill(group: pa.Table) -> pa.Table:
         keys, counts = (np.concatenate([np.frombuffer(b, np.uint32) for b in group.column(c).to_pylist()]) for c in ("keys", "counts"))
@@ -90,7 +99,7 @@ def build(rows: DataFrame, least: int = 1, max_bytes: int = MAX_BYTES) -> CountF
         keys, starts = np.unique(keys[order], return_index=True)
         counts = np.add.reduceat(counts[order].astype(np.int64), starts)
         keys, level = keys[counts >= least], levels_of(counts[counts >= least])
-        size = min(max_bytes // SEGMENTS, int(level.sum()) * BITS_PER_ENTRY // 8 + 1)
+        size = int(level.sum()) * BITS_PER_ENTRY // 8 + 1
         flags = np.zeros(size * 8, bool)
         for j in range(1, int(level.max(initial=0)) + 1):
             first, step = _hashes(keys[level >= j], j)
@@ -98,5 +107,61 @@ def build(rows: DataFrame, least: int = 1, max_bytes: int = MAX_BYTES) -> CountF
                 flags[_place(first, step, probe, np.uint64(size * 8))] = True
         return pa.table({"segment": pa.array([group.column("segment")[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
-    found = rows.groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    return CountFilter((r.segment, r.bits) for r in found.toLocalIterator())
+    return materialize(rows.groupBy("segment").applyInArrow(fill, "segment int, bits binary"))
+
+
+def gathered(segments: DataFrame, most_bytes: int = SENT_BYTES) -> CountFilter | None:
+    """The whole filter, or None if it has more than ``most_bytes``."""
+    size = segments.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0
+    return CountFilter((r.segment, r.bits) for r in segments.toLocalIterator()) if size <= most_bytes else None
+
+
+def look_up(asked: DataFrame, segments: DataFrame) -> DataFrame:
+    """Adds the ``levels``, a byte each, of the ``keys`` in rows of ``part``, ``segment`` and ``keys``.
+
+    Each segment comes ahead of the keys that are looked up in it, so a task holds one segment at a time.
+    """
+
+    def run(batches):
+        held, seen = -1, CountFilter([])
+        for batch in batches:
+            out = []
+            for segment, rows in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=lambda r: r[1]):
+                rows = list(rows)
+                if segment != held:
+                    held, seen = segment, CountFilter([(segment, rows.pop(0)[2])] if rows[0][0] is None else [])
+                low = np.frombuffer(b"".join(r[2] for r in rows), np.uint32).astype(np.uint64)
+                found = seen.levels(np.uint64(segment << 56) | low << np.uint64(24)).astype(np.uint8).tobytes()
+                at = 0
+                for part, _, keys in rows:
+                    out.append((part, segment, keys, found[at : at + len(keys) // 4]))
+                    at += len(keys) // 4
+            types = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["part", "segment", "keys", "levels"])
+
+    first = segments.select(F.lit(None).cast("long").alias("part"), "segment", F.col("bits").alias("keys"))
+    dealt = first.unionAll(asked.select("part", "segment", "keys")).repartition(SEGMENTS, "segment").sortWithinPartitions("segment", F.asc_nulls_first("part"))
+    return dealt.mapInArrow(run, "part long, segment int, keys binary, levels binary")
+
+
+class FoundLevels:
+    """Levels that were looked up for a set of keys, read like the filter itself."""
+
+    def __init__(self, rows: pa.Table):
+        own = sorted(zip(*(rows.column(c).to_pylist() for c in ("segment", "keys", "levels"))))
+        self.keys = np.concatenate([np.frombuffer(k, np.uint32) + np.uint64(s << 32) for s, k, _ in own])
+        self.found = np.frombuffer(b"".join(x for *_, x in own), np.uint8).astype(np.int64)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        return self.found[np.searchsorted(self.keys, keys >> np.uint64(24))]
+
+
+class AskedKeys:
+    """Notes the keys whose levels are asked for, and answers 0."""
+
+    def __init__(self):
+        self.keys: list[np.ndarray] = []
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        self.keys.append(keys)
+        return np.zeros(len(keys), np.int64)
