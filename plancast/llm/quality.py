@@ -2,7 +2,7 @@
 
 Each group's centre and spread come from its minimum covariance determinant: the three quarters of its texts
 that lie closest together, found by repeated concentration.  Texts far from the centre by Mahalanobis distance
-are rejected.  All of it is DataFrame expressions; a group is only ever summed, so its size does not matter.
+are rejected.  Texts of small groups are judged by their language, and by the whole corpus if that is small too.  All of it is DataFrame expressions; a group is only ever summed, so its size does not matter.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ CORE_SHARE, STEPS = 0.75, 5
 CORE_FACTOR = 1.486
 #: Squared distance that one in a million normal texts exceeds, for four dimensions.
 MAX_DISTANCE = 33.4
-#: Texts that a group needs for an estimate of its own; in smaller groups only the fixed rules hold.
+#: Texts that an estimate needs; in a smaller corpus only the fixed rules hold.
 MIN_GROUP = 20
 
 
@@ -100,9 +100,31 @@ def _spread(core: DataFrame) -> DataFrame:
     return out.select("group", *(f"m{i}" for i in range(len(names))), *(f"l{i}{j}" for i, j in pairs))
 
 
-def outlier_distances(rows: DataFrame, steps: int = STEPS, min_group: int = MIN_GROUP) -> DataFrame:
-    """Adds ``d2``, the squared robust distance from the centre of the row's ``group``; null in groups under ``min_group``."""
+def _circles(rows: DataFrame, min_group: int) -> DataFrame:
+    """Per ``group``, the circle whose estimate ``judges`` its texts, and the circles that they ``teach``.
+
+    A circle is the group itself, its language or the whole corpus: the smallest with ``min_group`` texts judges.
+    """
+    lang, source, none = F.col("group.lang"), F.col("group.source"), F.lit(None).cast("string")
+    circle = lambda level, *names: F.struct(F.lit(level).alias("level"), *(c.alias(n) for c, n in zip(names, ("lang", "source"))))
+    own, language, corpus = circle(0, lang, source), circle(1, lang, none), circle(2, none, none)
+    sizes = materialize(rows.groupBy("group").agg(F.count("*").alias("n"))).withColumn("language", language)
+    languages = materialize(sizes.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least")))
+    texts, least = (x or 0 for x in languages.agg(F.sum("n_language"), F.min("n_language")).first())
+    large, large_language, large_corpus = F.col("n") >= min_group, F.col("n_language") >= min_group, F.lit(texts >= min_group)
+    judges = F.when(large, own).when(large_language, language).when(large_corpus, corpus)
+    taught = [F.when(large, own), F.when(large_language & (F.col("least") < min_group), language), F.when(large_corpus & F.lit(least < min_group), corpus)]
+    return sizes.join(sent_if_small(languages), "language").select("group", judges.alias("judges"), F.array_compact(F.array(*taught)).alias("teach"))
+
+
+def outlier_distances(texts: DataFrame, steps: int = STEPS, min_group: int = MIN_GROUP) -> DataFrame:
+    """Adds ``d2``, the squared robust distance from the centre of the row's ``group``, or of its language or the corpus.
+
+    The smallest of these with ``min_group`` texts counts; ``d2`` is null if none has as many.
+    """
     names = list(FEATURES)
+    placed = texts.join(sent_if_small(materialize(_circles(texts, min_group))), "group").drop("group")
+    rows = materialize(placed.select(F.explode("teach").alias("group"), *names))
     middle = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(n, 0.5, 1000).alias(f"m{i}") for i, n in enumerate(names)))
     # The first core lies around the medians; each later one around the means of the core before it.
     start = [F.lit(1.0 if i == j else 0.0).alias(f"l{i}{j}") for i in range(len(names)) for j in range(i + 1)]
@@ -111,14 +133,15 @@ def outlier_distances(rows: DataFrame, steps: int = STEPS, min_group: int = MIN_
         near = _distance(rows, spread).where("d2 IS NOT NULL")
         edge = sent_if_small(materialize(near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))))
         spread = sent_if_small(materialize(_spread(near.join(edge, "group").where("d2 <= edge"))))
-    return _distance(rows, spread)
+    return _distance(placed.withColumnRenamed("judges", "group").drop("teach"), spread)
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics of every document, whether it fails the fixed rules, and whether it is kept.
 
     ``base_failed``: fewer than ten words, or more than a fifth of them repeated.  ``kept``: passes these and is no
-    outlier (``distance``) among the texts of its ``lang`` and ``source``, where null is a value like any other.
+    outlier (``distance``) among the texts of its ``lang`` and ``source``, where null is a value like any other; if
+    these are few, among those of its ``lang`` or of all.
     Repeated rows are judged each; missing group columns count as null; other columns are ignored.
     """
     stats = materialize(_features(text_statistics(docs, id_col, text_col)))
