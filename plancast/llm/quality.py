@@ -7,6 +7,8 @@ are rejected.  Texts of small groups are judged by their language, and by the wh
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,17 @@ from plancast.session import materialize
 
 WINDOW_WORDS = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
-#: Transformed statistics, each with the least standard deviation that counts: scatter below it is no sign of bad text.
-FEATURES = {"word_length": 0.15, "symbols": 0.2, "dup_lines": 0.2, "repeats": 0.2}
 CORE_SHARE, STEPS = 0.75, 5
 #: Makes the covariance of a normal sample's core of three quarters consistent, for four dimensions.
 CORE_FACTOR = 1.486
 #: Squared distance that one in a million normal texts exceeds, for four dimensions.
 MAX_DISTANCE = 33.4
+#: Transformed statistics, each with the distance from the centre that rejects a text by itself where the group hardly
+#: scatters: words 2.4 times as long, three signs for four words (tables have up to two), half of the lines repeated, 18 %
+#: of the words repeated (the fixed rules leave up to 20 %).  Less can come from a single line or phrase of a short text.
+REACH = {"word_length": math.log(2.4), "symbols": math.log1p(0.75), "dup_lines": math.sqrt(0.5), "repeats": math.sqrt(0.18)}
+#: The least standard deviation that counts for each of them.
+FEATURES = {name: reach / math.sqrt(MAX_DISTANCE) for name, reach in REACH.items()}
 #: Texts that an estimate needs; in a smaller corpus only the fixed rules hold.
 MIN_GROUP = 20
 
@@ -72,7 +78,8 @@ def _features(stats: DataFrame) -> DataFrame:
     return stats.withColumns({
         "word_length": F.log1p(F.col("word_chars") / words),
         "symbols": F.log1p(F.col("n_symbols") / words),
-        "dup_lines": F.sqrt(F.col("n_dup_lines") / lines),
+        # One repeated line is chance, however few lines the text has.
+        "dup_lines": F.sqrt(F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / lines),
         "repeats": F.sqrt(F.col("n_repeat_words") / words),
     })
 
