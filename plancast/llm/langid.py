@@ -2,14 +2,14 @@
 
 The network reads windows of fixed length: a learnt vector per byte, filters of several widths, the
 largest response of each filter in the window, and a softmax over the languages.  It is trained in numpy
-on a bounded sample of labelled documents and applied to all windows of every text.
+on a bounded sample of labelled documents of every language and applied to all windows of every text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plancast.llm.corpus import held_out, read_documents
@@ -18,8 +18,8 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 BYTE_DIMS = 8
-#: Labelled texts that the network learns from, at most.
-SAMPLE_DOCS = 4_000
+#: Labelled texts of each language that the network learns from, at most.
+SAMPLE_DOCS = 1_000
 EPOCHS = 5
 UNKNOWN = "und"
 
@@ -108,7 +108,7 @@ def windows_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> ByteConvNet | None:
-    """A network fitted on one stretch of up to ``sample_docs`` labelled texts, chosen by a hash of their ids.
+    """A network fitted on one stretch of up to ``sample_docs`` labelled texts of each language, chosen by a hash of their ids.
 
     Rows without a text or language are left out.  None if no language is left to learn.
     """
@@ -117,7 +117,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", k
     # Each text gives 384 characters from a place that its hash chooses, so that junk amid a text is learnt too.
     start = F.pmod(order, F.greatest(F.length(text_col) - 384, F.lit(1))).cast("int") + 1
     rows = rows.select(order.alias("o"), F.substring(F.col(text_col), start, F.lit(384)).alias("t"), F.col(lang_col).cast("string").alias("l"))
-    sample = rows.orderBy("o", "t", "l").limit(sample_docs).collect()
+    # Spark keeps the least rows of a language within each task before it deals them out by language.
+    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("l").orderBy("o", "t")))
+    sample = sorted(ranked.where(F.col("n") <= sample_docs).drop("n").collect())
     if not sample:
         return None
     labels = sorted({r.l for r in sample})
