@@ -1,6 +1,6 @@
 """Secrets in texts: candidate strings, and a random forest that removes the false positives.
 
-Candidates are long runs of characters that keys are made of.  The forest judges them by length, changes
+Candidates are long runs of characters that keys are made of, and whatever is assigned to a key word.  The forest judges them by length, changes
 between kinds of characters, the share that dictionary words cover, the path of the text and the words
 around.  Everything runs as DataFrame expressions and Spark ML inside the JVM.
 """
@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from plancast.llm.corpus import read_documents, sent_if_small
 from plancast.session import materialize
 
+NAMES = "password|passwd|pwd|passphrase|secret|token|key|apikey|api_key|access_key|credential|credentials|auth|bearer"
+#: A value assigned to a key word: all between quotes, or up to the next space without closing signs.
+NAMED = (
+    r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:" + NAMES + r")[\"']?\s{0,2}[=:]{1,2}\s{0,2}[\"']?)"
+    r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?<![\"'])[^\s\"'=:](?:[^\s\"']*[^\s\"'.,;:)\]}])?)"
+)
 #: Twelve or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_]"
+RUN = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{11,}[A-Za-z0-9+/_]"
+CANDIDATE = f"{NAMED}|{RUN}"
 #: Characters on either side of a candidate in which its neighbours are looked for.
 AROUND = 60
-KEY_WORDS = r"^(password|passwd|pwd|passphrase|secret|token|key|apikey|api_key|access_key|credential|credentials|auth|bearer)$"
+KEY_WORDS = f"(^|_)({NAMES})$"
+#: Code that reads a value from elsewhere, and values that are none.
+REFERENCE = r"^[$]\{?[A-Za-z_]+\}?$|^<[^<>]+>$|^[A-Za-z_.]+[(\[]|^(?i:none|null|nil|true|false)$"
 SAMPLE_PATHS = r"(?i)(^|[^a-z])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([^a-z]|$)"
 #: Published key formats with a fixed prefix.
 ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
@@ -73,7 +82,7 @@ def with_features(found: DataFrame, cover: DataFrame) -> DataFrame:
     kinds = value
     for pattern, sign in (("[a-z]+", "\u0001"), ("[A-Z]+", "\u0002"), ("[0-9]+", "\u0003")):
         kinds = F.regexp_replace(kinds, pattern, sign)
-    before = F.lower(F.regexp_extract("before", r"([A-Za-z_]+)[^A-Za-z]{0,6}$", 1))
+    before = F.lower(F.regexp_extract("before", r"([A-Za-z_]+)[^A-Za-z]{0,9}$", 1))
     return found.join(cover, "value", "left").withColumns({
         "dictionary": F.coalesce("dictionary", F.lit(0.0)),
         "length": F.length(value).cast("double"),
@@ -91,10 +100,13 @@ def with_features(found: DataFrame, cover: DataFrame) -> DataFrame:
 def known_labels(found: DataFrame) -> DataFrame:
     """Labels the findings that need no judgement: 1 for issued formats and named values, 0 for numbers, hosts and stand-ins.
 
+    A named value that is a single common word without quotes, or a reference to another place, is labelled 0.
+
     The other findings get none and are left to the forest.  Use reviewed findings instead where there are any.
     """
     named = (F.col("key_word_before") == 1) & (F.col("assigned") == 1) & F.col("value").rlike("[A-Za-z]")
-    label = F.when(F.col("value").rlike(HARMLESS), 0.0).when(F.col("value").rlike(ISSUED) | named, 1.0)
+    plain = (F.col("dictionary") == 1) & (F.col("quoted") == 0)
+    label = F.when(F.col("value").rlike(HARMLESS) | F.col("value").rlike(REFERENCE) | plain, 0.0).when(F.col("value").rlike(ISSUED) | named, 1.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 
