@@ -35,8 +35,8 @@ SAMPLE_PATHS = r"(?i)(^|[^a-z])(tests?|examples?|samples?|fixtures?|mocks?|docs?
 ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 #: Numbers, addresses and host names, and texts that stand in for a key.
 HARMLESS = r"^[0-9.+/_-]+$|^[a-z0-9-]+(\.[a-z0-9-]+)*\.[a-z]{2,}$|(?i)example|changeme|placeholder|xxxx|0000000"
-#: Labelled findings that the forest learns from, at most.
-SAMPLE_FINDINGS = 20_000
+#: Labelled findings of each label that the forest learns from, at most.
+SAMPLE_FINDINGS = 10_000
 #: Texts that a word must occur in to count as a dictionary word.
 DICTIONARY_TEXTS = 5
 MIN_SCORE = 0.5
@@ -113,19 +113,25 @@ def known_labels(found: DataFrame) -> DataFrame:
 def judge(found: DataFrame, labelled: DataFrame, sample_findings: int = SAMPLE_FINDINGS) -> DataFrame:
     """Adds ``score``, the forest's probability that a finding is a secret.
 
-    The forest learns from up to ``sample_findings`` distinct labelled findings, chosen by hash.  If they all
-    have one label, every finding gets it; without any, nothing can be removed and the score is 1.
+    The forest learns from up to ``sample_findings`` distinct findings of each label, chosen by hash.  With harmless
+    ones only, these score 0 and all others 1; with secrets only or without any, nothing can be removed and the
+    score is 1.  Keys in a published format always score 1, unless they stand in for a key.
     """
-    sample = labelled.select("value", "label", *FEATURES).dropDuplicates(["value", "label"]).orderBy(F.xxhash64("value"), "value", "label").limit(sample_findings)
-    sample = materialize(sample)
+    issued = F.col("value").rlike(ISSUED) & ~F.col("value").rlike(HARMLESS)
+    distinct = labelled.select("value", "label", *FEATURES).dropDuplicates(["value", "label"])
+    drawn = lambda label: distinct.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(sample_findings)
+    sample = materialize(drawn(0).unionAll(drawn(1)))
     labels = [r.label for r in sample.select("label").distinct().collect()]
+    if labels == [0]:
+        harmless = labelled.select("value", F.lit(0.0).alias("score")).distinct()
+        return found.join(harmless, "value", "left").withColumn("score", F.when(issued, 1.0).otherwise(F.coalesce("score", F.lit(1.0))))
     if len(labels) < 2:
-        return found.withColumn("score", F.lit(labels[0] if labels else 1.0))
+        return found.withColumn("score", F.lit(1.0))
     pack = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=11, featureSubsetStrategy="sqrt")
     model = forest.fit(pack.transform(sample))
     judged = model.transform(pack.transform(found))
-    return judged.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    return judged.withColumn("score", F.when(issued, 1.0).otherwise(vector_to_array("probability")[1])).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def find_secrets(
