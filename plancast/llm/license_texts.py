@@ -44,6 +44,23 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the
+following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote
+the original software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+distribution.
+"""
+
+UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means.
+"""
+
 #: Text by licence and form; a reference names a licence in one line without quoting it.
 TEMPLATES = {
     "Apache-2.0": APACHE_NOTICE,
@@ -51,10 +68,14 @@ TEMPLATES = {
     "CC-BY-4.0 reference": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0 reference": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0 reference": "Licensed under CC BY-SA 4.0.",
+    "CC0-1.0 reference": "CC0 1.0 Universal",
+    "GPL-2.0 reference": "GNU General Public License, version 2",
     "GPL-3.0": GPL_3_NOTICE,
-    "GPL-3.0 reference": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0 reference": "GNU General Public License, version 3",
     "ISC": ISC,
     "MIT": MIT,
-    "MIT reference": "Released under the MIT License.",
+    "MIT reference": "under the MIT License",
     "MPL-2.0": MPL_2_NOTICE,
+    "Unlicense": UNLICENSE,
+    "Zlib": ZLIB,
 }

@@ -20,6 +20,7 @@ from plancast.llm.license_texts import TEMPLATES
 
 #: Share of a template's words that has to be found; one-line templates need every word.
 MIN_COVERAGE = 0.9
+ONE_LINE_WORDS = 15
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -95,8 +96,9 @@ class Templates:
         words = self.terms.of(text)
         has = np.bincount(words, minlength=self.counts.shape[1])
         has[0] = 0
-        out = []
-        for t in np.flatnonzero(np.minimum(self.counts, has).sum(axis=1) >= least * self.sizes):
+        out, leasts = [], np.where(self.sizes <= ONE_LINE_WORDS, 1.0, least)
+        for t in np.flatnonzero(np.minimum(self.counts, has).sum(axis=1) >= leasts * self.sizes):
+            least = leasts[t]
             # Passages of twice the template's length hold every copy whole, so that another one elsewhere hides no anchor.
             size, best = int(self.sizes[t]), (0.0, 0, 0)
             for at in range(0, len(words), size):
