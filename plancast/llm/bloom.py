@@ -87,9 +87,10 @@ class CountFilter:
         return out
 
 
-def build(rows: DataFrame, least: int = 1) -> DataFrame:
+def build(rows: DataFrame, least: int = 1, most_levels: int = 79) -> DataFrame:
     """Sums the counts in ``rows`` of ``packed`` keys and enters the keys seen ``least`` times or more.
 
+    Counts above ``most_levels`` levels read as that level; one level tells only whether a key is in.
     Returns the ``bits`` of each ``segment``, in proportion to its entries.
     """
 
@@ -98,7 +99,7 @@ def build(rows: DataFrame, least: int = 1) -> DataFrame:
         order = np.argsort(keys, kind="stable")
         keys, starts = np.unique(keys[order], return_index=True)
         counts = np.add.reduceat(counts[order].astype(np.int64), starts)
-        keys, level = keys[counts >= least], levels_of(counts[counts >= least])
+        keys, level = keys[counts >= least], np.minimum(levels_of(counts[counts >= least]), most_levels)
         size = int(level.sum()) * BITS_PER_ENTRY // 8 + 1
         flags = np.zeros(size * 8, bool)
         for j in range(1, int(level.max(initial=0)) + 1):
@@ -152,7 +153,7 @@ class FoundLevels:
         self.keys = np.concatenate([np.frombuffer(k, np.uint32) + np.uint64(s << 32) for s, k, _ in own])
         self.found = np.frombuffer(b"".join(x for *_, x in own), np.uint8).astype(np.int64)
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
+    def levels(self, keys: np.ndarray, most: int = 79) -> np.ndarray:
         return self.found[np.searchsorted(self.keys, keys >> np.uint64(24))]
 
 
@@ -162,6 +163,6 @@ class AskedKeys:
     def __init__(self):
         self.keys: list[np.ndarray] = []
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
+    def levels(self, keys: np.ndarray, most: int = 79) -> np.ndarray:
         self.keys.append(keys)
         return np.zeros(len(keys), np.int64)

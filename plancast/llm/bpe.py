@@ -17,7 +17,6 @@ import unicodedata
 import uuid
 from array import array
 from collections import Counter
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,8 +31,10 @@ from plancast.session import shared_dir
 
 #: Words in the lexicon, the most frequent ones; the others are merged when met.
 LEXICON_WORDS = 200_000
-#: Words whose tokens a task remembers before it starts anew.
-MEMORY_WORDS = 500_000
+#: Bytes of remembered words and their tokens after which a process starts a new memory; it keeps the one before, too.
+MEMORY_BYTES = 24 << 20
+#: What Python needs for a remembered word beside its letters and tokens.
+ENTRY_BYTES = 290
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python splits at these controls, the vocabulary's pattern does not.
@@ -199,16 +200,26 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.memory: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
+        self.bytes = 0
         self.split_special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-    def _learn(self, words: list[str]) -> None:
-        pieces = [pieces_of(w) for w in words]
+    def _learn(self, words: set[str]) -> None:
+        """Remembers the tokens of all ``words``, and as many others as the limit allows."""
+        if self.bytes > MEMORY_BYTES:
+            self.memory, self.older, self.bytes = {}, self.memory, 0
+        new = list(words.difference(self.memory))
+        known = {w: self.older[w] for w in new if w in self.older}
+        new = [w for w in new if w not in known]
+        pieces = [pieces_of(w) for w in new]
         every = list(dict.fromkeys(chain.from_iterable(pieces)))
         ids = {p: found or self.vocabulary.merge(p) for p, found in zip(every, self.lexicon.find(every))}
-        name = self.vocabulary.tokens
-        for word, own in zip(words, pieces):
-            tokens = ids[own[0]] if len(own) == 1 else [i for p in own for i in ids[p]]
-            self.memory[word] = packed(tokens), " ".join([name[i] for i in tokens])
+        name, special = self.vocabulary.tokens, self.vocabulary.special
+        for word, own in zip(new, pieces):
+            tokens = [special[word]] if word in special else ids[own[0]] if len(own) == 1 else [i for p in own for i in ids[p]]
+            known[word] = packed(tokens), " ".join([name[i] for i in tokens])
+        self.bytes += sum([ENTRY_BYTES + 2 * len(w) + len(known[w][0]) for w in known])
+        self.memory |= known
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
         """Per text: its token ids as little-endian unsigned 32-bit integers, and the decoded text."""
@@ -226,11 +237,7 @@ class Encoder:
                 else:
                     words.extend(part.split())
             split.append(words)
-        if len(self.memory) > MEMORY_WORDS:
-            self.memory = {}
-        special = self.vocabulary.special
-        self.memory |= {t: (packed([i]), t) for t, i in special.items()}
-        self._learn(list(set(chain.from_iterable(split)).difference(self.memory)))
+        self._learn(set(chain.from_iterable(split)))
         out = []
         for words in split:
             found = [self.memory[w] for w in words]
@@ -238,10 +245,15 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
+_OPEN: dict[str, Encoder] = {}
+
+
 def _open_encoder(lexicon_name: str, vocabulary_text: str) -> Encoder:
     """One encoder per Python process, so that later tasks know the words of earlier ones."""
-    return Encoder(Vocabulary(vocabulary_text), Lexicon(np.memmap(SparkFiles.get(lexicon_name), np.int64, "r")))
+    if lexicon_name not in _OPEN:
+        _OPEN.clear()  # frees the encoder of an earlier job before the new one takes its place
+        _OPEN[lexicon_name] = Encoder(Vocabulary(vocabulary_text), Lexicon(np.memmap(SparkFiles.get(lexicon_name), np.int64, "r")))
+    return _OPEN[lexicon_name]
 
 
 def _frequent_pieces(texts: DataFrame, size: int) -> list[bytes]:
@@ -287,7 +299,8 @@ def encode_decode(
     word ends and lower-cased text.  Returns ``doc_id``, ``n_tokens``, ``token_ids`` (unsigned 32-bit
     integers, little-endian, one after the other) and ``decoded`` (token strings joined by spaces, as
     the vocabulary names no decoder).  A null text counts as empty and has no tokens; repeated rows stay;
-    other columns are ignored.  The lexicon changes the speed only, never a result.
+    other columns are ignored; an empty table gives none.  The lexicon changes the speed only, never a result.  Ids equal
+    those of the tokenizers library but for letters that are newer than the Unicode tables of this Python.
     """
     spark = docs.sparkSession
     with open(vocabulary_file, encoding="utf-8") as file:

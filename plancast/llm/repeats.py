@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.llm import bloom
-from plancast.llm.corpus import read_documents, sent_if_small, stored
+from plancast.llm.corpus import read_documents, sent_if_small, stored, text_bytes
 from plancast.session import materialize
 
 LENGTH, GRAM, BLOCK = 100, 24, 20
 #: Bytes of one shard whose suffixes are sorted together, and of the shards that one task merges.
 SHARD_BYTES, PART_BYTES = 1 << 19, 1 << 21
+#: Text whose grams are looked up together in a filter that is not sent.
+ASKED_BYTES = 4 << 20
 #: Different stretches with one least gram above which they are dealt out string by string.
 HOT_STRETCHES = 20_000
 
@@ -86,27 +88,61 @@ def _count_grams(batches):
 STRETCH = "doc_id long, text_key long, start long, strings long, gram long, content binary"
 
 
-def _stretches(repeated):
-    """Runs of neighbouring strings with the same least gram, where that gram occurs more than once."""
+def _stretches(part: pa.RecordBatch, texts: list[bytes], repeated) -> pa.RecordBatch | None:
+    """Runs of neighbouring strings with the same least gram, where that gram is in the filter ``repeated``."""
+    if (found := _least_grams(texts)) is None:
+        return None
+    joined, _, least, inside = found
+    begins = np.flatnonzero(inside & ~(np.append(False, inside[:-1]) & (least == np.append(least[:1], least[:-1]))))
+    stops = np.flatnonzero(inside & ~(np.append(inside[1:], False) & (least == np.append(least[1:], least[-1:])))) + 1
+    use = repeated.levels(least[begins], 1) > 0
+    begins, stops = begins[use], stops[use]
+    offsets = np.cumsum([0, *(len(t) for t in texts)])
+    text = np.searchsorted(offsets, begins, "right") - 1
+    whole = joined.tobytes()
+    content = [whole[a : b + LENGTH - 1] for a, b in zip(begins.tolist(), stops.tolist())]
+    ids = [part.column(c).take(pa.array(text)) for c in ("doc_id", "text_key")]
+    columns = [*ids, *(pa.array(x) for x in (begins - offsets[text], stops - begins, least[begins].view(np.int64))), pa.array(content, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "strings", "gram", "content"])
+
+
+NO_STRETCHES = pa.schema([*((c, pa.int64()) for c in ("doc_id", "text_key", "start", "strings", "gram")), ("content", pa.binary())]).empty_table()
+
+
+def repeated_stretches(rows: DataFrame, sent_bytes: int) -> DataFrame:
+    """All stretches whose least gram occurs more than once.
+
+    The filter of repeated grams goes to every executor if it has ``sent_bytes`` at most; otherwise the texts'
+    grams are taken to its segments, some texts at a time.
+    """
+    segments = bloom.build(rows.mapInArrow(_count_grams, bloom.PACKED), least=2, most_levels=1)
+    whole = bloom.gathered(segments, sent_bytes)
+    if whole is not None:
+        repeated = rows.sparkSession.sparkContext.broadcast(whole)
+
+        def run(batches):
+            for part, texts in _texts(batches):
+                if (found := _stretches(part, texts, repeated.value)) is not None:
+                    yield found
+
+        return rows.mapInArrow(run, STRETCH)
+
+    def each(part: pa.Table, seen) -> pa.Table:
+        found = [_stretches(slice_, texts, seen) for slice_, texts in _texts(part.combine_chunks().to_batches())]
+        return pa.Table.from_batches([f for f in found if f is not None], NO_STRETCHES.schema)
+
+    def ask(part: pa.Table) -> pa.Table:
+        asked = bloom.AskedKeys()
+        each(part, asked)
+        out = pa.Table.from_batches([bloom.packed(np.concatenate([np.empty(0, np.uint64), *asked.keys]))])
+        return out.select(["segment", "keys"]).add_column(0, "part", pa.array(np.full(len(out), part.column("part")[0].as_py())))
 
-    def run(batches):
-        for part, texts in _texts(batches):
-            if (found := _least_grams(texts)) is None:
-                continue
-            joined, _, least, inside = found
-            begins = np.flatnonzero(inside & ~(np.append(False, inside[:-1]) & (least == np.append(least[:1], least[:-1]))))
-            stops = np.flatnonzero(inside & ~(np.append(inside[1:], False) & (least == np.append(least[1:], least[-1:])))) + 1
-            use = repeated.value.levels(least[begins], 1) > 0
-            begins, stops = begins[use], stops[use]
-            offsets = np.cumsum([0, *(len(t) for t in texts)])
-            text = np.searchsorted(offsets, begins, "right") - 1
-            whole = joined.tobytes()
-            content = [whole[a : b + LENGTH - 1] for a, b in zip(begins.tolist(), stops.tolist())]
-            ids = [part.column(c).take(pa.array(text)) for c in ("doc_id", "text_key")]
-            columns = [*ids, *(pa.array(x) for x in (begins - offsets[text], stops - begins, least[begins].view(np.int64))), pa.array(content, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "strings", "gram", "content"])
+    def answer(part: pa.Table, found: pa.Table) -> pa.Table:
+        return each(part, bloom.FoundLevels(found)) if len(part) and len(found) else NO_STRETCHES
 
-    return run
+    parted = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(text_bytes(rows) // ASKED_BYTES + 1)))
+    found = bloom.look_up(parted.groupBy("part").applyInArrow(ask, "part long, segment int, keys binary"), segments)
+    return parted.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(answer, STRETCH)
 
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
@@ -188,12 +224,10 @@ def _merge_part(group: pa.Table) -> pa.Table:
     return pa.table({**ids, "begin": begin + heads, "stop": begin + tails + LENGTH})
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
+def repeated_spans(rows: DataFrame, sent_bytes: int = bloom.SENT_BYTES) -> DataFrame:
     """Byte spans covered by strings that also begin earlier; rows have ``doc_id``, ``text_key`` and ``text``, spans may overlap."""
-    spark = rows.sparkSession
-    repeated = spark.sparkContext.broadcast(bloom.build(rows.mapInArrow(_count_grams, bloom.PACKED), least=2))
     # Found twice, once to keep the places and once for the contents: cheaper than storing the contents of all copies.
-    keyed = rows.mapInArrow(_stretches(repeated), STRETCH).withColumn("content_key", F.xxhash64("content"))
+    keyed = repeated_stretches(rows, sent_bytes).withColumn("content_key", F.xxhash64("content"))
     places = stored(keyed.drop("content", "gram"))
     place = F.struct("doc_id", "text_key", "start")
 
@@ -244,13 +278,14 @@ def _cut(batches):
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sent_bytes: int = bloom.SENT_BYTES) -> DataFrame:
     """Every text without the bytes that strings of 100 bytes cover which begin earlier in the corpus.
 
     Earlier means a smaller id, or the same text at an earlier byte.  Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept``, the remaining UTF-8 bytes, which may begin or end inside a
     character.  Null texts count as empty; rows that repeat an id with its text are treated alike and are not
-    earlier than one another; other columns are ignored.
+    earlier than one another; other columns are ignored; an empty table gives none.  A filter of repeated grams
+    above ``sent_bytes`` stays where it is; the result is the same.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
@@ -258,7 +293,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     narrow = rows.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("stop"))
     first = narrow.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     copies = materialize(narrow.join(first, "text_key").where("doc_id > first_id").select("doc_id", "text_key", "stop").distinct())
-    spans = repeated_spans(rows.join(sent_if_small(copies), ["doc_id", "text_key"], "left_anti"))
+    spans = repeated_spans(rows.join(sent_if_small(copies), ["doc_id", "text_key"], "left_anti"), sent_bytes)
     whole = copies.where(F.col("stop") >= LENGTH).select("doc_id", "text_key", F.lit(0).cast("long").alias("begin"), "stop")
     by_text = spans.unionByName(whole).groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("spans"))
     by_text = materialize(by_text.mapInArrow(_joined_spans, "doc_id long, text_key long, spans array<struct<begin:long,stop:long>>"))
