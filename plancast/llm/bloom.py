@@ -35,9 +35,17 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 MEAN_COUNT = np.array([0.0, *((np.ceil(BASE**j) + max(np.ceil(BASE ** (j + 1)) - 1, np.ceil(BASE**j))) / 2 for j in range(80))])
 
 
-def packed(keys: np.ndarray) -> pa.RecordBatch:
-    """The distinct 64-bit keys and their counts, one row per segment; 40 bits of each key are kept."""
-    unique, counts = np.unique(keys >> np.uint64(24), return_counts=True)
+def packed(keys: np.ndarray, times: np.ndarray | None = None) -> pa.RecordBatch:
+    """The distinct 64-bit keys and their counts, one row per segment; 40 bits of each key are kept.
+
+    A key counts once wherever it stands, or as often as ``times`` says.
+    """
+    if times is None:
+        unique, counts = np.unique(keys >> np.uint64(24), return_counts=True)
+    else:
+        order = np.argsort(keys)
+        unique, starts = np.unique(keys[order] >> np.uint64(24), return_index=True)
+        counts = np.add.reduceat(times[order], starts) if len(keys) else times
     at = np.searchsorted(unique, np.arange(SEGMENTS + 1, dtype=np.uint64) << np.uint64(32))
     low, counts = unique.astype(np.uint32), counts.astype(np.uint32)
     used = [s for s in range(SEGMENTS) if at[s] < at[s + 1]]

@@ -7,6 +7,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +81,14 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
     ids = materialize(ids.select("doc_id").distinct())
     return docs.join(sent_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+
+
+def slices(batches, text_bytes: int, column: str = "text"):
+    """Parts of Arrow batches with about so many bytes of text each, one row at least."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // text_bytes
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(edges, edges[1:]):
+            if begin < end:
+                yield batch.slice(begin, end - begin)
