@@ -28,10 +28,14 @@ DECILES = [f"q{k}0" for k in range(1, 10)]
 _LEVELS = [k / 10.0 for k in range(1, 10)]
 
 
+def _value(setting: int | str) -> Column:
+    return F.col(setting) if isinstance(setting, str) else F.lit(setting)
+
+
 def context_fit(
     windows: DataFrame,
     keys: Sequence[str],
-    season: int,
+    season: int | str,
     y: str = "y",
     anchor: str = "anchor",
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -45,7 +49,7 @@ def context_fit(
         *keys, anchor, F.col("step").cast("double").alias("__t"), F.col(y).cast("double").alias("__y")
     )
     ctx = ctx.withColumn("__n", F.count(F.lit(1)).over(win)).withColumn(
-        "__m", F.when(F.col("__n") >= 2 * season, F.lit(season)).otherwise(F.lit(1))
+        "__m", F.when(F.col("__n") >= 2 * _value(season), _value(season)).otherwise(F.lit(1))
     )
     ctx = ctx.withColumn("__phase", F.pmod(F.col("__t").cast("long"), F.col("__m")))
     pw = Window.partitionBy(*keys, anchor, "__phase")
@@ -72,8 +76,8 @@ def context_fit(
 def quantile_forecast(
     windows: DataFrame,
     keys: Sequence[str],
-    horizon: int,
-    season: int,
+    horizon: int | str,
+    season: int | str,
     y: str = "y",
     anchor: str = "anchor",
     constrain: bool = True,
@@ -81,11 +85,12 @@ def quantile_forecast(
     """Point, mean and nine deciles for steps ``1..H`` of every (series, anchor).
 
     Only context rows (``step <= 0``) are read, so future values in
-    ``windows`` can never leak into a forecast.
+    ``windows`` can never leak into a forecast.  Horizon and season may name
+    key columns, so that series of different kinds share one forecast.
     """
     _, per_phase, per_series = context_fit(windows, keys, season, y, anchor)
     future = per_series.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+        "*", F.explode(F.sequence(F.lit(1), _value(horizon))).alias("step")
     ).withColumn("__phase", F.pmod(F.col("step").cast("long"), F.col("__m")))
     joined = join_on_keys(future, per_phase, [*keys, anchor, "__phase"], how="left")
     fit = F.col("__ybar") + F.col("__b") * (F.col("step") - F.col("__tbar"))

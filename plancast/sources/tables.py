@@ -36,6 +36,8 @@ _DDL = {
         "order_id STRING, customer_id STRING, order_status STRING, "
         "order_purchase_timestamp TIMESTAMP_NTZ, order_approved_at TIMESTAMP_NTZ"
     ),
+    "hourly_load": "region STRING, ts TIMESTAMP_NTZ, load_mw DOUBLE",
+    "monthly_passengers": "line_id STRING, month STRING, passengers BIGINT",
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
     "orders": (
         "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
