@@ -1,21 +1,23 @@
 """Rolling 5-minute CPU means per server from a stream of readings.
 
-A watermarked windowed aggregation keeps per-bucket state; each micro-batch
-emits the buckets it changed (update mode) into its own partition, and the
-rollup table keeps the latest version of every bucket.  A bucket is final
-once the watermark passes its end.
+Readings are averaged per bucket in the stream's state.  A bucket is appended to the rollup table once, when the
+watermark passes its end, and never changes.  When a bounded input has ended, a closing mark moves the watermark past
+the last reading, so that the buckets that are still open are appended as well and their state is released.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.cleaning import clip, usable
 from plancast.functions.timegrid import instant_to_ntz, ntz_to_instant
-from plancast.streaming.common import file_stream, run_available, write_batch_partition
+from plancast.streaming.common import file_stream, run_available
+
+MARKS = "server_id STRING, ts TIMESTAMP_NTZ, cpu_pct DOUBLE"
+ROLLUP = "server_id STRING, bucket TIMESTAMP_NTZ, readings BIGINT, cpu_mean DOUBLE"
 
 
 def rollup_stream(readings: DataFrame, lateness: str, bucket: str = "5 minutes") -> DataFrame:
@@ -28,13 +30,6 @@ def rollup_stream(readings: DataFrame, lateness: str, bucket: str = "5 minutes")
     )
 
 
-def rollup_table(spark: SparkSession, path: str) -> DataFrame:
-    """Latest version of each (server, bucket)."""
-    d = spark.read.parquet(path)
-    latest = F.row_number().over(Window.partitionBy("server_id", "bucket").orderBy(F.col("batch").desc()))
-    return d.withColumn("__r", latest).where(F.col("__r") == 1).select("server_id", "bucket", "readings", "cpu_mean")
-
-
 def run_cpu_rollup(
     spark: SparkSession,
     source_folder: str,
@@ -42,13 +37,24 @@ def run_cpu_rollup(
     state_root: str,
     pattern: str = "*.parquet",
     lateness: str = "36500 days",
+    close: bool = True,
 ) -> DataFrame:
     """Process every available reading file and return the rollup table.
 
-    ``lateness`` is the watermark delay; the default accepts any late reading.
+    ``lateness`` is the watermark delay; the default accepts any late reading until the input has ended.  With
+    ``close`` the input counts as ended: open buckets are appended, and readings that reach them later are too late.
+    Without it they stay open for the next run.
     """
-    out = posixpath.join(state_root, "rollup")
-    agg = rollup_stream(file_stream(spark, source_folder, schema, pattern), lateness)
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch_partition(df, out, bid))
+    out, marks = posixpath.join(state_root, "buckets"), posixpath.join(state_root, "closing")
+    spark.createDataFrame([], MARKS).write.mode("append").parquet(marks)
+    arriving = file_stream(spark, source_folder, schema, pattern).select("server_id", "ts", "cpu_pct")
+    buckets = rollup_stream(arriving.unionByName(file_stream(spark, marks, MARKS)), lateness)
+    writer = buckets.writeStream.outputMode("append").format("parquet").option("path", out)
     run_available(writer, posixpath.join(state_root, "_checkpoint"))
-    return rollup_table(spark, out)
+    if close:
+        readings = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(source_folder).where(usable("cpu_pct"))
+        # The mark's own bucket lies so far ahead that it is never appended.
+        end = readings.agg(F.max("ts").alias("ts")).where("ts IS NOT NULL").withColumn("ts", F.expr(f"ts + INTERVAL {lateness} + INTERVAL 5 minutes"))
+        end.select(F.lit("").alias("server_id"), "ts", F.lit(0.0).alias("cpu_pct")).write.mode("append").parquet(marks)
+        run_available(writer, posixpath.join(state_root, "_checkpoint"))
+    return spark.read.schema(ROLLUP).parquet(out)
