@@ -16,7 +16,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language stays unclear."""
+    """Drops documents without letters, null and empty ones among them, and those whose language stays unclear.
+
+    Without any labelled document no language can be told, and all are dropped.
+    """
     net = langid.train(docs.where(~held_out(F.col("doc_id"), 4)))
     found = langid.predict(docs, net)
     unclear = (F.col("lang_pred") == langid.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
@@ -24,23 +27,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each near-duplicate class."""
+    """Keeps the document with the least id of each near-duplicate class; rows that repeat an id stay or go together."""
     return without_ids(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
+    """Drops documents that contain a benchmark item; null and empty texts contain none."""
     return without_ids(docs, decontaminate.find_leaks(docs, decontaminate.read_items(spark, sf_dir)))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets by a mark and keeps every document."""
+    """Replaces secrets by a mark and keeps every document; ``n_chars`` follows the text where it is a column."""
     clean = secrets.redact(docs, secrets.find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document, with the decoded text."""
+    """Token ids of every remaining document, with the decoded text; null and empty texts have no tokens."""
     return bpe.encode_decode(docs, bpe.default_vocabulary())
 
 

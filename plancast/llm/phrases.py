@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plancast.llm import bloom
-from plancast.llm.corpus import read_documents, slices
+from plancast.llm.corpus import read_documents, sent_if_small, slices
 from plancast.session import materialize
 
 #: Words of the longest phrase.
@@ -164,7 +164,7 @@ def score_phrases(counts: DataFrame, longest: int = LONGEST, best: int = BEST) -
     for side in ("left", "right"):
         phrases = phrases.join(single.select("lang", F.col("word").alias(f"{side}_0"), F.col("word_f").alias(f"{side}_f1")), ["lang", f"{side}_0"])
     total = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
-    phrases = phrases.where(F.greatest(F.coalesce("left_more", F.lit(0)), F.coalesce("right_more", F.lit(0))) < F.col("f")).join(total, "lang")
+    phrases = phrases.where(F.greatest(F.coalesce("left_more", F.lit(0)), F.coalesce("right_more", F.lit(0))) < F.col("f")).join(sent_if_small(total), "lang")
 
     wide = lambda name: F.col(name).cast("decimal(20,0)")
 

@@ -33,8 +33,10 @@ REFERENCE = r"^[$]\{?[A-Za-z_]+\}?$|^<[^<>]+>$|^[A-Za-z_.]+[(\[]|^(?i:none|null|
 SAMPLE_PATHS = r"(?i)(^|[^a-z])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([^a-z]|$)"
 #: Published key formats with a fixed prefix.
 ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
-#: Numbers, addresses and host names, and texts that stand in for a key.
-HARMLESS = r"^[0-9.+/_-]+$|^[a-z0-9-]+(\.[a-z0-9-]+)*\.[a-z]{2,}$|(?i)example|changeme|placeholder|xxxx|0000000"
+#: Numbers, host names, names of files in folders, and texts that stand in for a key.
+HARMLESS = r"^[0-9.+/_-]+$|^[A-Za-z0-9_.-]*(/[A-Za-z0-9_.-]+)+\.[a-z]{1,4}$|^[a-z0-9-]+(\.[a-z0-9-]+)*\.[a-z]{2,}$|(?i)example|changeme|placeholder|xxxx|0000000"
+#: What follows the first half of an e-mail address.
+ADDRESS = r"^@($|[A-Za-z0-9-]+\.)"
 #: Labelled findings of each label that the forest learns from, at most.
 SAMPLE_FINDINGS = 10_000
 #: Texts that a word must occur in to count as a dictionary word.
@@ -98,7 +100,7 @@ def with_features(found: DataFrame, cover: DataFrame) -> DataFrame:
 
 
 def known_labels(found: DataFrame) -> DataFrame:
-    """Labels the findings that need no judgement: 1 for issued formats and named values, 0 for numbers, hosts and stand-ins.
+    """Labels the findings that need no judgement: 1 for issued formats and named values, 0 for numbers, addresses, hosts and stand-ins.
 
     A named value that is a single common word without quotes, or a reference to another place, is labelled 0.
 
@@ -106,13 +108,16 @@ def known_labels(found: DataFrame) -> DataFrame:
     """
     named = (F.col("key_word_before") == 1) & (F.col("assigned") == 1) & F.col("value").rlike("[A-Za-z]")
     plain = (F.col("dictionary") == 1) & (F.col("quoted") == 0)
-    label = F.when(F.col("value").rlike(HARMLESS) | F.col("value").rlike(REFERENCE) | plain, 0.0).when(F.col("value").rlike(ISSUED) | named, 1.0)
+    label = F.when(F.col("after").rlike(ADDRESS) | F.col("value").rlike(HARMLESS) | F.col("value").rlike(REFERENCE) | plain, 0.0).when(F.col("value").rlike(ISSUED) | named, 1.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 
-def judge(found: DataFrame, labelled: DataFrame, sample_findings: int = SAMPLE_FINDINGS) -> DataFrame:
+def judge(found: DataFrame, labelled: DataFrame, sample_findings: int = SAMPLE_FINDINGS, by_rule: bool = False) -> DataFrame:
     """Adds ``score``, the forest's probability that a finding is a secret.
 
+    Labels ``by_rule`` depend on the words around a finding.  Each such finding is then learnt from twice, with these
+    words and without, so that the forest can judge keys that stand alone by their own form.
+
     The forest learns from up to ``sample_findings`` distinct findings of each label, chosen by hash.  With harmless
     ones only, these score 0 and all others 1; with secrets only or without any, nothing can be removed and the
     score is 1.  Keys in a published format always score 1, unless they stand in for a key.
@@ -120,7 +125,11 @@ def judge(found: DataFrame, labelled: DataFrame, sample_findings: int = SAMPLE_F
     issued = F.col("value").rlike(ISSUED) & ~F.col("value").rlike(HARMLESS)
     distinct = labelled.select("value", "label", *FEATURES).dropDuplicates(["value", "label"])
     drawn = lambda label: distinct.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(sample_findings)
-    sample = materialize(drawn(0).unionAll(drawn(1)))
+    sample = drawn(0).unionAll(drawn(1))
+    if by_rule:
+        sample = sample.withColumn("seen", F.explode(F.array(F.lit(1.0), F.lit(0.0))))
+        sample = sample.withColumns({c: F.col(c) * F.col("seen") for c in ("key_word_before", "assigned", "quoted")}).drop("seen")
+    sample = materialize(sample)
     labels = [r.label for r in sample.select("label").distinct().collect()]
     if labels == [0]:
         harmless = labelled.select("value", F.lit(0.0).alias("score")).distinct()
@@ -151,21 +160,22 @@ def find_secrets(
     """
     found = candidates(docs, id_col, text_col, path_col)
     full = materialize(with_features(found, dictionary_cover(found, docs, text_col)))
-    return judge(full, labelled if labelled is not None else known_labels(full)).where(F.col("score") >= min_score).select("doc_id", "text_key", "nth", "value", "score")
+    judged = judge(full, labelled) if labelled is not None else judge(full, known_labels(full), by_rule=True)
+    return judged.where(F.col("score") >= min_score).select("doc_id", "text_key", "nth", "value", "score")
 
 
 def redact(docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret of ``find_secrets`` replaced by a mark; all else stays as it is."""
     own = materialize(secrets.groupBy("doc_id", "text_key").agg(F.collect_set("nth").alias("hidden_places")))
     own = own.select(F.col("doc_id").alias("hidden_id"), F.col("text_key").alias("hidden_key"), "hidden_places")
-    text = F.col(text_col)
+    text, places = docs[text_col], own["hidden_places"]
     same = (docs[id_col] == F.col("hidden_id")) & (F.xxhash64(docs[text_col]) == F.col("hidden_key"))
     joined = docs.join(sent_if_small(own), same, "left")
     found = _matches(text)
-    marked = F.transform(found, lambda value, i: F.when(F.array_contains("hidden_places", i), F.lit(MARK)).otherwise(value))
+    marked = F.transform(found, lambda value, i: F.when(F.array_contains(places, i), F.lit(MARK)).otherwise(value))
     whole = F.zip_with(F.split(text, CANDIDATE), marked, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
-    clean = F.when(F.col("hidden_places").isNotNull(), F.array_join(whole, "")).otherwise(text)
-    return joined.withColumn(text_col, clean).select(docs.columns)
+    clean = F.when(places.isNotNull(), F.array_join(whole, "")).otherwise(text)
+    return joined.select([clean.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
