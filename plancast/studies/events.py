@@ -148,19 +148,18 @@ def observed_covariate_asof(
 
 
 def payment_kpis() -> list:
-    """(metric name, aggregate) pairs of the KPI table."""
+    """What next week's budget and roster need to know, as (metric name, aggregate) pairs.
+
+    Nodes are paid and analysts rostered by the hour, contracts cap the nodes that run at once, and the spread between
+    the busy and the expected case tells how much of the budget is a reserve.
+    """
     return [
-        ("forecast_horizon_hours", F.count(F.lit(1))),
-        ("avg_p50_transactions_per_hour", F.avg("point")),
-        ("avg_q90_transactions_per_hour", F.avg("q90")),
-        ("max_q90_transactions_per_hour", F.max("q90")),
-        ("avg_nodes_needed", F.avg("nodes")),
-        ("max_nodes_needed", F.max("nodes")),
-        ("avg_analysts_needed", F.avg("analysts")),
-        ("max_analysts_needed", F.max("analysts")),
-        ("high_risk_hours", F.sum(F.when(F.col("risk") == "high", 1).otherwise(0))),
-        ("avg_estimated_latency_ms", F.avg("latency_ms")),
-        ("max_estimated_latency_ms", F.max("latency_ms")),
+        ("expected_transactions", F.sum("point")),
+        ("reserve_transactions", F.sum(F.col("q90") - F.col("point"))),
+        ("node_hours", F.sum("nodes")),
+        ("most_nodes_at_once", F.max("nodes")),
+        ("analyst_hours", F.sum("analysts")),
+        ("share_of_hours_at_risk", F.avg((F.col("risk") == "high").cast("double"))),
     ]
 
 

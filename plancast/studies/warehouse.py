@@ -72,15 +72,14 @@ def fulfilment_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_kpis() -> list:
-    """(metric name, aggregate) pairs of the KPI table."""
+    """What the month's staffing needs to know, as (metric name, aggregate) pairs: hours to hire, the fullest day, and
+    the orders that the present shift cannot handle."""
     return [
-        ("forecast_horizon_days", F.count(F.lit(1))),
-        ("avg_p50_orders_per_day", F.avg("point")),
-        ("avg_q90_orders_per_day", F.avg("q90")),
-        ("max_q90_orders_per_day", F.max("q90")),
-        ("avg_staff_needed", F.avg("staff")),
-        ("max_packing_stations", F.max("stations")),
-        ("high_delay_risk_days", F.sum(F.when(F.col("delay_risk") == "high", 1).otherwise(0))),
+        ("expected_orders", F.sum("point")),
+        ("labour_hours", F.sum("labour_hours")),
+        ("picker_hours", F.sum("picker_hours")),
+        ("staff_on_fullest_day", F.max("staff")),
+        ("orders_beyond_shift", F.sum(F.greatest(-F.col("capacity_gap"), F.lit(0.0)))),
     ]
 
 

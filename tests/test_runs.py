@@ -68,8 +68,7 @@ def test_capacity_runs_write_plan_and_kpis(spark, small_root, job, tables, plan_
     kpis = {r.metric: r.value for r in spark.read.parquet(written["kpis"].path).collect()}
     assert len(kpis) == written["kpis"].rows and all(v is not None and math.isfinite(v) for v in kpis.values())
     plan = spark.read.parquet(written["plan"].path).collect()
-    peak = next(v for k, v in kpis.items() if k.startswith("max_q90"))
-    assert peak == pytest.approx(max(r.q90 for r in plan))
+    assert next(v for k, v in kpis.items() if k.startswith("expected_")) == pytest.approx(sum(r.point for r in plan))
 
 
 def test_payments_run_counts_flagged_events(spark, small_root):
