@@ -32,7 +32,7 @@ from plancast.session import shared_dir
 #: Words in the lexicon, the most frequent ones; the others are merged when met.
 LEXICON_WORDS = 200_000
 #: Bytes of remembered words and their tokens after which a process starts a new memory; it keeps the one before, too.
-MEMORY_BYTES = 24 << 20
+MEMORY_BYTES = 64 << 20
 #: What Python needs for a remembered word beside its letters and tokens.
 ENTRY_BYTES = 290
 
