@@ -30,7 +30,7 @@ def regular_grid(
     ``df`` is unique on ``(keys, ts)`` with ``ts`` on the series' step.  With
     ``span='own'`` each series runs from its first to its last row; with
     ``span='shared'`` every series runs from the overall first to the overall
-    last ``ts``.  Added rows carry NULL in every other column and
+    last ``ts``, with ``span='open'`` from its own first to the overall last.  Added rows carry NULL in every other column and
     ``filled_col`` = true.
 
     Each observed row emits itself and the missing steps up to its successor,
@@ -43,10 +43,11 @@ def regular_grid(
     lo = F.lit(0)
     hi = gap_after
     work = df
-    if span == "shared":
+    if span in ("shared", "open"):
         bounds = df.agg(F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
         work = with_constants(df, bounds)
-        lo = F.when(prv.isNull(), -freq.diff(F.col("__lo"), F.col(ts))).otherwise(F.lit(0))
+        if span == "shared":
+            lo = F.when(prv.isNull(), -freq.diff(F.col("__lo"), F.col(ts))).otherwise(F.lit(0))
         hi = F.when(nxt.isNull(), freq.diff(F.col(ts), F.col("__hi"))).otherwise(gap_after)
     elif span != "own":
         raise ValueError(f"unknown span {span!r}")

@@ -8,6 +8,7 @@ all series windows share one partitioning.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -377,8 +378,10 @@ def retail_forecast_summary(spark: SparkSession, summary: dict, path: str) -> No
 COVARIATES = ["promo", "wd_sin", "wd_cos", "weekend"]
 
 
-def covariate_windows(daily: DataFrame, pairs: DataFrame, anchor: DataFrame, context: int, horizon: int, plan: DataFrame | None) -> DataFrame:
-    """Windows with target and covariates for ``pairs`` at the one-row ``anchor``.
+def covariate_windows(
+    daily: DataFrame, pairs: DataFrame, anchor: DataFrame, context: int, horizon: int, plan: DataFrame | None, days_before: Sequence[int] = (0,)
+) -> DataFrame:
+    """Windows with target and covariates for ``pairs``, ``days_before`` the one-row ``anchor``.
 
     Context days run from ``max(first sale, anchor - C + 1)`` with absent
     days 0; future days carry the actual sale where a row exists.  The
@@ -387,7 +390,8 @@ def covariate_windows(daily: DataFrame, pairs: DataFrame, anchor: DataFrame, con
     None.
     """
     first = daily.groupBy(*KEYS).agg(F.min("date").alias("__first")).join(pairs, on=KEYS, how="left_semi")
-    first = with_constants(first, anchor).where(F.col("__first") <= F.col("anchor"))
+    anchors = F.explode(F.array(*[F.date_sub("anchor", d) for d in days_before]))
+    first = with_constants(first, anchor).withColumn("anchor", anchors).where(F.col("__first") <= F.col("anchor"))
     lo = F.greatest(F.datediff("__first", "anchor"), F.lit(-context + 1))
     frame = first.select(*KEYS, "anchor", F.explode(F.sequence(lo, F.lit(horizon))).alias("step")).withColumn(
         "date", F.date_add("anchor", F.col("step"))
@@ -419,14 +423,9 @@ def _requested_windows(spark: SparkSession, root: str, context: int = 256, horiz
     return covariate_windows(daily, req.select(*KEYS).distinct(), anchor, context, horizon, req)
 
 
-def _checkpointed_windows(spark: SparkSession, root: str, horizon: int) -> DataFrame:
-    """Requested windows with the static covariates item family and store cluster,
-    checkpointed once: the covariate forecast reads them in five branches.
-
-    The store table is a fixed-size dimension (one row per store), so it is
-    broadcast; the item table grows with the data and is joined normally.
-    """
-    w = _requested_windows(spark, root, horizon=horizon)
+def checkpointed_windows(spark: SparkSession, root: str, w: DataFrame) -> DataFrame:
+    """Windows ``w`` with the static covariates item family and store cluster,
+    checkpointed once: the covariate forecast reads them in five branches."""
     fam = read_table(spark, root, "item_master").select("item_nbr", F.coalesce("family", F.lit("unknown")).alias("family"))
     stores = read_table(spark, root, "store_master").select("store_nbr", "cluster")
     w = w.join(fam, on="item_nbr", how="left").fillna("unknown", subset=["family"])
@@ -443,7 +442,7 @@ def cluster_levels(spark: SparkSession, root: str) -> list[int]:
 def _pooled_covariate_forecast(spark: SparkSession, root: str, horizon: int, order: str) -> DataFrame:
     from plancast.operators.covariates import forecast_with_covariates
 
-    w = _checkpointed_windows(spark, root, horizon)
+    w = checkpointed_windows(spark, root, _requested_windows(spark, root, horizon=horizon))
     fc = forecast_with_covariates(
         w, KEYS, horizon, SEASON, COVARIATES, pool_by=["family", "anchor"], order=order,
         categorical={"cluster": cluster_levels(spark, root)},

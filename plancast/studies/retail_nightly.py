@@ -13,9 +13,10 @@ from plancast.operators.allocation import allocate
 from plancast.operators.forecaster import quantile_forecast
 from plancast.operators.stats import pack_series, trailing_stats
 from plancast.session import materialize, shared_dir
+from plancast.sources.exports import load_exports
 from plancast.sources.files import is_committed, write_tables
 from plancast.sources.publish import current, publish, write_version
-from plancast.sources.tables import read_table
+from plancast.sources.tables import RAW_SCHEMAS, read_table
 from plancast.studies import retail
 from plancast.studies.audit import run_key
 
@@ -142,3 +143,10 @@ def monitor_errors(grid: DataFrame, items: DataFrame, forecasts: DataFrame | Non
 
 def retail_forecast_monitor(spark: SparkSession, root: str, forecasts: DataFrame | None = None) -> DataFrame:
     return monitor_errors(retail.retail_daily_grid(spark, root), read_table(spark, root, "item_master"), forecasts)
+
+
+# ---------------------------------------------------------------- arriving exports
+def load_sales_exports(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """Loads new CSV exports of the sales table from ``folder``; all lines so far, broken ones with their text in ``raw``."""
+    lines, broken = load_exports(spark, folder, RAW_SCHEMAS["sales_history"], ["id", "date", *KEYS], base)
+    return lines.unionByName(broken, allowMissingColumns=True)
