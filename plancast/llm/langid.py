@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plancast.llm.corpus import held_out, read_documents
+from plancast.llm.corpus import held_out, read_documents, sent_if_small
+from plancast.session import materialize
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 BYTE_DIMS = 8
-#: Labelled texts of each language that the network learns from, at most.
-SAMPLE_DOCS = 1_000
+#: Labelled texts of each language that the network learns from, at most, and windows taken from them in all.
+SAMPLE_DOCS, SAMPLE_WINDOWS = 1_000, 3_000
 EPOCHS = 5
 UNKNOWN = "und"
 
@@ -107,25 +108,42 @@ def windows_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW), counts
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> ByteConvNet | None:
-    """A network fitted on one stretch of up to ``sample_docs`` labelled texts of each language, chosen by a hash of their ids.
+def training_windows(labelled: DataFrame, text_col: str, lang_col: str, key_col: str, sample_docs: int, sample_windows: int) -> DataFrame:
+    """``lang`` and ``window`` (bytes) of the sampled texts: each text's first in random order, then each one's second, and so on.
 
-    Rows without a text or language are left out.  None if no language is left to learn.
+    Texts are drawn by a hash of their ids, windows by a hash of their places, so all parts of a text are as likely.
     """
     order = F.xxhash64(F.col(key_col).cast("string"))
-    rows = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
-    # Each text gives 384 characters from a place that its hash chooses, so that junk amid a text is learnt too.
-    start = F.pmod(order, F.greatest(F.length(text_col) - 384, F.lit(1))).cast("int") + 1
-    rows = rows.select(order.alias("o"), F.substring(F.col(text_col), start, F.lit(384)).alias("t"), F.col(lang_col).cast("string").alias("l"))
-    # Spark keeps the least rows of a language within each task before it deals them out by language.
-    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("l").orderBy("o", "t")))
-    sample = sorted(ranked.where(F.col("n") <= sample_docs).drop("n").collect())
+    rows = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(order.alias("o"), F.col(text_col).cast("string").alias("t"), F.col(lang_col).cast("string").alias("lang"))
+    # A language's share is drawn before any row moves, half as much again as needed, so that none fills a task.
+    share = F.least(F.lit(1.0), (1.5 * sample_docs + 50) / F.col("n"))
+    sizes = sent_if_small(materialize(rows.groupBy("lang").agg(F.count("*").alias("n"))))
+    drawn = rows.join(sizes, "lang").where(F.pmod("o", F.lit(1_000_003)) < share * 1_000_003)
+    ranked = drawn.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("o", F.xxhash64("t"))))
+    texts = ranked.where(F.col("r") <= sample_docs).select("lang", "r", F.encode("t", "UTF-8").alias("b"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("b"), F.lit(1)), F.lit(WINDOW))
+    # Only the places that can be chosen are cut out of the texts.
+    places = F.slice(F.array_sort(F.transform(starts, lambda at: F.struct(F.xxhash64("r", at).alias("h"), at.alias("at")))), 1, sample_windows)
+    cut = texts.select("lang", "r", "b", F.posexplode(places).alias("turn", "place")).select("lang", "r", "turn", F.col("b").substr(F.col("place.at"), F.lit(WINDOW)).alias("window"))
+    turns = Window.partitionBy("lang").orderBy("turn", "r")
+    return cut.withColumn("k", F.row_number().over(turns)).where(F.col("k") <= sample_windows).select("lang", "k", "window")
+
+
+def train(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
+    sample_docs: int = SAMPLE_DOCS, sample_windows: int = SAMPLE_WINDOWS,
+) -> ByteConvNet | None:
+    """A network fitted on up to ``sample_windows`` windows from up to ``sample_docs`` labelled texts of each language.
+
+    Rows without a letter or language are left out.  None if no language is left to learn.
+    """
+    sample = sorted(training_windows(labelled, text_col, lang_col, key_col, sample_docs, sample_windows).collect())
     if not sample:
         return None
-    labels = sorted({r.l for r in sample})
+    labels = sorted({r.lang for r in sample})
     net = ByteConvNet(labels)
-    windows, counts = windows_of([r.t for r in sample])
-    net.fit(windows, np.repeat([labels.index(r.l) for r in sample], counts))
+    windows = np.frombuffer(b"".join(bytes(r.window).ljust(WINDOW) for r in sample), np.uint8).reshape(-1, WINDOW)
+    net.fit(windows, np.array([labels.index(r.lang) for r in sample]))
     return net
 
 
