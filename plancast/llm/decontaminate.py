@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.llm.corpus import Terms, read_documents, words_of
+from plancast.session import materialize
 
 K1, B = 1.2, 0.75
 #: Share of an item's own score from which a passage is looked at.
@@ -42,22 +43,24 @@ def overlap(part: list, passage: list) -> float:
 
 
 class ItemIndex:
-    """Postings of normalised BM25 impacts by term, with their greatest value per block of items."""
+    """Postings of normalised BM25 impacts by term, with their greatest value per block of items.
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]):
+    ``spread`` (items by word), ``total`` and ``mean_words`` describe all items, of which these may be a part.
+    """
+
+    def __init__(self, items: list[tuple[int, str | None, str | None]], spread: dict[str, int], total: int, mean_words: float):
         parts = [(i, words_of(q), words_of(a)) for i, q, a in items]
         self.items = [x for x in parts if x[1] or x[2]]
         counts = [Counter(q + a) for _, q, a in self.items]
         sizes = np.array([c.total() for c in counts], float)
         self.longest = int(sizes.max()) if len(sizes) else 0
-        spread = Counter(w for c in counts for w in c)
-        weight = {w: np.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
+        weight = {w: np.log(1 + (total - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
         self.terms = Terms(set(spread))
         number_of = self.terms.number
         self.items = [(i, *([number_of[w] for w in part] for part in qa)) for i, *qa in self.items]
         self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in range(len(number_of) + 1)]
         for number, own in enumerate(counts):
-            damp = K1 * (1 - B + B * sizes[number] / sizes.mean())
+            damp = K1 * (1 - B + B * sizes[number] / mean_words)
             impact = {w: weight[w] * n * (K1 + 1) / (n + damp) for w, n in own.items()}
             total = sum(impact.values())
             for word, value in impact.items():
@@ -116,6 +119,18 @@ class ItemIndex:
         return [(*k, *v) for k, v in best.items()]
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """``part``, ``words`` (different ones) and ``size`` (all) of every item with a word."""
+
+    def run(batches):
+        for batch in batches:
+            own = [words_of(q) + words_of(a) for q, a in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            words = pa.array([sorted(set(w)) for w in own], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), words, pa.array(map(len, own), pa.int64())], ["part", "words", "size"])
+
+    return items.select("part", "question", "answer").mapInArrow(run, "part long, words array<string>, size long").where("size > 0")
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -136,11 +151,19 @@ def find_leaks(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     own = items.select(F.col("item_id").cast("long"), F.col("question").cast("string"), F.col("answer").cast("string")).where("item_id IS NOT NULL")
     parts = max(1, -(-own.count() // index_items))
-    part = F.pmod(F.xxhash64("item_id"), F.lit(parts))
+    own = own.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    # Words weigh the same in every index: they are counted over all items.
+    words = materialize(item_words(own))
+    total, mean_words = words.agg(F.count("*"), F.avg("size")).first()
+    each = words.select("part", F.explode("words").alias("word"))
+    spread = each.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    spread = materialize(spread) if parts > 1 else spread
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
     def search(number: int) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(sorted(tuple(r) for r in own.where(part == number).fillna("").collect())))
+        here = sorted(tuple(r) for r in own.where(F.col("part") == number).drop("part").fillna("").collect())
+        known = {r.word: r.n for r in spread.where(F.array_contains("parts", F.lit(number).cast("long"))).select("word", "n").collect()}
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(here, known, total, mean_words))
 
         def run(batches):
             for batch in batches:
