@@ -39,6 +39,35 @@ even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE
 License for more details.
 """
 
+#: Notices of the same wording for other versions and sister licences.
+GPL_2_NOTICE = GPL_3_NOTICE.replace("version 3", "version 2")
+LGPL_3_NOTICE = GPL_3_NOTICE.replace("General Public", "Lesser General Public")
+AGPL_3_NOTICE = GPL_3_NOTICE.replace("General Public", "Affero General Public")
+LGPL_2_NOTICE = LGPL_3_NOTICE.replace("program", "library").replace("version 3", "version 2.1")
+
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+
+BSD_NO_ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 MPL_2_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -63,16 +92,27 @@ commercial or non-commercial, and by any means.
 
 #: Text by licence and form; a reference names a licence in one line without quoting it.
 TEMPLATES = {
+    "AGPL-3.0": AGPL_3_NOTICE,
+    "AGPL-3.0 reference": "GNU Affero General Public License, version 3",
     "Apache-2.0": APACHE_NOTICE,
     "Apache-2.0 reference": "Licensed under the Apache License, Version 2.0.",
+    "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "BSD-2-Clause reference": "BSD 2-Clause License",
+    "BSD-3-Clause": BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER,
+    "BSD-3-Clause reference": "BSD 3-Clause License",
     "CC-BY-4.0 reference": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0 reference": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0 reference": "Licensed under CC BY-SA 4.0.",
     "CC0-1.0 reference": "CC0 1.0 Universal",
+    "GPL-2.0": GPL_2_NOTICE,
     "GPL-2.0 reference": "GNU General Public License, version 2",
     "GPL-3.0": GPL_3_NOTICE,
     "GPL-3.0 reference": "GNU General Public License, version 3",
     "ISC": ISC,
+    "LGPL-2.1": LGPL_2_NOTICE,
+    "LGPL-2.1 reference": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": LGPL_3_NOTICE,
+    "LGPL-3.0 reference": "GNU Lesser General Public License, version 3",
     "MIT": MIT,
     "MIT reference": "under the MIT License",
     "MPL-2.0": MPL_2_NOTICE,

@@ -96,19 +96,36 @@ class Templates:
         words = self.terms.of(text)
         has = np.bincount(words, minlength=self.counts.shape[1])
         has[0] = 0
-        out, leasts = [], np.where(self.sizes <= ONE_LINE_WORDS, 1.0, least)
-        for t in np.flatnonzero(np.minimum(self.counts, has).sum(axis=1) >= leasts * self.sizes):
-            least = leasts[t]
+        passages, leasts = [], np.where(self.sizes <= ONE_LINE_WORDS, 1.0, least)
+        for t in np.flatnonzero(np.minimum(self.counts, has).sum(axis=1) >= leasts * self.sizes).tolist():
             # Passages of twice the template's length hold every copy whole, so that another one elsewhere hides no anchor.
-            size, best = int(self.sizes[t]), (0.0, 0, 0)
+            size = int(self.sizes[t])
             for at in range(0, len(words), size):
                 part = words[at : at + 2 * size]
-                if np.minimum(self.counts[t], np.bincount(part, minlength=len(has))).sum() >= least * size:
+                if np.minimum(self.counts[t], np.bincount(part, minlength=len(has))).sum() >= leasts[t] * size:
                     pairs = align(part.tolist(), self.words[t])
-                    best = max(best, (len(pairs) / size, -(at + pairs[0][0]), at + pairs[-1][0]) if pairs else best)
-            if best[0] >= least:
-                out.append((self.names[t], best[0], -best[1], best[2]))
-        return out
+                    if pairs and len(pairs) >= leasts[t] * size:
+                        passages.append((t, len(pairs) / size, [at + i for i, _ in pairs]))
+        best: dict[int, tuple[float, int, int]] = {}
+        for t, coverage, places in self._told_apart(passages):
+            best[t] = max(best.get(t, (0.0, 0, 0)), (coverage, -places[0], places[-1]))
+        return [(self.names[t], c, -first, last) for t, (c, first, last) in sorted(best.items())]
+
+    def _told_apart(self, passages: list[tuple[int, float, list[int]]]) -> list[tuple[int, float, list[int]]]:
+        """Passages less those that match another licence better.
+
+        Sister licences share most of their words.  Where texts, or references, of several match the same words, the
+        one with the most matched words holds, then the one with the highest coverage.
+        """
+        owner: dict[tuple[bool, int], int] = {}
+        kept = []
+        for t, coverage, places in sorted(passages, key=lambda p: (-len(p[2]), -p[1], p[0], p[2][0])):
+            short = bool(self.sizes[t] <= ONE_LINE_WORDS)
+            if 2 * sum(owner.get((short, at), t) != t for at in places) <= len(places):
+                kept.append((t, coverage, places))
+                for at in places:
+                    owner.setdefault((short, at), t)
+        return kept
 
 
 def find_licenses(
@@ -121,7 +138,7 @@ def find_licenses(
     """One row per document and licence found in it: ``license``, ``coverage``, ``first_word`` and ``last_word``.
 
     Words count from 0, without those that have no letter or digit.  The passage with the highest coverage is
-    told, the earliest of equals.  Case and punctuation do not matter.  Null and empty texts have no licence;
+    told, the earliest of equals; a passage counts for the licence that it matches best.  Case and punctuation do not matter.  Null and empty texts have no licence;
     repeated rows are reported each; other columns are ignored.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())])
