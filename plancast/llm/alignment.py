@@ -21,8 +21,8 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plancast.llm.corpus import read_documents, slices, stored
-from plancast.session import materialize
+from plancast.llm.corpus import read_documents, slices
+from plancast.session import materialize, stored
 
 #: How byte-level vocabularies of this kind split a text before they merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

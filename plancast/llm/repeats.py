@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.llm import bloom
-from plancast.llm.corpus import read_documents, sent_if_small, stored, text_bytes
-from plancast.session import materialize
+from plancast.llm.corpus import read_documents, sent_if_small, text_bytes
+from plancast.session import materialize, stored
 
 LENGTH, GRAM, BLOCK = 100, 24, 20
 #: Bytes of one shard whose suffixes are sorted together, and of the shards that one task merges.
