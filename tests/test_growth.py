@@ -8,8 +8,9 @@ import posixpath
 import pytest
 from pyspark.sql import functions as F
 
+from plancast import session
 from plancast.operators.covariates import one_hot, ridge_coefficients
-from plancast.studies import retail
+from plancast.studies import cloud, retail
 
 
 def _sales(spark, root: str, days: int) -> None:
@@ -37,3 +38,12 @@ def test_covariate_windows_are_kept_compressed(spark, tmp_path):
     spark.createDataFrame([(1, "Q", "A", 2)], "store_nbr BIGINT, city STRING, store_type STRING, cluster INT").write.parquet(f"{root}/store_master.parquet")
     windows = retail.checkpointed_windows(spark, root, spark.createDataFrame([(1, 1, 0.5)], "store_nbr BIGINT, item_nbr BIGINT, y DOUBLE"))
     assert all(f.endswith(".zstd.parquet") for f in windows.inputFiles()) and windows.first().cluster == 2
+
+
+def test_servers_are_dealt_into_more_parts_as_their_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    ts = F.timestamp_add("MINUTE", (F.col("id") / 3).cast("int") * 5, F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz"))
+    readings = spark.range(300).select((F.col("id") % 3).cast("string").alias("server_id"), ts.alias("ts"), F.lit(20.0).alias("cpu_pct"))
+    readings.write.parquet(str(tmp_path / "server_cpu.parquet"))
+    grid = cloud.server_cpu_grid(spark, str(tmp_path))
+    assert grid.rdd.getNumPartitions() == 30 and grid.count() == 300
