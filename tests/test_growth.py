@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plancast import session
+from plancast.operators.baselines import seasonal_band
 from plancast.operators.covariates import one_hot, ridge_coefficients
 from plancast.studies import cloud, retail
 
@@ -47,3 +48,14 @@ def test_servers_are_dealt_into_more_parts_as_their_table_grows(spark, tmp_path,
     readings.write.parquet(str(tmp_path / "server_cpu.parquet"))
     grid = cloud.server_cpu_grid(spark, str(tmp_path))
     assert grid.rdd.getNumPartitions() == 30 and grid.count() == 300
+
+
+def test_seasonal_band_reads_its_contexts_once(spark):
+    rows = [("long", 9, s, float(s)) for s in range(-3, 1)] + [("short", 9, 0, 7.0)]
+    band = seasonal_band(spark.createDataFrame(rows, "k STRING, anchor INT, step INT, y DOUBLE"), ["k"], 3, 2, 2)
+    assert "Union" not in band._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.k, r.step, r.point, r.low, r.high, r.phase_values) for r in band.collect())
+    assert found == [
+        ("long", 1, -1.0, -3.0, -1.0, 2), ("long", 2, 0.0, -2.0, 0.0, 2), ("long", 3, -1.0, -3.0, -1.0, 2),
+        ("short", 1, 7.0, 7.0, 7.0, 1), ("short", 2, 7.0, 7.0, 7.0, 1), ("short", 3, 7.0, 7.0, 7.0, 1),
+    ]
