@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plancast import session
 from plancast.operators.baselines import seasonal_band
 from plancast.operators.covariates import one_hot, ridge_coefficients
-from plancast.studies import cloud, retail
+from plancast.studies import backtests, cloud, retail
 
 
 def _sales(spark, root: str, days: int) -> None:
@@ -59,3 +59,12 @@ def test_seasonal_band_reads_its_contexts_once(spark):
         ("long", 1, -1.0, -3.0, -1.0, 2), ("long", 2, 0.0, -2.0, 0.0, 2), ("long", 3, -1.0, -3.0, -1.0, 2),
         ("short", 1, 7.0, 7.0, 7.0, 1), ("short", 2, 7.0, 7.0, 7.0, 1), ("short", 3, 7.0, 7.0, 7.0, 1),
     ]
+
+
+def test_study_series_are_dealt_into_more_parts_as_the_tables_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    rows = [("load", str(i % 4), dt.datetime(2024, 1, 1 + i // 4), 1.0, False) for i in range(40)]
+    series = spark.createDataFrame(rows, "study STRING, series STRING, ts TIMESTAMP_NTZ, y DOUBLE, holiday BOOLEAN")
+    monkeypatch.setattr(backtests, "study_series", lambda *_: series)
+    monkeypatch.setattr(backtests, "read_table", lambda *_: series)
+    assert backtests.numbered_series(spark, str(tmp_path), with_retail=False).rdd.getNumPartitions() == 24
