@@ -68,3 +68,10 @@ def test_study_series_are_dealt_into_more_parts_as_the_tables_grow(spark, tmp_pa
     monkeypatch.setattr(backtests, "study_series", lambda *_: series)
     monkeypatch.setattr(backtests, "read_table", lambda *_: series)
     assert backtests.numbered_series(spark, str(tmp_path), with_retail=False).rdd.getNumPartitions() == 24
+
+
+def test_sales_series_are_dealt_into_more_parts_as_their_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    _sales(spark, str(tmp_path), 50)
+    grid = retail.retail_daily_grid(spark, str(tmp_path))
+    assert grid.rdd.getNumPartitions() == 20 and grid.count() == 200
