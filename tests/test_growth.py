@@ -75,3 +75,10 @@ def test_sales_series_are_dealt_into_more_parts_as_their_table_grows(spark, tmp_
     _sales(spark, str(tmp_path), 50)
     grid = retail.retail_daily_grid(spark, str(tmp_path))
     assert grid.rdd.getNumPartitions() == 20 and grid.count() == 200
+
+
+def test_recent_means_are_taken_in_more_parts_as_the_history_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    _sales(spark, str(tmp_path), 50)
+    means = retail.recent_mean_forecast(spark.read.parquet(str(tmp_path / "sales_history.parquet")))
+    assert means.rdd.getNumPartitions() == 20 and {r.point for r in means.collect()} == {1.5}
