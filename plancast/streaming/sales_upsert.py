@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.cleaning import clean_quantity, truthy
+from plancast.session import in_parts
 from plancast.streaming.common import file_stream, run_available, write_batch_partition
 
 KEYS = ["store_nbr", "item_nbr", "date"]
@@ -35,7 +36,7 @@ def apply_batch(lines: DataFrame, root: str, batch_id: int) -> None:
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
     """The staged daily table: all deltas merged per (store, item, date)."""
     d = spark.read.schema(DELTA_SCHEMA).parquet(posixpath.join(root, "deltas"))
-    return d.groupBy(*KEYS).agg(F.sum("unit_sales").alias("unit_sales"), F.bool_or("onpromotion").alias("onpromotion"))
+    return in_parts(d, KEYS, d.count()).groupBy(*KEYS).agg(F.sum("unit_sales").alias("unit_sales"), F.bool_or("onpromotion").alias("onpromotion"))
 
 
 def run_sales_upsert(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plancast import session
 from plancast.operators.baselines import seasonal_band
 from plancast.operators.covariates import one_hot, ridge_coefficients
+from plancast.streaming.sales_upsert import DELTA_SCHEMA, staged_table
 from plancast.studies import backtests, cloud, retail
 
 
@@ -82,3 +83,11 @@ def test_recent_means_are_taken_in_more_parts_as_the_history_grows(spark, tmp_pa
     _sales(spark, str(tmp_path), 50)
     means = retail.recent_mean_forecast(spark.read.parquet(str(tmp_path / "sales_history.parquet")))
     assert means.rdd.getNumPartitions() == 20 and {r.point for r in means.collect()} == {1.5}
+
+
+def test_staged_sales_are_merged_in_more_parts_as_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 10)
+    rows = [(1, i % 50, dt.date(2024, 1, 1), 1.0, True, i // 50) for i in range(100)]
+    spark.createDataFrame(rows, DELTA_SCHEMA).write.partitionBy("batch").parquet(str(tmp_path / "deltas"))
+    staged = staged_table(spark, str(tmp_path))
+    assert staged.rdd.getNumPartitions() == 10 and {r.unit_sales for r in staged.collect()} == {2.0}
