@@ -10,6 +10,7 @@ so filters of frequent short phrases keep the long tail of the longer ones away
 
 from __future__ import annotations
 
+from collections import Counter
 from importlib.resources import files
 
 import numpy as np
@@ -30,6 +31,8 @@ LEAST_COUNT = 100
 BEST = 2_000
 #: Text whose phrases a task counts together, and the distinct words it remembers before it starts anew.
 PART_BYTES, MEMORY_WORDS = 4 << 20, 400_000
+#: Counted phrases that a task holds before it hands them on.
+HELD_PHRASES = 1_000_000
 #: Signs that end a piece of text become line ends, tabs spaces.
 SIGNS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 
@@ -43,6 +46,7 @@ class Numbered:
     def __init__(self):
         self.known: dict[str, dict[bytes, int]] = {}
         self.words: list[bytes] = []
+        self.langs: list[str] = []
         self.hashes: list[int] = []
 
     def of(self, lang: str, text: bytes) -> np.ndarray:
@@ -52,6 +56,7 @@ class Numbered:
         for word in set(words).difference(known):
             known[word] = len(self.words)
             self.words.append(word)
+            self.langs.append(lang)
             self.hashes.append(xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang)))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
@@ -81,6 +86,55 @@ def distinct_phrases(ids: np.ndarray, hashes: np.ndarray, longest: int, frequent
         yield size, at[first[kept]], counts[kept], keys[kept]
 
 
+class Tally:
+    """Sums the counts of phrases over the texts of a task, so that a phrase is handed on once and not once per part."""
+
+    def __init__(self):
+        self.found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.held = 0
+        self.totals: Counter[str] = Counter()
+        self.words: Numbered | None = None
+
+    def add(self, keys: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> None:
+        """Counts of ``phrases``: a row of word numbers each, filled up with -1."""
+        self.found.append((keys, phrases, counts))
+        self.held += len(keys)
+
+    def merge(self) -> None:
+        keys, phrases, counts = (np.concatenate(x) for x in zip(*self.found))
+        order = np.argsort(keys)
+        keys, phrases, counts = keys[order], phrases[order], counts[order]
+        # Two phrases with the same key stay apart, as their words differ.
+        new = np.append(True, (keys[1:] != keys[:-1]) | (phrases[1:] != phrases[:-1]).any(axis=1))[: len(keys)]
+        starts = np.flatnonzero(new)
+        self.found = [(keys[starts], phrases[starts], np.add.reduceat(counts, starts) if len(starts) else counts)]
+        self.held = len(starts)
+
+    def rows(self):
+        """All that is held, as ``lang``, ``phrase`` and ``f``; the tally is empty afterwards."""
+        told = [(lang, b"", n) for lang, n in self.totals.items()]
+        if self.found:
+            self.merge()
+            _, phrases, counts = self.found[0]
+            for at in range(0, len(counts), 100_000):
+                some = phrases[at : at + 100_000]
+                sizes = (some >= 0).sum(axis=1).tolist()
+                word, lang = self.words.words, self.words.langs
+                told += [(lang[p[0]], b" ".join([word[i] for i in p[:n]]), f) for p, n, f in zip(some.tolist(), sizes, counts[at : at + 100_000].tolist())]
+                yield self._batch(told)
+                told = []
+        if told:
+            yield self._batch(told)
+        self.found, self.held = [], 0
+        self.totals.clear()
+
+    @staticmethod
+    def _batch(told: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*told), (pa.string(), pa.binary(), pa.int64()))]
+        columns[1] = columns[1].cast(pa.string())
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
+
+
 def _parts(batches):
     """Some texts at a time: their languages' words, the joined numbers, and the hashes of all words."""
     words = Numbered()
@@ -105,6 +159,27 @@ def _count_filter(texts: DataFrame, shortest: int, longest: int, least: int, sen
     return bloom.gathered(bloom.build(texts.mapInArrow(run, bloom.PACKED), least, most_levels=1), sent_bytes)
 
 
+def count_batches(batches, longest: int, frequent):
+    """``lang``, ``phrase`` and ``f`` of the phrases in a task's texts, each once as long as the task can hold them."""
+    tally = Tally()
+    for words, langs, texts, hashes in _parts(batches):
+        if words is not tally.words:  # its numbers mean other words
+            yield from tally.rows()
+            tally.words = words
+        ids = np.concatenate(texts)
+        for lang, text in zip(langs, texts):
+            tally.totals[lang] += int((text >= 0).sum())
+        for size, places, counts, keys in distinct_phrases(ids, hashes, longest, frequent):
+            phrases = np.full((len(places), longest), -1, np.int32)
+            phrases[:, :size] = ids[places[:, None] + np.arange(size)]
+            tally.add(keys, phrases, counts)
+        if tally.held > HELD_PHRASES:
+            tally.merge()
+            if tally.held > HELD_PHRASES // 2:
+                yield from tally.rows()
+    yield from tally.rows()
+
+
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, sent_bytes: int = bloom.SENT_BYTES) -> DataFrame:
     """Exact occurrences ``f`` of every phrase with ``least`` or more, per ``lang``; the phrase '' counts all words.
 
@@ -122,18 +197,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
             seen = sent.value[size > 2]
             return seen.levels(keys, 1) > 0 if seen else np.ones(len(keys), bool)
 
-        for words, langs, texts, hashes in _parts(batches):
-            ids = np.concatenate(texts)
-            text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-            told = [(lang, b"", int((t >= 0).sum())) for lang, t in zip(langs, texts)]
-            numbers = ids.tolist()
-            for size, places, counts, _ in distinct_phrases(ids, hashes, longest, test):
-                own = [langs[t] for t in text_of[places]]
-                named = [b" ".join([words.words[i] for i in numbers[p : p + size]]) for p in places.tolist()]
-                told += zip(own, named, counts.tolist())
-            columns = [pa.array(c, t) for c, t in zip(zip(*told), (pa.string(), pa.binary(), pa.int64()))]
-            columns[1] = columns[1].cast(pa.string())
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
+        return count_batches(batches, longest, test)
 
     counts = docs.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
     return counts.where((F.col("f") >= least) | (F.col("phrase") == ""))

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from plancast.llm import phrases
@@ -50,6 +51,20 @@ def test_phrases_equal_brute_force(spark, rows, best, sent):
     assert found == brute_force(rows, 6, best) and {r[0] for r in found} == {"en", "de", "und", "fr"}
 
 
+@pytest.mark.parametrize("held", [1_000_000, 50])  # 50: handed on early
+def test_a_task_hands_on_each_phrase_once(rows, monkeypatch, held):
+    monkeypatch.setattr(phrases, "PART_BYTES", 200)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    texts = [(lang or "und", (text or "").encode()) for _, text, lang, _ in rows[:40]]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*texts)], ["lang", "text"])
+    told = [(r["lang"], r["phrase"], r["f"]) for b in phrases.count_batches([batch], 5, lambda size, keys: keys == keys) for r in b.to_pylist()]
+    counts = Counter()
+    for lang, phrase, f in told:
+        counts[lang, phrase] += f
+    assert counts["en", ""] == sum(f for (lang, phrase), f in counts.items() if lang == "en" and phrase and " " not in phrase) > 0
+    assert (len(told) == len(counts)) == (held > 50)
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
