@@ -32,7 +32,7 @@ from plancast.session import shared_dir
 #: Words in the lexicon, the most frequent ones; the others are merged when met.
 LEXICON_WORDS = 200_000
 #: Bytes of remembered words and their tokens after which a process starts a new memory; it keeps the one before, too.
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 32 << 20
 #: What Python needs for a remembered word beside its letters and tokens.
 ENTRY_BYTES = 290
 
@@ -40,6 +40,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python splits at these controls, the vocabulary's pattern does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 NO_MERGE = 1 << 62
+#: Bytes up to which pieces are merged together, a round for each pair.
+LONG_PIECE = 40
 
 
 class Vocabulary:
@@ -59,6 +61,8 @@ class Vocabulary:
         hidden = iter(range(256, 512))
         chars = [chr(b if b in prints else next(hidden)) for b in range(256)]
         self.inner, self.last = [ids[c] for c in chars], [ids[c + self.end] for c in chars]
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.rules = np.array([*map(self.merges.get, self.pairs.tolist()), NO_MERGE], np.int64)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: always the pair of lowest rank first, the leftmost of equals."""
@@ -77,6 +81,48 @@ class Vocabulary:
                 ranks[at - 1] = rule(ids[at - 1] << 20 | ids[at], NO_MERGE)
         return ids
 
+    def _rules_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and result of merging each pair of tokens, NO_MERGE where they do not merge."""
+        pairs = left << 20 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return self.rules[np.where(self.pairs[np.minimum(at, len(self.pairs) - 1)] == pairs, at, -1)] if len(self.pairs) else np.full(len(left), NO_MERGE)
+
+    def merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge`` of many pieces at once: all token ids, and where those of each piece end.
+
+        Every round merges one pair in each piece that still has one.
+        """
+        size = np.array([len(p) for p in pieces], np.int64)
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        ids, owner = np.array(self.inner)[text], np.repeat(np.arange(len(pieces)), size)
+        final = np.cumsum(size) - 1
+        ids[final] = np.array(self.last)[text[final]]
+        rules = np.append(self._rules_of(ids[:-1], ids[1:]), NO_MERGE)[: len(ids)]
+        rules[final] = NO_MERGE
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(rules, starts), np.diff(np.append(starts, len(ids))))
+            if not (merges := best != NO_MERGE).all():
+                done.append((owner[~merges], ids[~merges]))
+                ids, owner, rules, best = (x[merges] for x in (ids, owner, rules, best))
+            at = np.flatnonzero(rules == best)
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])[: len(at)]]  # the leftmost of equals
+            ids[at] = rules[at] & 0xFFFFF
+            rules[at] = rules[at + 1]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            at -= np.arange(len(at))  # places after the right halves are gone
+            ids, owner, rules = ids[kept], owner[kept], rules[kept]
+            after = at[at + 1 < len(ids)]
+            after = after[owner[after] == owner[after + 1]]
+            rules[after] = self._rules_of(ids[after], ids[after + 1])
+            before = at[at > 0] - 1
+            before = before[owner[before] == owner[before + 1]]
+            rules[before] = self._rules_of(ids[before], ids[before + 1])
+        owner, ids = (np.concatenate(x) for x in zip(*done)) if done else (owner, ids)
+        return ids[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(pieces)))
+
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap, for pieces whose pairs are too many to search each time."""
         rule, size = self.merges.get, len(ids)
@@ -164,7 +210,11 @@ class Lexicon:
 
     def find(self, words: list[bytes]) -> list[list[int] | None]:
         """Token ids of each word, None for words that are not in the lexicon."""
-        out: list[list[int] | None] = [None] * len(words)
+        return [self.ids[self.ends[r] : self.ends[r + 1]].tolist() if r >= 0 else None for r in self.rows(words).tolist()]
+
+    def rows(self, words: list[bytes]) -> np.ndarray:
+        """Row of each word in the table of token ids, -1 for words that are not in the lexicon."""
+        out = np.full(len(words), -1)
         if not len(self.keys):
             return out
         size = np.array([len(w) for w in words])
@@ -181,8 +231,8 @@ class Lexicon:
             hit = self.keys[arc] == key
             state[there] = np.where(hit, self.targets[arc], -1)
             row[there] += np.where(hit, self.numbers[arc], 0)
-        for at in np.flatnonzero((state >= 0) & (self.finals[state] > 0)):
-            out[live[at]] = self.ids[self.ends[row[at]] : self.ends[row[at] + 1]].tolist()
+        found = (state >= 0) & (self.finals[state] > 0)
+        out[live[found]] = row[found]
         return out
 
 
@@ -204,6 +254,26 @@ class Encoder:
         self.bytes = 0
         self.split_special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
+    def _tokens_of(self, pieces: list[bytes]) -> dict[bytes, tuple[bytes, str]]:
+        """Packed token ids and token strings of distinct pieces, from the lexicon or merged now."""
+        rows = self.lexicon.rows(pieces)
+        known, new = np.flatnonzero(rows >= 0), [p for p, r in zip(pieces, rows.tolist()) if r < 0]
+        begins, ends = self.lexicon.ends[rows[known]], self.lexicon.ends[rows[known] + 1]
+        sizes = ends - begins
+        places = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        short = [p for p in new if len(p) <= LONG_PIECE]
+        merged, merged_ends = self.vocabulary.merge_all(short)
+        ids = np.concatenate([self.lexicon.ids[places], merged])
+        cells, names = ids.astype("<u4").tobytes(), [*map(self.vocabulary.tokens.__getitem__, ids.tolist())]
+        ends = np.concatenate([np.cumsum(sizes), merged_ends + sizes.sum()]).tolist()
+        order = [*[pieces[i] for i in known.tolist()], *short]
+        out = {p: (cells[4 * a : 4 * b], " ".join(names[a:b])) for p, a, b in zip(order, [0, *ends], ends)}
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                own = self.vocabulary.merge(piece)
+                out[piece] = packed(own), " ".join([self.vocabulary.tokens[i] for i in own])
+        return out
+
     def _learn(self, words: set[str]) -> None:
         """Remembers the tokens of all ``words``, and as many others as the limit allows."""
         if self.bytes > MEMORY_BYTES:
@@ -212,13 +282,17 @@ class Encoder:
         known = {w: self.older[w] for w in new if w in self.older}
         new = [w for w in new if w not in known]
         pieces = [pieces_of(w) for w in new]
-        every = list(dict.fromkeys(chain.from_iterable(pieces)))
-        ids = {p: found or self.vocabulary.merge(p) for p, found in zip(every, self.lexicon.find(every))}
+        tokens = self._tokens_of(list(dict.fromkeys(chain.from_iterable(pieces))))
         name, special = self.vocabulary.tokens, self.vocabulary.special
         for word, own in zip(new, pieces):
-            tokens = [special[word]] if word in special else ids[own[0]] if len(own) == 1 else [i for p in own for i in ids[p]]
-            known[word] = packed(tokens), " ".join([name[i] for i in tokens])
-        self.bytes += sum([ENTRY_BYTES + 2 * len(w) + len(known[w][0]) for w in known])
+            if word in special:
+                known[word] = packed([special[word]]), name[special[word]]
+            elif len(own) == 1:
+                known[word] = tokens[own[0]]
+            else:
+                ids, names = zip(*[tokens[p] for p in own]) if own else ((), ())
+                known[word] = b"".join(ids), " ".join(names)
+        self.bytes += ENTRY_BYTES * len(known) + 2 * sum(map(len, known)) + sum([len(ids) for ids, _ in known.values()])
         self.memory |= known
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
