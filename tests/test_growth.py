@@ -91,3 +91,12 @@ def test_staged_sales_are_merged_in_more_parts_as_they_grow(spark, tmp_path, mon
     spark.createDataFrame(rows, DELTA_SCHEMA).write.partitionBy("batch").parquet(str(tmp_path / "deltas"))
     staged = staged_table(spark, str(tmp_path))
     assert staged.rdd.getNumPartitions() == 10 and {r.unit_sales for r in staged.collect()} == {2.0}
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_sales_lines_go_without_sorting_them(spark, tmp_path):
+    _sales(spark, str(tmp_path), 5)
+    assert "SortAggregate" not in _plan(retail.clean_daily_sales(spark.read.parquet(f"{tmp_path}/sales_history.parquet")))
