@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plancast import session
 from plancast.operators.baselines import seasonal_band
 from plancast.operators.covariates import one_hot, ridge_coefficients
+from plancast.operators.forecaster import quantile_forecast
 from plancast.streaming.sales_upsert import DELTA_SCHEMA, staged_table
 from plancast.studies import backtests, cloud, retail
 
@@ -100,3 +101,9 @@ def _plan(rows) -> str:
 def test_repeated_sales_lines_go_without_sorting_them(spark, tmp_path):
     _sales(spark, str(tmp_path), 5)
     assert "SortAggregate" not in _plan(retail.clean_daily_sales(spark.read.parquet(f"{tmp_path}/sales_history.parquet")))
+
+
+def test_a_forecast_reads_its_contexts_once(spark):
+    windows = spark.range(40).select(F.lit("a").alias("k"), F.lit(0).alias("anchor"), (F.col("id") - 39).cast("int").alias("step"), F.sin("id").alias("y"))
+    forecast = quantile_forecast(windows, ["k"], 7, 7)
+    assert _plan(forecast).count("Range (") == 1 and forecast.count() == 7
