@@ -30,6 +30,7 @@ from plancast.functions.cleaning import usable
 from plancast.functions.timegrid import MINUTELY
 from plancast.operators.grid import fill_linear, regular_grid
 from plancast.operators.resample import resample
+from plancast.session import in_parts
 from plancast.streaming.common import file_stream, run_available, write_batch_partition
 
 # Minutes kept per machine: the threshold window (seven days of minutes) plus one day, which
@@ -75,7 +76,8 @@ def retained(rows: DataFrame, sensors: list[str], keys: list[str], minutes: int
     for a, h in zip(anchors, has):
         per_minute = per_minute.withColumn(a, F.max(F.when(before & (F.col(h) == 1), F.col("__minute"))).over(w))
     keep = (F.col("__minute") >= F.col("__start")) | reduce(lambda p, q: p | q, [F.col("__minute") == F.col(a) for a in anchors])
-    kept_minutes = per_minute.where(F.coalesce(keep, F.lit(False))).select(*keys, "__minute")
+    # The minutes of all machines grow with their number; merged, they do not pass through the driver.
+    kept_minutes = per_minute.where(F.coalesce(keep, F.lit(False))).select(*keys, "__minute").hint("merge")
     return x.join(kept_minutes, on=[*keys, "__minute"], how="left_semi").drop("__minute")
 
 
@@ -104,7 +106,7 @@ def window_fill(kept: DataFrame, sensors: list[str], keys: list[str], means, min
     anchors = m.where(F.col("minute") < F.col("__start")).select(*keys, "minute", *sensors)
     x = grid.withColumn("__inside", F.lit(True)).unionByName(anchors.withColumn("__inside", F.lit(False)))
     x = x.withColumn("__pos", MINUTELY.diff(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("minute")))
-    return fill_linear(x, keys, "__pos", sensors).where("__inside").select(*keys, "minute", *sensors)
+    return fill_linear(in_parts(x, keys, kept.count()), keys, "__pos", sensors).where("__inside").select(*keys, "minute", *sensors)
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
@@ -124,7 +126,8 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     rows = incoming if prev_state is None else incoming.unionByName(prev_state.select(*raw_cols, "first_minute"))
     mine = rows.join(touched, on=keys, how="left_semi")
     mine = _with_first_minute(mine, keys, F.col("first_minute"))
-    kept = retained(mine, sensors, keys).persist()
+    total = batch.count() + (prev_state.count() if prev_state is not None else 0)
+    kept = in_parts(retained(mine, sensors, keys), keys, total).persist()
 
     state = kept if prev_state is None else kept.unionByName(
         prev_state.select(*raw_cols, "first_minute").join(touched, on=keys, how="left_anti")

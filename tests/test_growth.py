@@ -12,6 +12,7 @@ from plancast import session
 from plancast.operators.baselines import seasonal_band
 from plancast.operators.covariates import one_hot, ridge_coefficients
 from plancast.operators.forecaster import quantile_forecast
+from plancast.streaming.sensor_alerts import retained
 from plancast.streaming.sales_upsert import DELTA_SCHEMA, staged_table
 from plancast.studies import backtests, cloud, retail
 
@@ -107,3 +108,9 @@ def test_a_forecast_reads_its_contexts_once(spark):
     windows = spark.range(40).select(F.lit("a").alias("k"), F.lit(0).alias("anchor"), (F.col("id") - 39).cast("int").alias("step"), F.sin("id").alias("y"))
     forecast = quantile_forecast(windows, ["k"], 7, 7)
     assert _plan(forecast).count("Range (") == 1 and forecast.count() == 7
+
+
+def test_minutes_kept_of_all_machines_do_not_pass_through_the_driver(spark):
+    rows = spark.range(100).select(F.lit("m").alias("machine_id"), F.timestamp_add("MINUTE", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("ts"), F.lit(1.0).alias("t"))
+    kept = retained(rows, ["t"], ["machine_id"], minutes=10)
+    assert kept.count() == 11 and "BroadcastHashJoin" not in _plan(kept)
