@@ -110,6 +110,16 @@ def test_a_forecast_reads_its_contexts_once(spark):
     assert _plan(forecast).count("Range (") == 1 and forecast.count() == 7
 
 
+def test_a_forecast_sorts_no_contexts_in_windows(spark):
+    values = [3.0, 1.0, None, 4.0, 1.0, 5.0, 9.0, 2.0]
+    rows = [("gap", 9, i - 7, v) for i, v in enumerate(values)] + [("one", 9, 0, 6.0)]
+    forecast = quantile_forecast(spark.createDataFrame(rows, "k STRING, anchor INT, step INT, y DOUBLE"), ["k"], 2, 2)
+    assert "Window" not in _plan(forecast)
+    found = {(r.k, r.step): r["mean"] for r in forecast.collect()}
+    # By hand: means 13/3 at step -11/3 and 3 at step -3, slope 14/29 within both.
+    assert found == pytest.approx({("gap", 1): 13 / 3 + 14 / 29 * 14 / 3, ("gap", 2): 3 + 14 / 29 * 5, ("one", 1): 6.0, ("one", 2): 6.0})
+
+
 def test_minutes_kept_of_all_machines_do_not_pass_through_the_driver(spark):
     rows = spark.range(100).select(F.lit("m").alias("machine_id"), F.timestamp_add("MINUTE", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("ts"), F.lit(1.0).alias("t"))
     kept = retained(rows, ["t"], ["machine_id"], minutes=10)
