@@ -65,7 +65,7 @@ def write_nightly_outputs(spark: SparkSession, root: str, base: str, context: in
     pairs = materialize(stage.select(*KEYS).distinct().join(requests.select(*KEYS).distinct(), KEYS, "left_semi"))
     wanted = stage.join(pairs, KEYS, "left_semi")
     # Contexts end on the chain's last day, also where a requested pair sold nothing then.
-    contexts = retail.extended_context(stage, context).join(pairs, KEYS, "left_semi")
+    contexts = retail.extended_context(stage, context, pairs)
     forecast = materialize(quantile_forecast(contexts, KEYS, max(HORIZONS), retail.SEASON))
     stats = trailing_stats(retail.daily_grid(wanted), KEYS, "date", "y")
     policy = materialize(retail.inventory_policy_from(forecast, stats, items, stores))

@@ -124,3 +124,14 @@ def test_minutes_kept_of_all_machines_do_not_pass_through_the_driver(spark):
     rows = spark.range(100).select(F.lit("m").alias("machine_id"), F.timestamp_add("MINUTE", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("ts"), F.lit(1.0).alias("t"))
     kept = retained(rows, ["t"], ["machine_id"], minutes=10)
     assert kept.count() == 11 and "BroadcastHashJoin" not in _plan(kept)
+
+
+def _days(spark, *rows):
+    """Sales of item 1 in store 1 on days of January 2024."""
+    return spark.createDataFrame([(1, 1, dt.date(2024, 1, d), y, True) for d, y in rows], "store_nbr LONG, item_nbr LONG, date DATE, unit_sales DOUBLE, onpromotion BOOLEAN")
+
+
+def test_days_without_sales_join_a_context_without_a_join(spark):
+    context = retail.extended_context(_days(spark, (1, 5.0), (4, 7.0), (6, 2.0)), 4)
+    assert "Join" not in _plan(context)
+    assert sorted((r.step, r.date.day, r.y) for r in context.collect()) == [(-3, 3, 0.0), (-2, 4, 7.0), (-1, 5, 0.0), (0, 6, 2.0)]
