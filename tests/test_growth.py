@@ -135,3 +135,10 @@ def test_days_without_sales_join_a_context_without_a_join(spark):
     context = retail.extended_context(_days(spark, (1, 5.0), (4, 7.0), (6, 2.0)), 4)
     assert "Join" not in _plan(context)
     assert sorted((r.step, r.date.day, r.y) for r in context.collect()) == [(-3, 3, 0.0), (-2, 4, 7.0), (-1, 5, 0.0), (0, 6, 2.0)]
+
+
+def test_holdout_sums_series_before_it_scores_their_days(spark):
+    scored = retail.holdout_baselines(_days(spark, (1, 5.0), (3, 7.0), (4, 2.0), (6, 1.0)), horizon=3, season=2)
+    assert "Window" not in _plan(scored)
+    found = sorted((r.model, r.step, r.actual, r.point) for r in scored.collect())
+    assert found == [("naive", 1, 2.0, 7.0), ("naive", 3, 1.0, 7.0), ("seasonal_naive", 1, 2.0, 0.0), ("seasonal_naive", 3, 1.0, 0.0)]
