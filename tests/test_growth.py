@@ -142,3 +142,12 @@ def test_holdout_sums_series_before_it_scores_their_days(spark):
     assert "Window" not in _plan(scored)
     found = sorted((r.model, r.step, r.actual, r.point) for r in scored.collect())
     assert found == [("naive", 1, 2.0, 7.0), ("naive", 3, 1.0, 7.0), ("seasonal_naive", 1, 2.0, 0.0), ("seasonal_naive", 3, 1.0, 0.0)]
+
+
+def test_covariate_windows_join_sales_once_with_the_wanted_pairs(spark):
+    daily = _days(spark, (2, 5.0), (4, 7.0), (5, 2.0))
+    last = daily.agg(F.max("date").alias("anchor"))
+    windows = retail.covariate_windows(daily, daily.select("store_nbr", "item_nbr").distinct(), last, 3, 1, None, (0, 2, 4))
+    assert windows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    found = sorted((r.anchor.day, r.step, r.y, r.promo) for r in windows.collect())
+    assert found == [(3, -1, 5.0, 1.0), (3, 0, 0.0, 0.0), (3, 1, 7.0, 1.0), (5, -2, 0.0, 0.0), (5, -1, 7.0, 1.0), (5, 0, 2.0, 1.0), (5, 1, None, 0.0)]
