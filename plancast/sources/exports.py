@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,36 +19,44 @@ CSV = {"escape": '"', "multiLine": "true"}
 BROKEN = "file STRING, raw STRING"
 
 
-def record_stream(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """``file`` and unchanged text (``raw``) of every record in files with a header that arrive in ``folder``.
+def record_stream(spark: SparkSession, folder: str, columns: str, pattern: str = "*.csv") -> DataFrame:
+    """``file``, ``columns`` and ``raw`` of every record in files with a header that arrive in ``folder``.
 
-    The declared schema is a single date in a format that no text has.  No record fits it, so the reader returns each
-    one's text as it does for malformed records, and still knows which line breaks are quoted.  Only a line of two
-    quotes reads as a missing date.  A file is read by one task, record by record.
+    ``raw`` is the unchanged text of records that do not fit ``columns`` in number or value, and null for others.
+    A file is read by one task, as only its beginning tells which line breaks are quoted.
     """
-    reader = spark.readStream.schema("never DATE, raw STRING").options(
-        header=True, pathGlobFilter=pattern, columnNameOfCorruptRecord="raw", dateFormat="'\u0001'yyyy",
-        enableDateTimeParsingFallback=False, maxFileAge="36500d", **CSV,
+    reader = spark.readStream.schema(f"{columns}, raw STRING").options(
+        header=True, pathGlobFilter=pattern, columnNameOfCorruptRecord="raw", maxFileAge="36500d", **CSV
     )
-    text = F.when(F.col("never").isNull(), F.coalesce("raw", F.lit('""')))
-    return reader.csv(folder).select(F.col("_metadata.file_name").alias("file"), text.alias("raw"))
+    return reader.csv(folder).select(F.col("_metadata.file_name").alias("file"), "*")
 
 
-def typed_records(records: DataFrame, schema: str, required: Sequence[str]) -> DataFrame:
-    """``file``, the columns of ``schema`` and ``raw``, which only broken records keep; their columns are null.
+def lacks(required: Sequence[str]) -> Column:
+    return reduce(or_, (F.col(c).isNull() for c in required), F.lit(False))
 
-    A record is broken if its number of fields or a value does not fit ``schema``, or a ``required`` column is missing.
-    Empty texts become null.
+
+def good_lines(spark: SparkSession, folder: str, schema: str, required: Sequence[str]) -> DataFrame:
+    """``file`` and the columns of records that fit ``schema`` and have all ``required`` values; empty texts are null."""
+    value = lambda f: F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+    kept = record_stream(spark, folder, schema).where(F.col("raw").isNull() & ~lacks(required))
+    return kept.select("file", *map(value, StructType.fromDDL(schema).fields))
+
+
+def broken_lines(spark: SparkSession, folder: str, schema: str, required: Sequence[str]) -> DataFrame:
+    """``file`` and ``raw`` of all other records.
+
+    The reader keeps no text of records that fit.  Those that only lack a ``required`` value are read as texts with one
+    column too many, which they do not fit.
     """
-    fields = StructType.fromDDL(schema).fields
+    columns = StructType.fromDDL(schema).names
+    # Only values of columns that are asked for are checked, so the text names them all.
+    text = F.coalesce("raw", F.concat_ws(",", *columns)).alias("raw")
+    misfits = record_stream(spark, folder, schema).where("raw IS NOT NULL").select("file", text)
+    texts = ", ".join(f"`{c}` STRING" for c in columns)
     how = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__misfit", **CSV}
-    parsed = records.withColumn("__r", F.from_csv("raw", f"{schema}, __misfit STRING", how))
-    broken = F.col("__r.__misfit").isNotNull()
-    for c in required:
-        broken = broken | F.col(f"__r.{c}").isNull()
-    value = lambda f: F.nullif(F.col(f"__r.{f.name}"), F.lit("")) if isinstance(f.dataType, StringType) else F.col(f"__r.{f.name}")
-    parsed = parsed.withColumn("__broken", broken)
-    return parsed.select("file", *[F.when(~F.col("__broken"), value(f)).alias(f.name) for f in fields], F.when(F.col("__broken"), F.col("raw")).alias("raw"))
+    fits = F.from_csv("raw", f"{schema}, __misfit STRING", how)["__misfit"].isNull()
+    lacking = record_stream(spark, folder, f"{texts}, __more STRING").where(F.col("raw").isNotNull() & lacks(required))
+    return misfits.unionAll(lacking.where(fits).select("file", "raw"))
 
 
 def load_exports(spark: SparkSession, folder: str, schema: str, required: Sequence[str], base: str) -> tuple[DataFrame, DataFrame]:
@@ -54,11 +64,11 @@ def load_exports(spark: SparkSession, folder: str, schema: str, required: Sequen
 
     Each table is a stream's output: its log names the files that count, so a run that stopped halfway leaves nothing
     half-loaded and is finished by the next.  A file counts as loaded by its name, whatever happens to it later.
+    A record is broken if its number of fields or a value does not fit ``schema``, or a ``required`` column is missing.
     """
-    records = typed_records(record_stream(spark, folder), schema, required)
     tables = {
-        "lines": (records.where("raw IS NULL").drop("raw"), f"file STRING, {schema}"),
-        "quarantine": (records.where("raw IS NOT NULL").select("file", "raw"), BROKEN),
+        "lines": (good_lines(spark, folder, schema, required), f"file STRING, {schema}"),
+        "quarantine": (broken_lines(spark, folder, schema, required), BROKEN),
     }
     found = []
     for name, (rows, columns) in tables.items():

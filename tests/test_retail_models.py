@@ -12,6 +12,8 @@ import pytest
 
 from plancast.operators.scoring import SeasonalProfileModel
 from plancast.plans.replay import replay_policy
+from plancast.sources.exports import good_lines
+from plancast.sources.tables import RAW_SCHEMAS
 from plancast.studies import retail_models
 from plancast.studies.retail_nightly import load_sales_exports
 
@@ -113,3 +115,16 @@ def test_exports_are_loaded_once_and_broken_lines_kept(spark):
     land("b.csv", ["11,2024-02-01,1,7,1,"])
     os.utime(os.path.join(folder, "b.csv"), (1e9, 1e9))  # arrives late, with an old time
     assert len(load()) == len(rows) + 1 and len(load()) == len(rows) + 1
+
+
+def test_good_lines_are_parsed_once_and_each_broken_line_is_kept_once(spark):
+    folder, base = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="loaded-")
+    # Lines damaged on purpose: too many fields, missing keys, and both at once.
+    broken = ["1,2024-01-01,1,7,1.5,True,", ",2024-01-01,1,7,1.5,True,", ",2024-01-01,1,7,x,True", '"",2024-01-01,1,7,1.5,', "2,2024-01-01,,7,1.5,", ",,,,,", ',2024-01-01,1,7,1.5,"a\nb"']
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write(HEADER + "".join(line + "\n" for line in [*broken, "3,2024-01-01,1,7,1.5,"]))
+    rows = load_sales_exports(spark, folder, base).collect()
+    assert sorted(r.raw for r in rows if r.raw is not None) == sorted(broken)
+    assert [(r.id, r.unit_sales, r.onpromotion) for r in rows if r.raw is None] == [(3, 1.5, None)]
+    plan = good_lines(spark, folder, RAW_SCHEMAS["sales_history"], ["id"])._jdf.queryExecution().analyzed().toString()
+    assert "from_csv" not in plan
